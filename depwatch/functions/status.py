@@ -99,11 +99,28 @@ def status_fields(j: Column, text: Column) -> Column:
     return F.struct(*fields, (~readable).alias("corrupt"), reason.alias("reason"))
 
 
-def with_status(df: DataFrame, text_col: str, into: str = "s") -> DataFrame:
-    """Add struct column ``into`` with the parsed status of text column ``text_col``."""
-    return (df.withColumn("_status_json", status_json(F.col(text_col)))
-            .withColumn(into, status_fields(F.col("_status_json"), F.col(text_col)))
-            .drop("_status_json"))
+def bind(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add column ``name`` computed once per row, where later filters cannot re-evaluate it.
+
+    The value goes through a generator (``explode`` of a one-element array).
+    Catalyst pushes filters down through projections by copying the projected
+    expression into the predicate; a generator stops that, so an expensive
+    parse read by several checks still runs once per row.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def with_status(df: DataFrame, text_col: str, into: str = "s", keep_json: str | None = None) -> DataFrame:
+    """Add struct column ``into`` with the parsed status of text column ``text_col``.
+
+    ``keep_json`` keeps the raw per-field VARIANT struct under that name, for
+    checks on fields of any JSON object whatever the other fields hold.
+    """
+    out = bind(df, status_json(F.col(text_col)), "_status_json")
+    out = out.withColumn(into, status_fields(F.col("_status_json"), F.col(text_col)))
+    if keep_json:
+        return out.withColumnRenamed("_status_json", keep_json)
+    return out.drop("_status_json")
 
 
 def _json_counting(j: Column) -> Column:
@@ -149,5 +166,38 @@ __all__ = [
     "counting_status",
     "status_fields",
     "status_json",
+    "bind",
+    "with_object_fields",
     "with_status",
 ]
+
+
+def object_fields(text: Column, fields: tuple[str, ...]) -> Column:
+    """Parse text as a JSON object keeping only ``fields`` (as VARIANT) and the corrupt-record text.
+
+    For checks that need one or two fields of any JSON object, whatever the
+    types of the other fields.  Bind the result (``bind``) before reading it.
+    """
+    schema = ", ".join(f"{f} VARIANT" for f in fields) + f", {_CORRUPT} STRING"
+    return F.from_json(text, schema, _JSON_OPTIONS)
+
+
+def with_object_fields(df: DataFrame, text_col: str, fields: tuple[str, ...], into: str = "j") -> DataFrame:
+    """Add column ``into``: ``object_fields`` of ``text_col``, parsed once per row."""
+    return bind(df, object_fields(F.col(text_col), fields), into)
+
+
+def is_json_object(j: Column) -> Column:
+    """The parsed value was a JSON object."""
+    return j.isNotNull() & j[_CORRUPT].isNull()
+
+
+def string_field(j: Column, field: str) -> Column:
+    """The field's text when it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(j[field]) == F.lit("STRING"), F.try_variant_get(j[field], "$", "string"))
+
+
+def field_present(j: Column, field: str) -> Column:
+    """The field is present with a non-null JSON value."""
+    kind = F.schema_of_variant(j[field])
+    return kind.isNotNull() & (kind != F.lit("VOID"))
