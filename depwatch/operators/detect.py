@@ -67,9 +67,10 @@ def fold_batches(batches: DataFrame, expiry: str = "none", timeout_minutes: int
     """
     if expiry not in EXPIRY_MODES:
         raise ValueError(f"expiry must be one of {EXPIRY_MODES}, got {expiry!r}")
+    start_type = batches.schema["batches"].dataType.elementType["start"].dataType
     timeout = F.expr(f"INTERVAL {int(timeout_minutes)} MINUTES")
     no_ids = F.array().cast("array<string>")
-    no_time = F.lit(None).cast("timestamp")
+    no_time = F.lit(None).cast(start_type)
     no_items = F.filter(F.col("batches")[0]["items"], lambda x: F.lit(False))
     start = F.struct(
         (F.coalesce(initial_ids, no_ids) if initial_ids is not None else no_ids).alias("ids"),
