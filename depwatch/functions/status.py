@@ -32,7 +32,14 @@ _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 # corrupt-record column catches text that is not a JSON object.
 _CORRUPT = "_corrupt_record"
 _VARIANT_SCHEMA = ", ".join(f"{f} VARIANT" for f in STATUS_FIELDS) + f", {_CORRUPT} STRING"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Strict JSON: no single quotes, NaN/Infinity literals or leading zeros.
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowNumericLeadingZeros": "false",
+}
 
 
 def _type_ok(field: str, type_name: Column) -> Column:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depwatch import config
+from depwatch import config, sql
 from depwatch.functions.messages import utc_day
 from depwatch.operators import detect as D
 from depwatch.operators.topics import counting_rows, unique_messages
@@ -171,3 +171,42 @@ def sliding_detections(detections: DataFrame, window_minutes: int = 60, slide_mi
 def stream_sliding_detections_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding hourly detection totals computed over the replayed detections."""
     return sliding_detections(_new_transactions(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the detection jobs.
+DETECT_NEW_TRANSACTIONS_SQL = ("SELECT address, batch_start, \"transaction\", incoming_coin, incoming_type, "
+                               "outgoing_coin, withdraw FROM (" + sql.detection_sql("none") + ")")
+DETECT_WITH_IDLE_EXPIRY_SQL = ("SELECT address, batch_start, \"transaction\" FROM ("
+                               + sql.detection_sql("idle") + ")")
+DETECT_WITH_REPEAT_CANCEL_SQL = ("SELECT address, batch_start, \"transaction\" FROM ("
+                                 + sql.detection_sql("cancel_on_repeat") + ")")
+RESUME_DETECTION_SQL = ("SELECT address, batch_start, \"transaction\" FROM ("
+                        + sql.detection_sql("idle", resume=True) + ")")
+FINAL_DETECTOR_STATE_SQL = sql.detection_sql("none", output="state")
+MERGE_DETECTOR_STATE_SQL = sql.detection_sql("idle", resume=True, output="merged")
+
+DETECT_FIRST_SIGHTINGS_SQL = "WITH " + sql.COUNTING_CTE + """
+SELECT address, "transaction", min(batch_start) AS batch_start, min("timestamp") AS first_seen,
+       arg_min_null(incoming_coin, ("timestamp", "partition", "offset")) AS incoming_coin
+FROM counting GROUP BY address, "transaction"
+"""
+
+DEDUP_PER_BATCH_SQL = "WITH " + sql.COUNTING_CTE + """
+SELECT batch_start, address, "transaction", "partition", "offset", "timestamp", incoming_coin FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_start, address, "transaction"
+                               ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM counting) WHERE rn = 1
+"""
+
+EXCLUDE_SAVED_IDS_SQL = "WITH " + sql.COUNTING_CTE + """
+SELECT c."partition", c."offset", c.address, c."transaction" FROM counting c
+WHERE NOT EXISTS (
+  SELECT 1 FROM (SELECT address, unnest(latest_ids) AS id FROM saved_state) s
+  WHERE s.address IS NOT DISTINCT FROM c.address AND s.id IS NOT DISTINCT FROM c."transaction")
+"""
+
+DAILY_NEW_TRANSACTIONS_SQL = "WITH new_rows AS (" + sql.detection_sql("none") + """)
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(batch_start) / 86400000000) AS INTEGER) AS day,
+       incoming_type, outgoing_type, count(*) AS emitted, count(DISTINCT coalesce(address, chr(0))) AS addresses
+FROM new_rows GROUP BY ALL
+"""
