@@ -18,6 +18,7 @@ from depwatch.operators import sequence as Q
 from depwatch.operators.topics import counting_rows, decode_text, unique_messages
 from depwatch.plans.messages import failure_messages
 from depwatch.functions.status import with_status
+from depwatch import sql
 from depwatch.sources.tables import read_table
 
 ORDER = ["timestamp", "partition", "offset"]
@@ -252,3 +253,156 @@ def consecutive_failure_runs(spark: SparkSession, tables_dir: str, min_run: int
 def stream_failure_alerts_batch(spark: SparkSession, tables_dir: str, min_run: int = 3) -> DataFrame:
     """One alert per run of ``min_run`` consecutive failures of a key, at its ``min_run``-th failure."""
     return failure_runs(_keyed_failures(spark, tables_dir), min_run).select("key_address", "run_start", "alert_at")
+
+
+# Reference SQL (DuckDB) for the reports.
+_DAY = "DATE '1970-01-01' + CAST(floor(epoch_us({0}) / 86400000000) AS INTEGER)"
+
+ADDRESS_DAILY_ACTIVITY_SQL = "WITH " + sql.MESSAGES_CTE + sql.REASONS_CTE_TAIL + f"""
+SELECT json_extract_string(j, '$.address') AS address, {_DAY.format('"timestamp"')} AS day,
+       count(*) AS messages,
+       count(*) FILTER (WHERE reason IS NULL AND json_extract_string(j, '$.status') = 'complete') AS complete_messages,
+       count(DISTINCT json_extract_string(j, '$.transaction'))
+         FILTER (WHERE reason IS NULL AND json_extract_string(j, '$.status') = 'complete') AS distinct_transactions,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM reasons
+WHERE j IS NOT NULL AND json_type(j, '$.address') = 'VARCHAR'
+GROUP BY ALL
+"""
+
+_SIGHTINGS = """,
+sightings AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY address, "transaction" ORDER BY "timestamp", "partition", "offset") AS rn
+    FROM counting WHERE "transaction" IS NOT NULL) WHERE rn = 1
+)"""
+
+DEPOSIT_VOLUME_BY_CURRENCY_SQL = "WITH " + sql.COUNTING_CTE + _SIGHTINGS + """
+SELECT day, incoming_type, count(*) AS transactions, sum(incoming_coin) AS incoming_total,
+       sum(CASE WHEN isfinite(TRY_CAST(outgoing_coin AS DOUBLE)) THEN TRY_CAST(outgoing_coin AS DOUBLE) END)
+         AS outgoing_total
+FROM sightings GROUP BY ALL
+"""
+
+CONVERSION_RATES_DAILY_SQL = "WITH " + sql.COUNTING_CTE + _SIGHTINGS + """,
+rates AS (
+  SELECT day, incoming_type, outgoing_type,
+         CASE WHEN incoming_coin > 0 AND isfinite(TRY_CAST(outgoing_coin AS DOUBLE))
+              THEN TRY_CAST(outgoing_coin AS DOUBLE) / incoming_coin END AS rate
+  FROM sightings
+)
+SELECT day, incoming_type, outgoing_type, count(*) AS pairs, min(rate) AS min_rate, max(rate) AS max_rate,
+       avg(rate) AS avg_rate, quantile_cont(rate, 0.5) AS median_rate
+FROM rates WHERE rate IS NOT NULL GROUP BY ALL
+"""
+
+TOP_PAYOUT_ADDRESSES_SQL = "WITH " + sql.COUNTING_CTE + """,
+pairs AS (SELECT DISTINCT withdraw, address, "transaction" FROM counting
+          WHERE withdraw IS NOT NULL AND "transaction" IS NOT NULL),
+per AS (SELECT withdraw, count(*) AS transactions, count(DISTINCT address) AS deposit_addresses
+        FROM pairs GROUP BY withdraw)
+SELECT CAST(row_number() OVER (ORDER BY transactions DESC, withdraw ASC) AS INTEGER) AS rank,
+       withdraw, transactions, deposit_addresses
+FROM per ORDER BY rank LIMIT 20
+"""
+
+SHARED_TRANSACTION_IDS_SQL = "WITH " + sql.COUNTING_CTE + """,
+pairs AS (SELECT DISTINCT "transaction", address FROM counting WHERE "transaction" IS NOT NULL)
+SELECT "transaction", count(*) AS addresses, list_sort(list(address) FILTER (WHERE address IS NOT NULL)) AS address_list
+FROM pairs GROUP BY "transaction" HAVING count(*) >= 2
+"""
+
+SILENT_WATCHLIST_ADDRESSES_SQL = "WITH " + sql.COUNTING_CTE + """
+SELECT address, count(*) AS listings FROM watchlist
+WHERE address NOT IN (SELECT address FROM counting WHERE address IS NOT NULL)
+GROUP BY address
+"""
+
+UNWATCHED_ADDRESSES_SQL = "WITH " + sql.COUNTING_CTE + """
+SELECT address, count(*) AS messages FROM counting
+WHERE address IS NOT NULL AND address NOT IN (SELECT address FROM watchlist)
+GROUP BY address
+"""
+
+STALE_REPLIES_SQL = "WITH " + sql.COUNTING_CTE + """,
+ordered AS (
+  SELECT *, lag(coalesce("transaction", chr(0))) OVER w AS prev_tx,
+         row_number() OVER w AS pos,
+         min(row_number) OVER (PARTITION BY address, coalesce("transaction", chr(0))) AS first_pos
+  FROM (SELECT *, row_number() OVER (PARTITION BY address ORDER BY "timestamp", "partition", "offset") AS row_number
+        FROM counting)
+  WINDOW w AS (PARTITION BY address ORDER BY "timestamp", "partition", "offset")
+)
+SELECT "partition", "offset", address, "transaction", "timestamp" FROM ordered
+WHERE prev_tx IS NOT NULL AND prev_tx <> coalesce("transaction", chr(0)) AND pos > first_pos
+"""
+
+WATCHLIST_STATE_DIFF_SQL = """
+SELECT DISTINCT address, 'added' AS change FROM watchlist WHERE address NOT IN (SELECT address FROM saved_state)
+UNION ALL
+SELECT DISTINCT address, 'dropped' AS change FROM saved_state WHERE address NOT IN (SELECT address FROM watchlist)
+"""
+
+TRANSACTION_INTERVALS_SQL = "WITH " + sql.COUNTING_CTE + """,
+seen AS (SELECT address, "transaction", min("timestamp") AS first_seen FROM counting
+         WHERE address IS NOT NULL AND "transaction" IS NOT NULL GROUP BY ALL)
+SELECT address, "transaction", first_seen,
+       lag("transaction") OVER w AS previous_transaction,
+       (epoch_us(first_seen) - epoch_us(lag(first_seen) OVER w)) / 1e6 AS gap_seconds
+FROM seen WINDOW w AS (PARTITION BY address ORDER BY first_seen, "transaction")
+"""
+
+FIRST_COMPLETE_AFTER_WATCH_SQL = "WITH " + sql.COUNTING_CTE + """,
+entries AS (SELECT DISTINCT address, added_at FROM watchlist WHERE added_at IS NOT NULL),
+firsts AS (
+  SELECT e.address, e.added_at, min(c."timestamp") AS first_complete
+  FROM entries e LEFT JOIN counting c ON c.address = e.address AND c."timestamp" >= e.added_at
+  GROUP BY ALL
+)
+SELECT address, added_at, first_complete, (epoch_us(first_complete) - epoch_us(added_at)) / 1e6 AS wait_seconds
+FROM firsts
+"""
+
+_FAILURES = sql.MESSAGES_CTE + """,
+keyed AS (
+  SELECT key_text AS key_address, "timestamp", "partition", "offset",
+         coalesce(j IS NOT NULL AND json_extract_string(j, '$.status') IS NULL
+                  AND json_type(j, '$.error') = 'VARCHAR'
+                  AND starts_with(json_extract_string(j, '$.error'), 'unable to obtain response from '), false)
+           AS is_failure
+  FROM obj WHERE key_text IS NOT NULL
+),
+islands AS (
+  SELECT *, sum(CASE WHEN is_failure THEN 0 ELSE 1 END)
+              OVER (PARTITION BY key_address ORDER BY "timestamp", "partition", "offset") AS island
+  FROM keyed
+),
+runs AS (
+  SELECT key_address, island, min("timestamp") AS run_start, max("timestamp") AS run_end, count(*) AS failures,
+         list("timestamp" ORDER BY "timestamp", "partition", "offset")[3] AS alert_at
+  FROM islands WHERE is_failure GROUP BY ALL HAVING count(*) >= 3
+)"""
+
+CONSECUTIVE_FAILURE_RUNS_SQL = "WITH " + _FAILURES + """
+SELECT key_address, run_start, run_end, failures FROM runs
+"""
+
+STREAM_FAILURE_ALERTS_BATCH_SQL = "WITH " + _FAILURES + """
+SELECT key_address, run_start, alert_at FROM runs
+"""
+
+STREAM_ACTIVITY_SESSIONS_BATCH_SQL = "WITH " + sql.COUNTING_CTE + """,
+marked AS (
+  SELECT *, CASE WHEN lag("timestamp") OVER w IS NULL
+                   OR "timestamp" >= lag("timestamp") OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM counting WHERE address IS NOT NULL
+  WINDOW w AS (PARTITION BY address ORDER BY "timestamp", "partition", "offset")
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY address ORDER BY "timestamp", "partition", "offset") AS session_no
+  FROM marked
+)
+SELECT address, min("timestamp") AS session_start, max("timestamp") + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS messages, count(DISTINCT "transaction") AS distinct_transactions
+FROM numbered GROUP BY address, session_no
+"""

@@ -57,3 +57,34 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.select("topic", "partition", (F.col("offset") + 1).alias("gap_start"),
                        (F.col("next_offset") - 1).alias("gap_end"),
                        (F.col("next_offset") - F.col("offset") - 1).alias("missing"))
+
+
+# Reference SQL (DuckDB) for the topic checks.
+REPEATED_OFFSETS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS rows FROM raw_messages GROUP BY ALL HAVING count(*) >= 2
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+WITH msg AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", "key", "value" FROM raw_messages)
+SELECT try(decode("key")) AS key, try(decode("value")) AS value, "timestamp", copies,
+       first_position."partition" AS first_partition, first_position."offset" AS first_offset
+FROM (SELECT "key", "value", "timestamp", count(*) AS copies,
+             min({'partition': "partition", 'offset': "offset"}) AS first_position
+      FROM msg GROUP BY "key", "value", "timestamp" HAVING count(*) >= 2)
+"""
+
+LATE_MESSAGES_SQL = """
+WITH msg AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM raw_messages),
+prior AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+          FROM msg)
+SELECT "partition", "offset", "timestamp", (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
+FROM prior WHERE (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 > 60
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM raw_messages),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS next_offset FROM o)
+SELECT topic, "partition", "offset" + 1 AS gap_start, next_offset - 1 AS gap_end, next_offset - "offset" - 1 AS missing
+FROM n WHERE next_offset > "offset" + 1
+"""

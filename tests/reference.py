@@ -33,7 +33,7 @@ def norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return ("f", float(f"{value:.9g}"))
+        return ("f", value)
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, (bytes, bytearray, memoryview)):
@@ -49,9 +49,33 @@ def rows_of_sql(con, query: str) -> Counter:
     return Counter(tuple(norm(v) for v in row) for row in con.sql(query).fetchall())
 
 
+def _split(row):
+    """Row without its floats (compared exactly) and its floats (compared with a tolerance)."""
+    exact, floats = [], []
+    for v in row:
+        if isinstance(v, tuple) and len(v) == 2 and v[0] == "f":
+            exact.append("f")
+            floats.append(v[1])
+        else:
+            exact.append(v)
+    return repr(tuple(exact)), floats
+
+
+def _close(a: list, b: list, rel: float = 1e-9) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-12) for x, y in zip(a, b))
+
+
+def same_rows(got: Counter, want: Counter) -> bool:
+    if sum(got.values()) != sum(want.values()):
+        return False
+    left = sorted(_split(r) for r in got.elements())
+    right = sorted(_split(r) for r in want.elements())
+    return all(lk == rk and _close(lf, rf) for (lk, lf), (rk, rf) in zip(left, right))
+
+
 def compare(spark_df, con, query: str) -> tuple[bool, str]:
     got, want = rows_of_spark(spark_df), rows_of_sql(con, query)
-    if got == want:
+    if got == want or same_rows(got, want):
         return True, f"{sum(got.values())} rows equal"
     extra, missing = got - want, want - got
     return False, (f"spark {sum(got.values())} rows, sql {sum(want.values())}; "
