@@ -77,30 +77,49 @@ def status_json(text: Column) -> Column:
     return F.from_json(text, _VARIANT_SCHEMA, _JSON_OPTIONS)
 
 
-def _all_types_ok(j: Column) -> Column:
+def _all_types_ok(types: Column) -> Column:
     all_ok = None
     for f in STATUS_FIELDS:
-        ok = _type_ok(f, F.schema_of_variant(j[f]))
+        ok = _type_ok(f, types[f])
         all_ok = ok if all_ok is None else (all_ok & ok)
     return all_ok
 
 
-def status_fields(j: Column, text: Column) -> Column:
-    """Typed status from a parsed struct ``j`` (a column reference) and its text.
-
-    Returns ``struct<ten fields, corrupt boolean, reason string>``; ``reason``
-    is null for a readable record and otherwise one of
-    ``QUARANTINE_REASONS``.  Unreadable records have all ten fields null.
-    Only the rare unreadable rows are parsed again, to tell text that is not
-    JSON from JSON that is not an object.
-    """
-    reason = (
+def _reason(j: Column, types: Column, text: Column) -> Column:
+    return (
         F.when(text.isNull(), F.lit("null_value"))
         .when(F.trim(text, F.lit(" \t\n\r\f\u000b")) == F.lit(""), F.lit("empty"))
         .when(j.isNull() | j[_CORRUPT].isNotNull(),
               F.when(F.try_parse_json(text).isNull(), F.lit("not_json")).otherwise(F.lit("not_object")))
-        .when(~_all_types_ok(j), F.lit("bad_type"))
+        .when(~_all_types_ok(types), F.lit("bad_type"))
     )
+
+
+def _typed_status(df: DataFrame, j_col: str, text_col: str, into: str) -> DataFrame:
+    """Add struct ``into`` (ten typed fields, ``corrupt``, ``reason``) from parsed column ``j_col``.
+
+    The field type names are bound once per row and the reason is projected
+    as a column of its own: an expression inside a CASE branch is not shared
+    by Spark's common subexpression elimination, so reading the reason in
+    every field (or in a pushed-down filter) would repeat the type checks.
+    """
+    j, text = F.col(j_col), F.col(text_col)
+    out = bind(df, F.struct(*[F.schema_of_variant(j[f]).alias(f) for f in STATUS_FIELDS]), "_types")
+    out = out.withColumn("_reason", _reason(j, F.col("_types"), text))
+    readable = F.col("_reason").isNull()
+    fields = [F.when(readable, _field_value(f, j[f], F.col("_types")[f])).alias(f) for f in STATUS_FIELDS]
+    out = out.withColumn(into, F.struct(*fields, (~readable).alias("corrupt"), F.col("_reason").alias("reason")))
+    return out.drop("_types", "_reason")
+
+
+def status_fields(j: Column, text: Column) -> Column:
+    """Typed status from a parsed struct ``j`` and its text, as one expression.
+
+    Returns ``struct<ten fields, corrupt boolean, reason string>``.  Prefer
+    ``with_status`` on DataFrames; this form suits a single use.
+    """
+    types = F.struct(*[F.schema_of_variant(j[f]).alias(f) for f in STATUS_FIELDS])
+    reason = _reason(j, types, text)
     readable = reason.isNull()
     fields = [F.when(readable, _field_value(f, j[f], F.schema_of_variant(j[f]))).alias(f) for f in STATUS_FIELDS]
     return F.struct(*fields, (~readable).alias("corrupt"), reason.alias("reason"))
@@ -123,31 +142,25 @@ def with_status(df: DataFrame, text_col: str, into: str = "s", keep_json: str |
     ``keep_json`` keeps the raw per-field VARIANT struct under that name, for
     checks on fields of any JSON object whatever the other fields hold.
     """
-    out = bind(df, status_json(F.col(text_col)), "_status_json")
-    out = out.withColumn(into, status_fields(F.col("_status_json"), F.col(text_col)))
+    out = _typed_status(bind(df, status_json(F.col(text_col)), "_status_json"), "_status_json", text_col, into)
     if keep_json:
         return out.withColumnRenamed("_status_json", keep_json)
     return out.drop("_status_json")
 
 
-def _json_counting(j: Column) -> Column:
-    """A readable JSON object whose status is the JSON string ``complete``."""
-    return (j.isNotNull() & j[_CORRUPT].isNull() & _all_types_ok(j)
-            & (F.try_variant_get(j["status"], "$", "string") == F.lit("complete"))
-            & (F.schema_of_variant(j["status"]) == F.lit("STRING")))
-
-
 def counting_status(df: DataFrame, text_col: str, into: str = "s") -> DataFrame:
     """Keep rows whose text is a readable status exactly ``complete``; add the parsed struct ``into``.
 
-    The parse is bound inside a generator (``explode`` of a one-element
-    array), which Catalyst cannot push a filter through, so each row is
-    parsed once however many checks read it.
+    The parse is bound once per row by a generator; a cheap test of the
+    status runs first, then field types are checked on the survivors.
     """
-    kept = F.filter(F.array(status_json(F.col(text_col))), _json_counting)
-    exploded = df.select("*", F.explode(kept).alias("_status_json"))
-    return (exploded.withColumn(into, status_fields(F.col("_status_json"), F.col(text_col)))
-            .drop("_status_json"))
+    bound = bind(df, status_json(F.col(text_col)), "_status_json")
+    j = F.col("_status_json")
+    maybe = bound.where(j.isNotNull() & j[_CORRUPT].isNull()
+                        & (F.try_variant_get(j["status"], "$", "string") == F.lit("complete"))
+                        & (F.schema_of_variant(j["status"]) == F.lit("STRING")))
+    typed = _typed_status(maybe, "_status_json", text_col, into)
+    return typed.where(~F.col(into)["corrupt"]).drop("_status_json")
 
 
 def is_counting(parsed: Column) -> Column:

@@ -23,9 +23,26 @@ def unique_messages(topic_df: DataFrame) -> DataFrame:
     return topic_df.dropDuplicates(POSITION)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input read by fewer tasks than the cluster has cores before CPU-heavy parsing.
+
+    A small table stored as one Parquet row group is scanned by one task, and
+    the JSON parse fused into that scan would run on one core.  Inputs that
+    already have enough partitions (any large table) are left untouched, so
+    no shuffle is added at scale.  Streaming inputs are never touched.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_text(topic_df: DataFrame) -> DataFrame:
     """Add ``key_text`` and ``value_text``: the key and value bytes read as UTF-8."""
-    return topic_df.withColumn("key_text", as_text(F.col("key"))).withColumn("value_text", as_text(F.col("value")))
+    return spread(topic_df).withColumn("key_text", as_text(F.col("key"))).withColumn(
+        "value_text", as_text(F.col("value")))
 
 
 def parsed_messages(topic_df: DataFrame) -> DataFrame:
