@@ -15,63 +15,74 @@ from pyspark.sql import functions as F
 from depwatch.session import ensure_checkpoint_dir
 
 
+def _refresh(df: DataFrame, previous: DataFrame | None, round_no: int, every: int) -> DataFrame:
+    """Cache this round's table; every ``every`` rounds checkpoint it to cut lineage."""
+    current = df.checkpoint() if round_no % every == 0 else df.cache()
+    if previous is not None:
+        previous.unpersist()
+    return current
+
+
 def bipartite_components(edges: DataFrame, left_nodes: DataFrame, right_nodes: DataFrame,
-                         max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+                         max_rounds: int = 100, checkpoint_every: int = 5) -> tuple[DataFrame, DataFrame]:
     """Connected components of a bipartite graph, labelled by the smallest left node in each.
 
     ``edges`` has ``left`` and ``right``; ``left_nodes`` has ``left``,
-    ``right_nodes`` has ``right``.  Returns (left labels, right labels), each
-    with ``label`` (null for a right node that touches no left node).
+    ``right_nodes`` has ``right``.  Each round pulls the smallest label across
+    the edges twice (left to right and back); rounds stop when no label
+    changes.  Returns (left labels, right labels), each with ``label`` (null
+    for a right node that touches no left node).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select("left", "right").distinct().checkpoint()
     labels = left_nodes.select("left").distinct().withColumn("label", F.col("left")).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = (edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label")))
+    for round_no in range(1, max_rounds + 1):
+        right_labels = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
         pulled = edges.join(right_labels, "right").groupBy("left").agg(F.min("label").alias("pulled"))
-        updated = (labels.join(pulled, "left", "left")
-                   .select("left", F.least(F.col("label"), F.coalesce("pulled", "label")).alias("label"))
-                   .checkpoint())
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "left") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+        updated = labels.join(pulled, "left", "left").select(
+            "left", F.least(F.col("label"), F.coalesce("pulled", "label")).alias("label"),
+            (F.coalesce(F.col("pulled"), F.col("label")) < F.col("label")).alias("moved"))
+        updated = _refresh(updated, None, round_no, checkpoint_every)
+        moved = updated.where(F.col("moved")).limit(1).count()
+        labels.unpersist()
+        labels = updated.drop("moved")
+        if moved == 0:
             break
     right_labels = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
     right = right_nodes.select("right").distinct().join(right_labels, "right", "left")
     return labels, right
 
 
-def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-             max_rounds: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
+             max_rounds: int = 500, checkpoint_every: int = 5) -> DataFrame:
     """Weighted PageRank with uniform teleport; a dangling node's rank is spread over all nodes.
 
     ``edges`` has ``src``, ``dst`` and positive ``weight``; ``nodes`` has
-    ``node``.  Iterates to the fixed point (L1 change below ``tolerance``);
-    ranks sum to 1.
+    ``node``.  With dangling rank spread uniformly, the fixed point is
+    r = s (I - d M^T)^-1 (1/N) 1 for a scalar s, so it is the solution p of
+    p = 1/N + d M^T p scaled to sum 1.  The rounds p <- 1/N + d M^T p stop
+    when the largest change is below ``tolerance`` (relative to the sum); on a
+    graph without cycles they are exact after the longest path.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     nodes = nodes.select("node").distinct().checkpoint()
     n = nodes.count()
+    base = 1.0 / n
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     links = (edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
              .checkpoint())
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).join(has_out, "node", "left") \
-        .withColumn("has_out", F.coalesce("has_out", F.lit(False))).checkpoint()
-    for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-        flow = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        updated = (ranks.join(flow, "node", "left")
-                   .select("node", "has_out", F.col("rank").alias("old"),
-                           (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
-                   .checkpoint())
-        delta = updated.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = updated.drop("old")
-        if delta < tolerance:
+    scores = nodes.withColumn("p", F.lit(base)).checkpoint()
+    for round_no in range(1, max_rounds + 1):
+        flow = (links.join(scores.select(F.col("node").alias("src"), "p"), "src")
+                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("share")).alias("inflow")))
+        updated = scores.join(flow, "node", "left").select(
+            "node", F.col("p").alias("old"),
+            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("p"))
+        updated = _refresh(updated, None, round_no, checkpoint_every)
+        change, total = updated.agg(F.max(F.abs(F.col("p") - F.col("old"))), F.sum("p")).first()
+        scores.unpersist()
+        scores = updated.drop("old")
+        if change <= tolerance * total:
             break
-    return ranks.select("node", "rank")
+    total = scores.agg(F.sum("p")).first()[0]
+    return scores.select("node", (F.col("p") / F.lit(total)).alias("rank"))
