@@ -22,6 +22,7 @@ from depwatch.schemas import STATUS_FIELDS
 from depwatch.session import work_dir
 from depwatch.sources.tables import table_path
 from depwatch.streaming import detect as SD
+from depwatch.streaming.alerts import failure_alerts
 from depwatch.streaming.runner import run_available
 from depwatch.streaming.sources import status_file_stream, topic_table_stream
 
@@ -148,3 +149,28 @@ def status_counts_table(spark: SparkSession, topic_path: str, output: str | None
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming counts of raw messages per 10-minute window and outcome."""
     return status_counts_table(spark, table_path(tables_dir, "raw_messages"))
+
+
+def failure_alerts_table(spark: SparkSession, topic_path: str, output: str | None = None,
+                         checkpoint: str | None = None, min_run: int = 3) -> DataFrame:
+    """Stream a raw topic and append one alert per run of ``min_run`` consecutive failed lookups of a key.
+
+    Copies of a position are dropped within a one-day watermark; run state
+    per key lives in the checkpoint, so a restarted stream continues runs.
+    """
+    output, checkpoint = _paths(spark, "failure-alerts", output, checkpoint)
+    stream = topic_table_stream(spark, topic_path)
+    unique = stream.withWatermark("timestamp", "1 day").dropDuplicatesWithinWatermark(
+        ["topic", "partition", "offset"])
+    decoded = unique.select("partition", "offset", "timestamp", as_text(F.col("key")).alias("key_address"),
+                            as_text(F.col("value")).alias("value_text")).where(F.col("key_address").isNotNull())
+    keyed = failure_messages(decoded)
+    run_available(failure_alerts(keyed, min_run).writeStream.format("parquet").outputMode("append")
+                  .option("path", output).option("checkpointLocation", checkpoint).queryName("failure_alerts"))
+    return spark.read.parquet(output)
+
+
+def stream_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per key when its lookups fail three times in a row, as the raw stream arrives."""
+    return failure_alerts_table(spark, table_path(tables_dir, "raw_messages"))
+

@@ -1,0 +1,64 @@
+"""Streaming alerts on consecutive failed lookups of one address.
+
+The raw stream is grouped by message key; ``applyInPandasWithState`` keeps,
+per key, the length and start of the current run of failed lookups and the
+order key of the last message seen, so runs continue across micro-batches
+and restarts.  One alert is emitted when a run reaches ``min_run`` failures;
+any other message ends the run.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+RUN_STATE = T.StructType([
+    T.StructField("run_length", T.LongType()),
+    T.StructField("run_start", T.LongType()),
+])
+
+ALERT_SCHEMA = T.StructType([
+    T.StructField("key_address", T.StringType()),
+    T.StructField("run_start_us", T.LongType()),
+    T.StructField("alert_at_us", T.LongType()),
+])
+
+
+def _runs(min_run: int):
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        length, start = state.get if state.exists else (0, None)
+        rows = pd.concat(list(frames), ignore_index=True).sort_values(["ts", "partition", "offset"], kind="stable")
+        alerts = []
+        for ts, failed in zip(rows["ts"].tolist(), rows["is_failure"].tolist()):
+            if failed:
+                if length == 0:
+                    start = ts
+                length += 1
+                if length == min_run:
+                    alerts.append((key[0], start, ts))
+            else:
+                length, start = 0, None
+        state.update((length, start))
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["key_address", "run_start_us", "alert_at_us"])
+
+    return step
+
+
+def failure_alerts(keyed: DataFrame, min_run: int = 3) -> DataFrame:
+    """Alerts from a stream with ``key_address``, ``is_failure``, ``timestamp``, ``partition`` and ``offset``.
+
+    Messages of one micro-batch are taken in (timestamp, partition, offset)
+    order; micro-batches follow arrival.
+    """
+    prepared = keyed.select("key_address", F.unix_micros("timestamp").alias("ts"), "partition", "offset",
+                            "is_failure")
+    alerts = prepared.groupBy("key_address").applyInPandasWithState(
+        _runs(min_run), ALERT_SCHEMA, RUN_STATE, "append", GroupStateTimeout.NoTimeout)
+    return alerts.select("key_address", F.timestamp_micros("run_start_us").alias("run_start"),
+                         F.timestamp_micros("alert_at_us").alias("alert_at"))

@@ -48,3 +48,11 @@ def test_status_counts_equal_batch_counts(spark, small_dir):
         .select("partition", "offset").distinct().count()
     assert all(v > 0 for v in got.values())
     assert {o for _, o in got} <= {"complete", "failure", "unreadable", "other"}
+
+
+def test_failure_alerts_stream_equals_runs(spark, mid_dir):
+    from depwatch.plans import analytics
+    from tests.reference import rows_of_spark
+    streamed = rows_of_spark(streams.stream_failure_alerts(spark, mid_dir))
+    batch = rows_of_spark(analytics.stream_failure_alerts_batch(spark, mid_dir))
+    assert streamed == batch
