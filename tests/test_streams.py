@@ -56,3 +56,14 @@ def test_failure_alerts_stream_equals_runs(spark, mid_dir):
     streamed = rows_of_spark(streams.stream_failure_alerts(spark, mid_dir))
     batch = rows_of_spark(analytics.stream_failure_alerts_batch(spark, mid_dir))
     assert streamed == batch
+
+
+def test_polling_skips_rounds_already_written(spark, small_dir, tmp_path):
+    from depwatch.plans import collection
+    out, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    first = collection.collect_polling(spark, small_dir, out, ckpt, rounds_per_batch=100)
+    rows = first.count()
+    again = collection.collect_polling(spark, small_dir, out, ckpt, rounds_per_batch=100)
+    assert again.count() == rows == collection.collect_polling_batch(spark, small_dir).count()
+    assert again.select("round_id").distinct().count() == \
+        read_table(spark, small_dir, "service_replies").select("round_id").distinct().count()
