@@ -38,7 +38,8 @@ def detect_from_topic_table(spark: SparkSession, topic_path: str, output: str |
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a raw topic, detect new completed transactions per address and append them to the completed topic."""
     output, checkpoint = _paths(spark, "detect-topic", output, checkpoint)
-    stream = topic_table_stream(spark, topic_path, max_files_per_trigger)
+    stream = topic_table_stream(spark, topic_path, max_files_per_trigger,
+                                min_partitions=spark.sparkContext.defaultParallelism)
     messages = SD.completed_messages(SD.topic_detections(stream, expiry=expiry, timeout_minutes=timeout_minutes))
     run_available(messages.writeStream.format("parquet").outputMode("append")
                   .option("path", output).option("checkpointLocation", checkpoint).queryName("detect_from_topic"))
