@@ -406,3 +406,80 @@ SELECT address, min("timestamp") AS session_start, max("timestamp") + INTERVAL 3
        count(*) AS messages, count(DISTINCT "transaction") AS distinct_transactions
 FROM numbered GROUP BY address, session_no
 """
+
+
+def detection_lag(spark: SparkSession, tables_dir: str, batch_minutes: int = 10) -> DataFrame:
+    """How long after its first completed reply each transaction was reported, and how often.
+
+    Per (address, transaction) reported by ``detect_new_transactions``:
+    ``first_seen`` is its earliest completed reply, ``first_reported`` the
+    end of the first batch that emitted it, ``lag_seconds`` the difference,
+    and ``reports`` how many batches emitted it (more than one when an old id
+    returned after another id was reported).
+    """
+    from depwatch.plans.detection import detect_new_transactions
+    emitted = detect_new_transactions(spark, tables_dir).select("address", "transaction", "batch_start")
+    reports = emitted.groupBy("address", "transaction").agg(F.min("batch_start").alias("first_batch"),
+                                                            F.count(F.lit(1)).alias("reports"))
+    seen = (_counting(spark, tables_dir, unique=False)
+            .groupBy("address", "transaction").agg(F.min("timestamp").alias("first_seen")))
+    joined = reports.join(seen, reports["address"].eqNullSafe(seen["address"])
+                          & reports["transaction"].eqNullSafe(seen["transaction"]))
+    reported = F.col("first_batch") + F.expr(f"INTERVAL {int(batch_minutes)} MINUTES")
+    return joined.select(
+        reports["address"], reports["transaction"], "first_seen", reported.alias("first_reported"),
+        ((F.unix_micros(reported) - F.unix_micros("first_seen")) / F.lit(1_000_000.0)).alias("lag_seconds"),
+        "reports")
+
+
+def watchlist_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: watched addresses, how many were polled and how many got a completed reply.
+
+    An address counts as polled when a raw message keyed by its exact text
+    arrived that day, and as completed when a completed reply's body names it.
+    """
+    watched = read_table(spark, tables_dir, "watchlist").select("address").distinct()
+    raw = decode_text(_raw(spark, tables_dir))
+    polled = raw.select(F.col("key_text").alias("address"), utc_day(F.col("timestamp")).alias("day")).distinct()
+    done = (_counting(spark, tables_dir, unique=False)
+            .select("address", utc_day(F.col("timestamp")).alias("day")).distinct()
+            .withColumn("completed", F.lit(True)))
+    days = polled.select("day").distinct()
+    per_day = (polled.join(watched, "address").join(done, ["address", "day"], "left")
+               .groupBy("day").agg(F.count(F.lit(1)).alias("polled"),
+                                   F.count(F.when(F.col("completed"), F.lit(1))).alias("completed")))
+    total = watched.agg(F.count(F.lit(1)).alias("watched"))
+    return (days.join(per_day, "day", "left").join(F.broadcast(total), how="cross")
+            .select("day", "watched", F.coalesce("polled", F.lit(0)).alias("polled"),
+                    F.coalesce("completed", F.lit(0)).alias("completed"),
+                    (F.coalesce("polled", F.lit(0)) / F.col("watched")).alias("polled_share"),
+                    (F.coalesce("completed", F.lit(0)) / F.col("watched")).alias("completed_share")))
+
+
+DETECTION_LAG_SQL = "WITH new_rows AS (" + sql.detection_sql("none") + "), " + sql.COUNTING_CTE + """,
+reports AS (SELECT address, "transaction", min(batch_start) AS first_batch, count(*) AS reports
+            FROM new_rows GROUP BY ALL),
+seen AS (SELECT address, "transaction", min("timestamp") AS first_seen FROM counting GROUP BY ALL)
+SELECT r.address, r."transaction", s.first_seen, r.first_batch + INTERVAL 10 MINUTE AS first_reported,
+       (epoch_us(r.first_batch + INTERVAL 10 MINUTE) - epoch_us(s.first_seen)) / 1e6 AS lag_seconds, r.reports
+FROM reports r JOIN seen s
+  ON s.address IS NOT DISTINCT FROM r.address AND s."transaction" IS NOT DISTINCT FROM r."transaction"
+"""
+
+WATCHLIST_COVERAGE_DAILY_SQL = "WITH " + sql.COUNTING_CTE + f""",
+watched AS (SELECT DISTINCT address FROM watchlist),
+polled AS (SELECT DISTINCT try(decode("key")) AS address, {_DAY.format('"timestamp"')} AS day FROM raw_messages),
+done AS (SELECT DISTINCT address, day FROM counting),
+days AS (SELECT DISTINCT day FROM polled),
+per_day AS (
+  SELECT p.day, count(*) AS polled, count(d.address) AS completed
+  FROM polled p JOIN watched w ON w.address = p.address
+  LEFT JOIN done d ON d.address = p.address AND d.day = p.day
+  GROUP BY p.day
+)
+SELECT days.day, (SELECT count(*) FROM watched) AS watched, coalesce(polled, 0) AS polled,
+       coalesce(completed, 0) AS completed,
+       coalesce(polled, 0) / (SELECT count(*) FROM watched) AS polled_share,
+       coalesce(completed, 0) / (SELECT count(*) FROM watched) AS completed_share
+FROM days LEFT JOIN per_day USING (day)
+"""
