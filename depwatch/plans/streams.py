@@ -19,8 +19,10 @@ from depwatch.functions.messages import as_text
 from depwatch.functions.status import is_json_object, with_status
 from depwatch.plans.messages import failure_messages
 from depwatch.schemas import STATUS_FIELDS
+from depwatch.plans.indexing import INDEX_COLUMNS
 from depwatch.session import work_dir
-from depwatch.sources.tables import table_path
+from depwatch.sinks.index import index_stream, seed_index
+from depwatch.sources.tables import read_table, table_path
 from depwatch.streaming import detect as SD
 from depwatch.streaming.alerts import failure_alerts
 from depwatch.streaming.runner import run_available
@@ -175,3 +177,25 @@ def stream_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per key when its lookups fail three times in a row, as the raw stream arrives."""
     return failure_alerts_table(spark, table_path(tables_dir, "raw_messages"))
 
+
+
+def load_indexes(spark: SparkSession, topic_paths: list[str], index_path: str, checkpoint: str) -> DataFrame:
+    """Stream every message of the given topics, from the earliest offset, into the daily indexes.
+
+    Returns the index after the load (stored columns without the parsed payload).
+    """
+    streams_ = [topic_table_stream(spark, path) for path in topic_paths]
+    topics = streams_[0]
+    for other in streams_[1:]:
+        topics = topics.unionByName(other)
+    index_stream(spark, topics, index_path, checkpoint)
+    return spark.read.parquet(index_path).select(*INDEX_COLUMNS)
+
+
+def index_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both topics loaded into a copy of the stored index; a replay adds nothing."""
+    root = work_dir(spark, "index")
+    index_path = os.path.join(root, "index")
+    seed_index(spark, read_table(spark, tables_dir, "index_docs"), index_path)
+    return load_indexes(spark, [table_path(tables_dir, "raw_messages"), table_path(tables_dir, "completed_messages")],
+                        index_path, os.path.join(root, "checkpoint"))

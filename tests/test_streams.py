@@ -67,3 +67,16 @@ def test_polling_skips_rounds_already_written(spark, small_dir, tmp_path):
     assert again.count() == rows == collection.collect_polling_batch(spark, small_dir).count()
     assert again.select("round_id").distinct().count() == \
         read_table(spark, small_dir, "service_replies").select("round_id").distinct().count()
+
+
+def test_index_load_is_idempotent(spark, small_dir, tmp_path):
+    from depwatch.plans import indexing
+    from depwatch.sinks.index import seed_index
+    index_path = str(tmp_path / "index")
+    seed_index(spark, read_table(spark, small_dir, "index_docs"), index_path)
+    topics = [os.path.join(small_dir, "raw_messages.parquet"), os.path.join(small_dir, "completed_messages.parquet")]
+    first = streams.load_indexes(spark, topics, index_path, str(tmp_path / "ckpt1")).count()
+    replay = streams.load_indexes(spark, topics, index_path, str(tmp_path / "ckpt2")).count()
+    assert first == replay == indexing.index_after_load(spark, small_dir).count()
+    stored = spark.read.parquet(index_path)
+    assert stored.where(F.col("payload").isNotNull()).count() > 0
