@@ -26,7 +26,7 @@ from depwatch.sources.tables import read_table, table_path
 from depwatch.streaming import detect as SD
 from depwatch.streaming.alerts import failure_alerts
 from depwatch.streaming.runner import run_available
-from depwatch.streaming.sources import status_file_stream, topic_table_stream
+from depwatch.streaming.sources import status_file_stream, topic_table_stream, topics_stream
 
 
 def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -184,11 +184,7 @@ def load_indexes(spark: SparkSession, topic_paths: list[str], index_path: str, c
 
     Returns the index after the load (stored columns without the parsed payload).
     """
-    streams_ = [topic_table_stream(spark, path) for path in topic_paths]
-    topics = streams_[0]
-    for other in streams_[1:]:
-        topics = topics.unionByName(other)
-    index_stream(spark, topics, index_path, checkpoint)
+    index_stream(spark, topics_stream(spark, topic_paths), index_path, checkpoint)
     return spark.read.parquet(index_path).select(*INDEX_COLUMNS)
 
 
