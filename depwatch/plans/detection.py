@@ -210,3 +210,12 @@ SELECT DATE '1970-01-01' + CAST(floor(epoch_us(batch_start) / 86400000000) AS IN
        incoming_type, outgoing_type, count(*) AS emitted, count(DISTINCT coalesce(address, chr(0))) AS addresses
 FROM new_rows GROUP BY ALL
 """
+
+STREAM_SLIDING_DETECTIONS_BATCH_SQL = "WITH new_rows AS (" + sql.detection_sql("none") + """),
+windows AS (
+  SELECT batch_start - k * INTERVAL 10 MINUTE AS window_start, address
+  FROM new_rows, range(0, 6) AS r(k)
+)
+SELECT window_start, count(*) AS emitted, count(DISTINCT coalesce(address, chr(0))) AS addresses
+FROM windows GROUP BY window_start
+"""

@@ -48,6 +48,9 @@ obj AS (
   SELECT *, CASE WHEN json_type(v) = 'OBJECT' THEN v END AS j FROM valid
 )"""
 
+# The same for every stored row, copies of a position included.
+ALL_ROWS_CTE = MESSAGES_CTE.replace("SELECT DISTINCT topic", "SELECT topic", 1)
+
 # Counting rows: readable replies with status exactly "complete", typed fields extracted.
 COUNTING_CTE = MESSAGES_CTE + f""",
 readable AS (
