@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depwatch import config
+from depwatch import config, sql
 from depwatch.functions.messages import as_text
 from depwatch.functions.status import is_json_object, with_status
 from depwatch.plans.messages import failure_messages
@@ -195,3 +195,24 @@ def index_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     seed_index(spark, read_table(spark, tables_dir, "index_docs"), index_path)
     return load_indexes(spark, [table_path(tables_dir, "raw_messages"), table_path(tables_dir, "completed_messages")],
                         index_path, os.path.join(root, "checkpoint"))
+
+
+# Reference SQL (DuckDB) for the streamed results.
+STREAM_STATUS_COUNTS_SQL = "WITH " + sql.MESSAGES_CTE + sql.REASONS_CTE_TAIL + """
+SELECT to_timestamp(floor(epoch_us("timestamp") / 600000000) * 600) AS window_start,
+       to_timestamp(floor(epoch_us("timestamp") / 600000000) * 600 + 600) AS window_end,
+       CASE WHEN reason IS NULL AND json_extract_string(j, '$.status') = 'complete' THEN 'complete'
+            WHEN j IS NOT NULL AND json_extract_string(j, '$.status') IS NULL
+                 AND json_type(j, '$.error') = 'VARCHAR'
+                 AND starts_with(json_extract_string(j, '$.error'), 'unable to obtain response from ')
+              THEN 'failure'
+            WHEN j IS NULL THEN 'unreadable'
+            ELSE 'other' END AS outcome,
+       count(*) AS messages
+FROM reasons GROUP BY ALL
+"""
+
+MIRROR_COMPLETED_TOPIC_SQL = """
+SELECT "value", 'completed_deposits_mirror' AS topic
+FROM (SELECT DISTINCT topic, "partition", "offset", "value" FROM completed_messages)
+"""
