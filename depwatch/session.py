@@ -45,10 +45,12 @@ def local_session(app_name: str = "depwatch", cores: str | int = "*", shuffle_pa
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only when none is configured.
+    """Return the shared checkpoint folder, setting a local one only for a local session.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
-    A local session without the setting (tests, laptops) gets a fresh folder.
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
+    is; a cluster session without it is an error, because a machine-local
+    folder would not survive the loss of that machine.  A local session
+    without the setting (tests, laptops) gets a fresh folder.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if current:
@@ -56,6 +58,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to shared storage before running depwatch jobs on a cluster")
     path = tempfile.mkdtemp(prefix="depwatch-ckpt-")
     spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
