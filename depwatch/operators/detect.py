@@ -158,3 +158,46 @@ def exclude_known(rows: DataFrame, known: DataFrame, key: str = "address", id_co
     pairs = known.select(F.col("address").alias("_k"), F.explode("latest_ids").alias("_id")).distinct()
     cond = rows[key].eqNullSafe(pairs["_k"]) & rows[id_col].eqNullSafe(pairs["_id"])
     return rows.join(pairs, cond, "left_anti")
+
+
+def detect_by_range(rows: DataFrame, output: str, payload: tuple[str, ...] = (), expiry: str = "none",
+                    timeout_minutes: int = 60, initial_state: DataFrame | None = None,
+                    range_minutes: int = 24 * 60, key: str = "address", id_col: str = "transaction",
+                    batch_col: str = "batch_start") -> tuple[DataFrame, DataFrame]:
+    """The detector over a long history, one time range at a time.
+
+    Rows are first reduced to the earliest row per (key, batch, id) and
+    stored once.  Each range of ``range_minutes`` is then folded starting from
+    the state the previous range left (ids emitted last and deadline), so a
+    fold holds one range of an address's batches however long the history.
+    ``batch_col`` is a timestamp.  Emitted rows of each range are written
+    under ``output``; returns
+    (emitted rows, final state with ``address``, ``latest_ids``, ``expires_at``).
+    The result equals a single fold over the whole history.
+    """
+    spark = rows.sparkSession
+    reduced = earliest_per_batch(rows, payload, key, id_col, batch_col).checkpoint()
+    micros = F.unix_micros(F.col(batch_col))
+    bounds = reduced.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    state_schema = f"{key} string, latest_ids array<string>, expires_at timestamp"
+    state = (initial_state.select(F.col("address").alias(key), "latest_ids", "expires_at")
+             if initial_state is not None else spark.createDataFrame([], state_schema))
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], f"{key} string"), state
+    width = int(range_minutes) * 60 * 1_000_000
+    start, index = bounds["lo"], 0
+    while start <= bounds["hi"]:
+        end = start + width
+        part = reduced.where((micros >= F.lit(start)) & (micros < F.lit(end)))
+        batches = _batches_per_key(part, key, id_col, batch_col)
+        saved = state.select(F.col(key).alias("_saved_key"), F.array_distinct("latest_ids").alias("_saved_ids"),
+                             F.col("expires_at").alias("_saved_deadline"))
+        joined = batches.join(saved, batches[key].eqNullSafe(saved["_saved_key"]), "left")
+        folded = fold_batches(joined, expiry, timeout_minutes, initial_ids=F.col("_saved_ids"),
+                              initial_deadline=F.col("_saved_deadline"), id_col=id_col).checkpoint()
+        emitted_rows(folded, key).write.mode("overwrite").parquet(f"{output}/range={index}")
+        moved = folded.select(key, F.col("ids").alias("latest_ids"), F.col("deadline").alias("expires_at"))
+        kept = state.join(moved.select(F.col(key).alias("_k")), state[key].eqNullSafe(F.col("_k")), "left_anti")
+        state = kept.unionByName(moved).checkpoint()
+        start, index = end, index + 1
+    return spark.read.parquet(output).drop("range"), state

@@ -92,3 +92,14 @@ def test_resume_from_saved_state(spark):
 def test_unknown_expiry_is_rejected(spark):
     with pytest.raises(ValueError):
         D.detect(_rows(spark, [(0, [A])]), expiry="sometimes")
+
+
+def test_range_by_range_replay_equals_one_fold(spark, mid_dir, tmp_path):
+    from depwatch.plans.detection import batched_counting_rows
+    rows = batched_counting_rows(spark, mid_dir)
+    for expiry in ("none", "idle", "cancel_on_repeat"):
+        whole = {(r.address, r.batch_start, r.transaction)
+                 for r in D.emitted_rows(D.detect(rows, expiry=expiry)).collect()}
+        ranged, state = D.detect_by_range(rows, str(tmp_path / expiry), expiry=expiry, range_minutes=6 * 60)
+        assert {(r.address, r.batch_start, r.transaction) for r in ranged.collect()} == whole
+        assert state.count() == rows.select("address").distinct().count()
