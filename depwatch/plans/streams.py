@@ -49,8 +49,12 @@ def detect_from_topic_table(spark: SparkSession, topic_path: str, output: str |
 
 
 def detect_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detection over the raw topic as a stream, with 60-minute idle expiry, into the completed topic."""
-    return detect_from_topic_table(spark, table_path(tables_dir, "raw_messages"))
+    """Detection over the raw topic as a stream, with 60-minute idle expiry, into the completed topic.
+
+    Exact for messages arriving up to three hours late; the stored topic is a
+    finished replay, so batches still open at its end are drained from state.
+    """
+    return detect_late_safe(spark, table_path(tables_dir, "raw_messages")).select("value", "topic")
 
 
 def detect_from_status_files(spark: SparkSession, folder: str, output: str | None = None,
@@ -216,3 +220,33 @@ MIRROR_COMPLETED_TOPIC_SQL = """
 SELECT "value", 'completed_deposits_mirror' AS topic
 FROM (SELECT DISTINCT topic, "partition", "offset", "value" FROM completed_messages)
 """
+
+
+def detect_late_safe(spark: SparkSession, topic_path: str, output: str | None = None,
+                     checkpoint: str | None = None, expiry: str = "idle",
+                     timeout_minutes: int = config.STATE_TIMEOUT_MINUTES, lateness: str = "3 hours",
+                     max_files_per_trigger: int | None = None, finished: bool = True) -> DataFrame:
+    """Streaming detection that stays exact when messages arrive up to ``lateness`` late.
+
+    Batches are folded once the event-time watermark closes them, in time
+    order, however the messages were split into micro-batches.  With
+    ``finished`` (a replay of a topic that takes no more messages) the
+    batches still open when the input ends are folded from the saved state
+    afterwards.  Returns the completed-topic messages written.
+    """
+    output, checkpoint = _paths(spark, "detect-late-safe", output, checkpoint)
+    stream = topic_table_stream(spark, topic_path, max_files_per_trigger,
+                                min_partitions=spark.sparkContext.defaultParallelism)
+    detections = SD.buffered_topic_detections(stream, expiry=expiry, timeout_minutes=timeout_minutes,
+                                              lateness=lateness)
+    streamed = os.path.join(output, "streamed")
+    run_available(SD.completed_messages(detections).writeStream.format("parquet").outputMode("append")
+                  .option("path", streamed).option("checkpointLocation", checkpoint)
+                  .queryName("detect_late_safe"))
+    paths = [streamed]
+    if finished:
+        drained = os.path.join(output, "drained")
+        SD.completed_messages(SD.drain(spark, checkpoint, expiry, timeout_minutes)) \
+            .write.mode("overwrite").parquet(drained)
+        paths.append(drained)
+    return spark.read.parquet(*paths)

@@ -80,3 +80,19 @@ def test_index_load_is_idempotent(spark, small_dir, tmp_path):
     assert first == replay == indexing.index_after_load(spark, small_dir).count()
     stored = spark.read.parquet(index_path)
     assert stored.where(F.col("payload").isNotNull()).count() > 0
+
+
+def test_late_safe_detection_is_exact_in_arrival_order(spark, small_dir, tmp_path):
+    raw = read_table(spark, small_dir, "raw_messages")
+    bounds = raw.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    placed = raw.join(bounds, "partition").withColumn(
+        "part", F.floor((F.col("offset") - F.col("lo")) * 4 / (F.col("hi") - F.col("lo") + 1)))
+    topic = str(tmp_path / "topic")
+    for part in range(4):
+        (placed.where(F.col("part") == part).drop("lo", "hi", "part").coalesce(1)
+         .write.parquet(os.path.join(topic, f"arrival={part}")))
+        os.utime(os.path.join(topic, f"arrival={part}"))
+    got = _pairs(streams.detect_late_safe(spark, topic, str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                                          max_files_per_trigger=1))
+    want = Counter((r.address, r.transaction) for r in detection.detect_with_idle_expiry(spark, small_dir).collect())
+    assert got == want
