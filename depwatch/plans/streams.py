@@ -24,7 +24,7 @@ from depwatch.session import work_dir
 from depwatch.sinks.index import index_stream, seed_index
 from depwatch.sources.tables import read_table, table_path
 from depwatch.streaming import detect as SD
-from depwatch.streaming.alerts import failure_alerts
+from depwatch.streaming.alerts import buffered_failure_alerts, drain_alerts
 from depwatch.streaming.runner import run_available
 from depwatch.streaming.sources import status_file_stream, topic_table_stream, topics_stream
 
@@ -159,22 +159,32 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failure_alerts_table(spark: SparkSession, topic_path: str, output: str | None = None,
-                         checkpoint: str | None = None, min_run: int = 3) -> DataFrame:
+                         checkpoint: str | None = None, min_run: int = 3, lateness: str = "3 hours",
+                         max_files_per_trigger: int | None = None, finished: bool = True) -> DataFrame:
     """Stream a raw topic and append one alert per run of ``min_run`` consecutive failed lookups of a key.
 
-    Copies of a position are dropped within a one-day watermark; run state
-    per key lives in the checkpoint, so a restarted stream continues runs.
+    Copies of a position are dropped within the watermark; run state and the
+    messages not yet past the watermark live in the checkpoint, so a
+    restarted stream continues runs.  With ``finished`` the messages still
+    waiting when the input ends are drained from the saved state.
     """
     output, checkpoint = _paths(spark, "failure-alerts", output, checkpoint)
-    stream = topic_table_stream(spark, topic_path)
-    unique = stream.withWatermark("timestamp", "1 day").dropDuplicatesWithinWatermark(
+    stream = topic_table_stream(spark, topic_path, max_files_per_trigger)
+    unique = stream.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(
         ["topic", "partition", "offset"])
     decoded = unique.select("partition", "offset", "timestamp", as_text(F.col("key")).alias("key_address"),
                             as_text(F.col("value")).alias("value_text")).where(F.col("key_address").isNotNull())
     keyed = failure_messages(decoded)
-    run_available(failure_alerts(keyed, min_run).writeStream.format("parquet").outputMode("append")
-                  .option("path", output).option("checkpointLocation", checkpoint).queryName("failure_alerts"))
-    return spark.read.parquet(output)
+    streamed = os.path.join(output, "streamed")
+    run_available(buffered_failure_alerts(keyed, min_run).writeStream.format("parquet")
+                  .outputMode("append").option("path", streamed).option("checkpointLocation", checkpoint)
+                  .queryName("failure_alerts"))
+    paths = [streamed]
+    if finished:
+        drained = os.path.join(output, "drained")
+        drain_alerts(spark, checkpoint, min_run).write.mode("overwrite").parquet(drained)
+        paths.append(drained)
+    return spark.read.parquet(*paths)
 
 
 def stream_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,3 +62,108 @@ def failure_alerts(keyed: DataFrame, min_run: int = 3) -> DataFrame:
         _runs(min_run), ALERT_SCHEMA, RUN_STATE, "append", GroupStateTimeout.NoTimeout)
     return alerts.select("key_address", F.timestamp_micros("run_start_us").alias("run_start"),
                          F.timestamp_micros("alert_at_us").alias("alert_at"))
+
+
+HELD_TYPE = T.ArrayType(T.StructType([
+    T.StructField("ts", T.LongType()), T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()), T.StructField("is_failure", T.BooleanType()),
+]))
+
+BUFFERED_RUN_STATE = T.StructType([
+    T.StructField("run_length", T.LongType()),
+    T.StructField("run_start", T.LongType()),
+    T.StructField("held", HELD_TYPE),
+])
+
+_HELD_COLUMNS = ["ts", "partition", "offset", "is_failure"]
+
+
+def _buffered_runs(min_run: int, drain_all: bool = False):
+    """State function: messages wait until the watermark passes their time, then extend or end the run.
+
+    Everything the executors run is defined in this closure.
+    """
+
+    def advance(key, rows, length, start):
+        alerts = []
+        for ts, failed in zip(rows["ts"].tolist(), rows["is_failure"].tolist()):
+            if failed:
+                if length == 0:
+                    start = ts
+                length += 1
+                if length == min_run:
+                    alerts.append((key, start, ts))
+            else:
+                length, start = 0, None
+        return alerts, length, start
+
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            length, start, held = state.get
+            kept = pd.DataFrame([tuple(h) for h in (held or [])], columns=_HELD_COLUMNS)
+        else:
+            length, start, kept = 0, None, pd.DataFrame(columns=_HELD_COLUMNS)
+        parts = ([kept] if len(kept) else []) + [f[_HELD_COLUMNS] for f in frames if len(f)]
+        rows = pd.concat(parts, ignore_index=True) if parts else kept
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        ready = rows["ts"] < watermark_us
+        due = rows[ready].sort_values(["ts", "partition", "offset"], kind="stable")
+        alerts, length, start = advance(key[0], due, length or 0, start)
+        waiting = rows[~ready]
+        held = [tuple(r) for r in waiting.itertuples(index=False, name=None)]
+        state.update((length, start, held))
+        if held:
+            state.setTimeoutTimestamp(max(int(waiting["ts"].min()) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["key_address", "run_start_us", "alert_at_us"])
+
+    return step
+
+
+def buffered_failure_alerts(keyed: DataFrame, min_run: int = 3) -> DataFrame:
+    """Alerts that follow (timestamp, partition, offset) order for messages arriving late.
+
+    ``keyed`` must carry an event-time watermark on ``timestamp`` whose delay
+    covers the lateness of messages.  Each message waits in its key's state
+    until the watermark passes its time; then runs continue in message-time
+    order, whatever the arrival order.  A finished replay drains the
+    messages still waiting with ``drain_alerts``.
+    """
+    prepared = keyed.select("key_address", F.unix_micros("timestamp").alias("ts"),
+                            F.col("partition").cast("long").alias("partition"), "offset", "is_failure",
+                            "timestamp")
+    alerts = prepared.groupBy("key_address").applyInPandasWithState(
+        _buffered_runs(min_run), ALERT_SCHEMA, BUFFERED_RUN_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return alerts.select("key_address", F.timestamp_micros("run_start_us").alias("run_start"),
+                         F.timestamp_micros("alert_at_us").alias("alert_at"))
+
+
+def drain_alerts(spark, checkpoint: str, min_run: int = 3) -> DataFrame:
+    """Continue the runs of a stopped ``buffered_failure_alerts`` query over the messages it still held."""
+    state = spark.read.format("statestore").load(checkpoint)
+    held = state.select(F.col("key.key_address").alias("key_address"), F.col("value.groupState").alias("g"))
+
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, row in rows.iterrows():
+            length, start = row["length"] or 0, row["start"]
+            length = int(length)
+            held = row["held"] if row["held"] is not None else []
+            waiting = sorted(((h["ts"], h["partition"], h["offset"], h["is_failure"]) for h in held),
+                             key=lambda h: (h[0], h[1], h[2]))
+            for ts, _, _, failed in waiting:
+                if failed:
+                    if length == 0:
+                        start = ts
+                    length += 1
+                    if length == min_run:
+                        out.append((row["key_address"], int(start), int(ts)))
+                else:
+                    length, start = 0, None
+        return pd.DataFrame(out, columns=["key_address", "run_start_us", "alert_at_us"])
+
+    flat = held.select("key_address", F.col("g.run_length").alias("length"), F.col("g.run_start").alias("start"),
+                       F.col("g.held").alias("held"))
+    alerts = flat.groupBy("key_address").applyInPandas(finish, ALERT_SCHEMA)
+    return alerts.select("key_address", F.timestamp_micros("run_start_us").alias("run_start"),
+                         F.timestamp_micros("alert_at_us").alias("alert_at"))

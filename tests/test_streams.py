@@ -96,3 +96,19 @@ def test_late_safe_detection_is_exact_in_arrival_order(spark, small_dir, tmp_pat
                                           max_files_per_trigger=1))
     want = Counter((r.address, r.transaction) for r in detection.detect_with_idle_expiry(spark, small_dir).collect())
     assert got == want
+
+
+def test_failure_alerts_follow_message_time_across_arrivals(spark, mid_dir, tmp_path):
+    from depwatch.plans import analytics
+    from tests.reference import rows_of_spark
+    raw = read_table(spark, mid_dir, "raw_messages")
+    bounds = raw.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    placed = raw.join(bounds, "partition").withColumn(
+        "part", F.floor((F.col("offset") - F.col("lo")) * 4 / (F.col("hi") - F.col("lo") + 1)))
+    topic = str(tmp_path / "topic")
+    for part in range(4):
+        (placed.where(F.col("part") == part).drop("lo", "hi", "part").coalesce(1)
+         .write.parquet(os.path.join(topic, f"arrival={part}")))
+    streamed = rows_of_spark(streams.failure_alerts_table(spark, topic, str(tmp_path / "out"), str(tmp_path / "c"),
+                                                          max_files_per_trigger=1))
+    assert streamed == rows_of_spark(analytics.stream_failure_alerts_batch(spark, mid_dir))
