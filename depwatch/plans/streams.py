@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from depwatch import config, sql
 from depwatch.functions.messages import as_text
-from depwatch.functions.status import is_json_object, with_status
+from depwatch.functions.status import counting_status, is_json_object, with_status
 from depwatch.plans.messages import failure_messages
 from depwatch.schemas import STATUS_FIELDS
 from depwatch.plans.indexing import INDEX_COLUMNS
@@ -26,6 +26,7 @@ from depwatch.sources.tables import read_table, table_path
 from depwatch.streaming import detect as SD
 from depwatch.streaming.alerts import buffered_failure_alerts, drain_alerts
 from depwatch.streaming.runner import run_available
+from depwatch.streaming.sessions import activity_sessions, drain_sessions
 from depwatch.streaming.sources import status_file_stream, topic_table_stream, topics_stream
 
 
@@ -260,3 +261,36 @@ def detect_late_safe(spark: SparkSession, topic_path: str, output: str | None =
             .write.mode("overwrite").parquet(drained)
         paths.append(drained)
     return spark.read.parquet(*paths)
+
+
+def activity_sessions_table(spark: SparkSession, topic_path: str, output: str | None = None,
+                            checkpoint: str | None = None, gap_minutes: int = 30, lateness: str = "3 hours",
+                            max_files_per_trigger: int | None = None, finished: bool = True) -> DataFrame:
+    """Stream session windows of completed replies per body address, closing after ``gap_minutes`` of silence.
+
+    Messages join sessions in message-time order for lateness up to
+    ``lateness``; session state survives restarts in the checkpoint.  With
+    ``finished`` the sessions still open when the input ends are drained from
+    the saved state.
+    """
+    output, checkpoint = _paths(spark, "sessions", output, checkpoint)
+    stream = topic_table_stream(spark, topic_path, max_files_per_trigger,
+                                min_partitions=spark.sparkContext.defaultParallelism)
+    unique = stream.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(
+        ["topic", "partition", "offset"])
+    decoded = unique.select("partition", "offset", "timestamp", as_text(F.col("value")).alias("value_text"))
+    rows = counting_status(decoded, "value_text", "s").select("timestamp", "s.address", "s.transaction")
+    streamed = os.path.join(output, "streamed")
+    run_available(activity_sessions(rows, gap_minutes).writeStream.format("parquet").outputMode("append")
+                  .option("path", streamed).option("checkpointLocation", checkpoint).queryName("activity_sessions"))
+    paths = [streamed]
+    if finished:
+        drained = os.path.join(output, "drained")
+        drain_sessions(spark, checkpoint, gap_minutes).write.mode("overwrite").parquet(drained)
+        paths.append(drained)
+    return spark.read.parquet(*paths)
+
+
+def stream_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session windows of completed replies per address, closing after 30 minutes without one."""
+    return activity_sessions_table(spark, table_path(tables_dir, "raw_messages"))

@@ -1,0 +1,144 @@
+"""Streaming activity sessions per address.
+
+Completed replies of an address form a session while each arrives less than
+``gap`` after the previous one.  Messages wait in the address's state until
+the event-time watermark passes their time, so they join sessions in
+message-time order whatever their arrival order.  A session is emitted once
+the watermark passes its last message plus the gap (no later message can
+extend it); a finished replay emits the sessions still open with
+``drain_sessions``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+HELD_TYPE = T.ArrayType(T.StructType([
+    T.StructField("ts", T.LongType()), T.StructField("transaction", T.StringType()),
+]))
+
+SESSION_STATE = T.StructType([
+    T.StructField("start", T.LongType()),
+    T.StructField("last", T.LongType()),
+    T.StructField("messages", T.LongType()),
+    T.StructField("ids", T.ArrayType(T.StringType())),
+    T.StructField("held", HELD_TYPE),
+])
+
+SESSION_SCHEMA = T.StructType([
+    T.StructField("address", T.StringType()),
+    T.StructField("start_us", T.LongType()),
+    T.StructField("last_us", T.LongType()),
+    T.StructField("messages", T.LongType()),
+    T.StructField("distinct_transactions", T.LongType()),
+])
+
+
+def _sessions(gap_us: int):
+    """State function for ``applyInPandasWithState``; everything it runs is defined in this closure."""
+
+    def advance(address, rows, current, out):
+        for ts, tx in zip(rows["ts"].tolist(), rows["transaction"].tolist()):
+            if current is not None and ts >= current[1] + gap_us:
+                out.append((address, current[0], current[1], current[2], len(current[3])))
+                current = None
+            if current is None:
+                current = [ts, ts, 0, set()]
+            current[1] = max(current[1], ts)
+            current[2] += 1
+            if tx is not None:
+                current[3].add(tx)
+        return current
+
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        current, kept = None, pd.DataFrame(columns=["ts", "transaction"])
+        if state.exists:
+            start, last, messages, ids, held = state.get
+            if start is not None:
+                current = [start, last, messages, set(ids or [])]
+            kept = pd.DataFrame([tuple(h) for h in (held or [])], columns=["ts", "transaction"])
+        parts = ([kept] if len(kept) else []) + [f[["ts", "transaction"]] for f in frames if len(f)]
+        rows = pd.concat(parts, ignore_index=True) if parts else kept
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        ready = rows["ts"] < watermark_us
+        out: list = []
+        current = advance(key[0], rows[ready].sort_values("ts", kind="stable"), current, out)
+        if current is not None and current[1] + gap_us <= watermark_us:
+            out.append((key[0], current[0], current[1], current[2], len(current[3])))
+            current = None
+        waiting = rows[~ready]
+        if current is None and waiting.empty:
+            state.remove()
+        else:
+            held = [tuple(r) for r in waiting.itertuples(index=False, name=None)]
+            if current is None:
+                state.update((None, None, None, None, held))
+            else:
+                state.update((current[0], current[1], current[2], sorted(current[3]), held))
+            wake = [int(waiting["ts"].min()) + 1] if len(waiting) else []
+            if current is not None:
+                wake.append(current[1] + gap_us)
+            state.setTimeoutTimestamp(max(min(wake) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        if out:
+            yield pd.DataFrame(out, columns=["address", "start_us", "last_us", "messages", "distinct_transactions"])
+
+    return step
+
+
+def activity_sessions(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Session rows from a stream of completed replies (``address``, ``transaction``, ``timestamp``).
+
+    The stream must carry an event-time watermark on ``timestamp`` that
+    covers the lateness of messages.
+    """
+    gap_us = gap_minutes * 60 * 1_000_000
+    prepared = rows.where(F.col("address").isNotNull()).select(
+        "address", F.unix_micros("timestamp").alias("ts"), "transaction", "timestamp")
+    sessions = prepared.groupBy("address").applyInPandasWithState(
+        _sessions(gap_us), SESSION_SCHEMA, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return _shape(sessions, gap_minutes)
+
+
+def _shape(sessions: DataFrame, gap_minutes: int) -> DataFrame:
+    return sessions.select(
+        "address", F.timestamp_micros("start_us").alias("session_start"),
+        (F.timestamp_micros("last_us") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")).alias("session_end"),
+        "messages", "distinct_transactions")
+
+
+def drain_sessions(spark, checkpoint: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of a stopped ``activity_sessions`` query: the open ones, extended by the messages still held."""
+    gap_us = gap_minutes * 60 * 1_000_000
+    state = spark.read.format("statestore").load(checkpoint)
+    flat = state.select(F.col("key.address").alias("address"), F.col("value.groupState.*"))
+
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, row in rows.iterrows():
+            current = None
+            if row["start"] is not None and not pd.isna(row["start"]):
+                current = [int(row["start"]), int(row["last"]), int(row["messages"]),
+                           set(row["ids"] if row["ids"] is not None else [])]
+            held = sorted(((h["ts"], h["transaction"]) for h in (row["held"] if row["held"] is not None else [])),
+                          key=lambda h: h[0])
+            for ts, tx in held:
+                if current is not None and ts >= current[1] + gap_us:
+                    out.append((row["address"], current[0], current[1], current[2], len(current[3])))
+                    current = None
+                if current is None:
+                    current = [ts, ts, 0, set()]
+                current[1] = max(current[1], ts)
+                current[2] += 1
+                if tx is not None:
+                    current[3].add(tx)
+            if current is not None:
+                out.append((row["address"], current[0], current[1], current[2], len(current[3])))
+        return pd.DataFrame(out, columns=["address", "start_us", "last_us", "messages", "distinct_transactions"])
+
+    return _shape(flat.groupBy("address").applyInPandas(finish, SESSION_SCHEMA), gap_minutes)

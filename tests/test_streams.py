@@ -112,3 +112,22 @@ def test_failure_alerts_follow_message_time_across_arrivals(spark, mid_dir, tmp_
     streamed = rows_of_spark(streams.failure_alerts_table(spark, topic, str(tmp_path / "out"), str(tmp_path / "c"),
                                                           max_files_per_trigger=1))
     assert streamed == rows_of_spark(analytics.stream_failure_alerts_batch(spark, mid_dir))
+
+
+def test_sessions_stream_equals_batch_across_arrivals(spark, mid_dir, tmp_path):
+    from depwatch.plans import analytics
+    from tests.reference import rows_of_spark
+    raw = read_table(spark, mid_dir, "raw_messages")
+    bounds = raw.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    placed = raw.join(bounds, "partition").withColumn(
+        "part", F.floor((F.col("offset") - F.col("lo")) * 3 / (F.col("hi") - F.col("lo") + 1)))
+    topic = str(tmp_path / "topic")
+    for part in range(3):
+        (placed.where(F.col("part") == part).drop("lo", "hi", "part").coalesce(1)
+         .write.parquet(os.path.join(topic, f"arrival={part}")))
+    want = rows_of_spark(analytics.stream_activity_sessions_batch(spark, mid_dir))
+    split = rows_of_spark(streams.activity_sessions_table(spark, topic, str(tmp_path / "o1"), str(tmp_path / "c1"),
+                                                          max_files_per_trigger=1))
+    assert split == want
+    whole = rows_of_spark(streams.stream_activity_sessions(spark, mid_dir))
+    assert whole == want
