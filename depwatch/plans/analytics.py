@@ -255,7 +255,7 @@ def stream_failure_alerts_batch(spark: SparkSession, tables_dir: str, min_run: i
     return failure_runs(_keyed_failures(spark, tables_dir), min_run).select("key_address", "run_start", "alert_at")
 
 
-# Reference SQL (DuckDB) for the reports.
+# Equivalent SQL (DuckDB) for the reports.
 _DAY = "DATE '1970-01-01' + CAST(floor(epoch_us({0}) / 86400000000) AS INTEGER)"
 
 ADDRESS_DAILY_ACTIVITY_SQL = "WITH " + sql.MESSAGES_CTE + sql.REASONS_CTE_TAIL + f"""

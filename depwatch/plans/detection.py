@@ -173,7 +173,7 @@ def stream_sliding_detections_batch(spark: SparkSession, tables_dir: str) -> Dat
     return sliding_detections(_new_transactions(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the detection jobs.
+# Equivalent SQL (DuckDB) for the detection jobs.
 DETECT_NEW_TRANSACTIONS_SQL = ("SELECT address, batch_start, \"transaction\", incoming_coin, incoming_type, "
                                "outgoing_coin, withdraw FROM (" + sql.detection_sql("none") + ")")
 DETECT_WITH_IDLE_EXPIRY_SQL = ("SELECT address, batch_start, \"transaction\" FROM ("

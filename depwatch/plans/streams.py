@@ -212,7 +212,7 @@ def index_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
                         index_path, os.path.join(root, "checkpoint"))
 
 
-# Reference SQL (DuckDB) for the streamed results.
+# Equivalent SQL (DuckDB) for the streamed results.
 STREAM_STATUS_COUNTS_SQL = "WITH " + sql.MESSAGES_CTE + sql.REASONS_CTE_TAIL + """
 SELECT to_timestamp(floor(epoch_us("timestamp") / 600000000) * 600) AS window_start,
        to_timestamp(floor(epoch_us("timestamp") / 600000000) * 600 + 600) AS window_end,

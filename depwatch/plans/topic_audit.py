@@ -59,7 +59,7 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.col("next_offset") - F.col("offset") - 1).alias("missing"))
 
 
-# Reference SQL (DuckDB) for the topic checks.
+# Equivalent SQL (DuckDB) for the topic checks.
 REPEATED_OFFSETS_SQL = """
 SELECT topic, "partition", "offset", count(*) AS rows FROM raw_messages GROUP BY ALL HAVING count(*) >= 2
 """

@@ -1,6 +1,6 @@
-"""Reference SQL building blocks (DuckDB dialect) over the stored tables.
+"""SQL building blocks (DuckDB dialect) over the stored tables.
 
-Jobs that can be stated in plain SQL carry a reference query next to their
+Jobs that can be stated in plain SQL carry an equivalent query next to their
 code; the tests run it with DuckDB over the same Parquet tables and compare.
 These common table expressions restate the message rules in SQL.
 """

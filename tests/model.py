@@ -1,4 +1,4 @@
-"""Plain-Python models of the jobs, used as brute-force references in tests.
+"""Plain-Python models of the jobs, used as brute-force checks in tests.
 
 They read the stored Parquet tables with pyarrow and follow the job
 definitions literally, one row at a time.
@@ -64,7 +64,7 @@ def counting(tables_dir: str, unique: bool = True) -> list[dict]:
 
 
 def detect(rows: list[dict], expiry: str = "none", timeout_batches: int = 6, initial=None):
-    """Reference detector: returns {(address, batch, id): earliest row}, final state per address."""
+    """Plain-Python detector: returns {(address, batch, id): earliest row}, final state per address."""
     per = defaultdict(lambda: defaultdict(dict))
     for r in rows:
         a, b, tx = r["obj"].get("address"), r["batch"], r["obj"].get("transaction")

@@ -1,4 +1,4 @@
-"""Compare a job's rows with its reference SQL run by DuckDB over the same tables."""
+"""Compare a job's rows with its equivalent SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

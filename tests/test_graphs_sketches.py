@@ -1,4 +1,4 @@
-"""Graph jobs against brute-force references, approximate jobs against exact counts."""
+"""Graph jobs against brute-force computations, approximate jobs against exact counts."""
 
 from __future__ import annotations
 

@@ -52,7 +52,7 @@ def test_status_counts_equal_batch_counts(spark, small_dir):
 
 def test_failure_alerts_stream_equals_runs(spark, mid_dir):
     from depwatch.plans import analytics
-    from tests.reference import rows_of_spark
+    from tests.sqlcheck import rows_of_spark
     streamed = rows_of_spark(streams.stream_failure_alerts(spark, mid_dir))
     batch = rows_of_spark(analytics.stream_failure_alerts_batch(spark, mid_dir))
     assert streamed == batch
@@ -100,7 +100,7 @@ def test_late_safe_detection_is_exact_in_arrival_order(spark, small_dir, tmp_pat
 
 def test_failure_alerts_follow_message_time_across_arrivals(spark, mid_dir, tmp_path):
     from depwatch.plans import analytics
-    from tests.reference import rows_of_spark
+    from tests.sqlcheck import rows_of_spark
     raw = read_table(spark, mid_dir, "raw_messages")
     bounds = raw.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
     placed = raw.join(bounds, "partition").withColumn(
@@ -116,7 +116,7 @@ def test_failure_alerts_follow_message_time_across_arrivals(spark, mid_dir, tmp_
 
 def test_sessions_stream_equals_batch_across_arrivals(spark, mid_dir, tmp_path):
     from depwatch.plans import analytics
-    from tests.reference import rows_of_spark
+    from tests.sqlcheck import rows_of_spark
     raw = read_table(spark, mid_dir, "raw_messages")
     bounds = raw.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
     placed = raw.join(bounds, "partition").withColumn(
