@@ -294,3 +294,51 @@ def activity_sessions_table(spark: SparkSession, topic_path: str, output: str |
 def stream_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session windows of completed replies per address, closing after 30 minutes without one."""
     return activity_sessions_table(spark, table_path(tables_dir, "raw_messages"))
+
+
+def sliding_detections_table(spark: SparkSession, topic_path: str, output: str | None = None,
+                             checkpoint: str | None = None, lateness: str = "3 hours",
+                             window_minutes: int = 60, slide_minutes: int = 10) -> DataFrame:
+    """Hourly sliding totals, every 10 minutes, of a detection stream over a finished topic.
+
+    Stage one streams the topic through the late-safe detector (no expiry)
+    into a detections table, draining the batches left open at the end.
+    Stage two streams that table through a sliding-window aggregation in
+    update mode into a changelog; the current total of a window is its
+    latest entry.  Addresses are counted once per window, a null address
+    included.
+    """
+    output, checkpoint = _paths(spark, "sliding", output, checkpoint)
+    detections_root = os.path.join(output, "detections")
+    stage_one = os.path.join(checkpoint, "detect")
+    stream = topic_table_stream(spark, topic_path, min_partitions=spark.sparkContext.defaultParallelism)
+    detected = SD.buffered_topic_detections(stream, expiry="none", lateness=lateness).select("batch_start", "address")
+    run_available(detected.writeStream.format("parquet").outputMode("append")
+                  .option("path", os.path.join(detections_root, "stage=streamed"))
+                  .option("checkpointLocation", stage_one).queryName("sliding_detect"))
+    SD.drain(spark, stage_one, "none").select("batch_start", "address") \
+        .write.mode("overwrite").parquet(os.path.join(detections_root, "stage=drained"))
+
+    schema = "batch_start timestamp, address string, stage string"
+    rows = spark.readStream.schema(schema).parquet(detections_root)
+    window = F.window("batch_start", f"{window_minutes} minutes", f"{slide_minutes} minutes")
+    totals = (rows.withWatermark("batch_start", lateness).groupBy(window.alias("w"))
+              .agg(F.count(F.lit(1)).alias("emitted"),
+                   F.size(F.collect_set(F.coalesce(F.col("address"), F.lit("\u0000")))).alias("addresses")))
+    changes = os.path.join(output, "changes")
+
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.select(F.col("w.start").alias("window_start"), "emitted", "addresses",
+                     F.lit(batch_id).cast("long").alias("version")) \
+            .write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
+
+    run_available(totals.writeStream.outputMode("update").foreachBatch(append_changes)
+                  .option("checkpointLocation", os.path.join(checkpoint, "windows")).queryName("sliding_windows"))
+    latest = F.max_by(F.struct("emitted", "addresses"), "version")
+    return spark.read.parquet(changes).groupBy("window_start").agg(latest.alias("l")).select(
+        "window_start", F.col("l.emitted").alias("emitted"), F.col("l.addresses").cast("long").alias("addresses"))
+
+
+def stream_sliding_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly sliding totals, every 10 minutes, of newly detected transactions from the detection stream."""
+    return sliding_detections_table(spark, table_path(tables_dir, "raw_messages"))

@@ -131,3 +131,9 @@ def test_sessions_stream_equals_batch_across_arrivals(spark, mid_dir, tmp_path):
     assert split == want
     whole = rows_of_spark(streams.stream_activity_sessions(spark, mid_dir))
     assert whole == want
+
+
+def test_sliding_detections_stream_equals_batch(spark, small_dir):
+    from tests.sqlcheck import rows_of_spark
+    streamed = rows_of_spark(streams.stream_sliding_detections(spark, small_dir))
+    assert streamed == rows_of_spark(detection.stream_sliding_detections_batch(spark, small_dir))
