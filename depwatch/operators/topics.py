@@ -33,10 +33,13 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
         return df
-    return df.repartition(cores)
+    return df if partitions >= cores else df.repartition(cores)
 
 
 def decode_text(topic_df: DataFrame) -> DataFrame:
