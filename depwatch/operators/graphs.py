@@ -9,52 +9,72 @@ Convergence checks collect one number per round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depwatch.session import ensure_checkpoint_dir
 
 
-def _refresh(df: DataFrame, previous: DataFrame | None, round_no: int, every: int) -> DataFrame:
-    """Cache this round's table; every ``every`` rounds checkpoint it to cut lineage."""
-    current = df.checkpoint() if round_no % every == 0 else df.cache()
-    if previous is not None:
-        previous.unpersist()
-    return current
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of the undirected graph ``edges`` (columns ``a``, ``b``; one orderable type).
+
+    Returns one row per node that has an edge to another node: ``node`` and
+    ``component``, the smallest node reachable.  Self-loops, repeated and
+    null-ended edges add nothing.
 
+    Each round hooks every node to the neighbour (or itself) of the lowest
+    random rank and contracts the graph along these hooks, so the expected
+    number of nodes shrinks by a constant factor and a chain of n nodes needs
+    O(log n) rounds.  Rounds go on until no edge is left.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
+    hops: list[DataFrame] = []
+    while not links.isEmpty():
+        ranked = lambda c: F.struct(F.xxhash64(F.lit(len(hops)), c).alias("rank"), F.col(c).alias("node"))
+        ends = links.select(ranked("a").alias("x"), ranked("b").alias("y"))
+        both = ends.unionByName(ends.select(F.col("y").alias("x"), F.col("x").alias("y")))
+        hop = (both.groupBy("x").agg(F.min("y").alias("low"))
+               .select(F.col("x.node").alias("node"), F.least("x", "low")["node"].alias("parent")).checkpoint())
+        hops.append(hop)
+        links = (links.join(hop.select(F.col("node").alias("a"), F.col("parent").alias("pa")), "a")
+                 .join(hop.select(F.col("node").alias("b"), F.col("parent").alias("pb")), "b")
+                 .where(F.col("pa") != F.col("pb"))
+                 .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct().checkpoint())
+    if not hops:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = hops[-1].select("node", F.col("parent").alias("root"))
+    for hop in reversed(hops[:-1]):
+        later = roots.select(F.col("node").alias("parent"), "root")
+        roots = hop.join(later, "parent", "left").select("node", F.coalesce("root", "parent").alias("root"))
+    roots = roots.checkpoint()
+    names = roots.groupBy("root").agg(F.min("node").alias("smallest"))
+    return roots.join(names, "root").select("node", F.col("smallest").alias("component"))
 
-def bipartite_components(edges: DataFrame, left_nodes: DataFrame, right_nodes: DataFrame,
-                         max_rounds: int = 100, checkpoint_every: int = 5) -> tuple[DataFrame, DataFrame]:
+
+def bipartite_components(edges: DataFrame, left_nodes: DataFrame,
+                         right_nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Connected components of a bipartite graph, labelled by the smallest left node in each.
 
     ``edges`` has ``left`` and ``right``; ``left_nodes`` has ``left``,
-    ``right_nodes`` has ``right``.  Each round pulls the smallest label across
-    the edges twice (left to right and back); rounds stop when no label
-    changes.  Returns (left labels, right labels), each with ``label`` (null
-    for a right node that touches no left node).
+    ``right_nodes`` has ``right``.  Returns (left labels, right labels), each
+    with ``label`` (null for a right node that touches no left node).
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.select("left", "right").distinct().checkpoint()
-    labels = left_nodes.select("left").distinct().withColumn("label", F.col("left")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        right_labels = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-        pulled = edges.join(right_labels, "right").groupBy("left").agg(F.min("label").alias("pulled"))
-        updated = labels.join(pulled, "left", "left").select(
-            "left", F.least(F.col("label"), F.coalesce("pulled", "label")).alias("label"),
-            (F.coalesce(F.col("pulled"), F.col("label")) < F.col("label")).alias("moved"))
-        updated = _refresh(updated, None, round_no, checkpoint_every)
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels.unpersist()
-        labels = updated.drop("moved")
-        if moved == 0:
-            break
-    right_labels = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-    right = right_nodes.select("right").distinct().join(right_labels, "right", "left")
-    return labels, right
+    # Left nodes sort before right ones, so the smallest node of a component is its smallest left node.
+    side = lambda kind, name: F.struct(F.lit(kind).alias("side"), F.col(name).alias("name"))
+    found = connected_components(edges.select(side(0, "left").alias("a"), side(1, "right").alias("b"))).checkpoint()
+    labels = lambda kind, name: (found.where(F.col("node.side") == kind)
+                                 .select(F.col("node.name").alias(name), F.col("component.name").alias("label")))
+    left = (left_nodes.select("left").distinct().join(labels(0, "left"), "left", "left")
+            .select("left", F.coalesce("label", "left").alias("label")))
+    right = right_nodes.select("right").distinct().join(labels(1, "right"), "right", "left")
+    return left, right
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
-             max_rounds: int = 500, checkpoint_every: int = 5) -> DataFrame:
+             checkpoint_every: int = 5) -> DataFrame:
     """Weighted PageRank with uniform teleport; a dangling node's rank is spread over all nodes.
 
     ``edges`` has ``src``, ``dst`` and positive ``weight``; ``nodes`` has
@@ -72,16 +92,16 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, toleranc
     links = (edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
              .checkpoint())
     scores = nodes.withColumn("p", F.lit(base)).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         flow = (links.join(scores.select(F.col("node").alias("src"), "p"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("share")).alias("inflow")))
         updated = scores.join(flow, "node", "left").select(
             "node", F.col("p").alias("old"),
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("p"))
-        updated = _refresh(updated, None, round_no, checkpoint_every)
+        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
         change, total = updated.agg(F.max(F.abs(F.col("p") - F.col("old"))), F.sum("p")).first()
         scores.unpersist()
-        scores = updated.drop("old")
+        scores = updated
         if change <= tolerance * total:
             break
     total = scores.agg(F.sum("p")).first()[0]
