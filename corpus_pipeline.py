@@ -29,7 +29,8 @@ def passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores as bad."""
     model = quality_classifier.learn(docs, read_table(spark, sf_dir, "labels"))
-    return _only(docs, quality_classifier.score_quality(docs, model).where(F.col("score") >= GOOD_SCORE))
+    scored = quality_classifier.score_quality(docs, model, carried=docs.columns)
+    return scored.where(F.col("score") >= GOOD_SCORE).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
