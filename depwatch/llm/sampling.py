@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 def sample_per_group(rows: DataFrame, key: str, group: str, per_group: int) -> DataFrame:
     """At most ``per_group`` rows of each value of ``group``, chosen by a hash of ``key``.
 
-    Groups are cut into slices of 500 so that each task keeps only the first
-    500 rows of a slice before anything is shuffled; a group that holds most
-    rows is therefore never gathered in one task.
+    Each group is first thinned to about twice that number, by its size, so a
+    group that holds most rows sends no more of them to one task than others.
+    Rows with a null group are left out.
     """
-    slices = -(-per_group // 500)
-    order = Window.partitionBy(group, "_slice").orderBy("_order", key)
-    return (rows.withColumn("_order", F.xxhash64(F.lit("sample"), key))
-            .withColumn("_slice", F.pmod(F.xxhash64(F.lit("slice"), key), F.lit(slices)))
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    place = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), key), 11) * F.lit(2.0 ** -53)
+    order = Window.partitionBy(group).orderBy("_order", key)
+    return (rows.join(sizes, group).withColumn("_order", place)
+            .where(F.col("_order") * F.col("_size") < 2 * per_group + 20)
             .withColumn("_place", F.row_number().over(order))
-            .where(F.col("_place") <= per_group // slices).drop("_order", "_slice", "_place"))
+            .where(F.col("_place") <= per_group).drop("_size", "_order", "_place"))
