@@ -14,7 +14,7 @@ ASCII_WHITESPACE_CLASS = "[ \\t\\n\\u000B\\f\\r]"
 
 def as_text(binary: Column) -> Column:
     """Bytes as UTF-8 text; null stays null and invalid sequences become U+FFFD."""
-    return binary.cast("string")
+    return F.make_valid_utf8(binary.cast("string"))
 
 
 def request_url(address: Column, prefix: str) -> Column:

@@ -28,14 +28,10 @@ FAILURE_PREFIX = "unable to obtain response from "
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
-# Each known field is read as a VARIANT so its JSON type can be checked; the
-# corrupt-record column catches text that is not a JSON object.
-_CORRUPT = "_corrupt_record"
-_VARIANT_SCHEMA = ", ".join(f"{f} VARIANT" for f in STATUS_FIELDS) + f", {_CORRUPT} STRING"
+_BLANKS = " \t\n\r\f\u000b"
 # Strict JSON: no single quotes, NaN/Infinity literals or leading zeros.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -67,14 +63,28 @@ def _field_value(field: str, value: Column, type_name: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def object_fields(text: Column, fields: tuple[str, ...]) -> Column:
+    """Parse text as one JSON object keeping only ``fields`` (as VARIANT); null if it is anything else.
+
+    A JSON reader stops after the first value, so an object followed by other
+    text would pass.  The text is therefore read as the only element of an
+    array.  Bind the result (``bind``) before reading it.
+    """
+    schema = "array<struct<" + ", ".join(f"{f}: variant" for f in fields) + ">>"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, _JSON_OPTIONS)
+    # The lambda names the parsed array, so it is parsed once for both uses.
+    alone = F.filter(F.array(parsed), lambda found: (F.size(found) == 1) & F.rtrim(text, F.lit(_BLANKS)).endswith("}"))
+    return F.get(F.get(alone, F.lit(0)), F.lit(0))
+
+
 def status_json(text: Column) -> Column:
-    """Parse reply text once into a struct of ten VARIANT fields plus the corrupt-record text.
+    """Parse reply text once into a struct of ten VARIANT fields; null if it is not one JSON object.
 
     Materialise it as a column of its own (``with_status``) or bind it in a
     generator (``counting_status``) before reading fields, so the parse is not
     repeated by every check.
     """
-    return F.from_json(text, _VARIANT_SCHEMA, _JSON_OPTIONS)
+    return object_fields(text, tuple(STATUS_FIELDS))
 
 
 def _all_types_ok(types: Column) -> Column:
@@ -85,12 +95,17 @@ def _all_types_ok(types: Column) -> Column:
     return all_ok
 
 
+def _is_json(text: Column) -> Column:
+    """The text is one JSON value and nothing else."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+
+
 def _reason(j: Column, types: Column, text: Column) -> Column:
     return (
         F.when(text.isNull(), F.lit("null_value"))
-        .when(F.trim(text, F.lit(" \t\n\r\f\u000b")) == F.lit(""), F.lit("empty"))
-        .when(j.isNull() | j[_CORRUPT].isNotNull(),
-              F.when(F.try_parse_json(text).isNull(), F.lit("not_json")).otherwise(F.lit("not_object")))
+        .when(F.trim(text, F.lit(_BLANKS)) == F.lit(""), F.lit("empty"))
+        .when(j.isNull(), F.when(_is_json(text), F.lit("not_object")).otherwise(F.lit("not_json")))
         .when(~_all_types_ok(types), F.lit("bad_type"))
     )
 
@@ -112,19 +127,6 @@ def _typed_status(df: DataFrame, j_col: str, text_col: str, into: str) -> DataFr
     return out.drop("_types", "_reason")
 
 
-def status_fields(j: Column, text: Column) -> Column:
-    """Typed status from a parsed struct ``j`` and its text, as one expression.
-
-    Returns ``struct<ten fields, corrupt boolean, reason string>``.  Prefer
-    ``with_status`` on DataFrames; this form suits a single use.
-    """
-    types = F.struct(*[F.schema_of_variant(j[f]).alias(f) for f in STATUS_FIELDS])
-    reason = _reason(j, types, text)
-    readable = reason.isNull()
-    fields = [F.when(readable, _field_value(f, j[f], F.schema_of_variant(j[f]))).alias(f) for f in STATUS_FIELDS]
-    return F.struct(*fields, (~readable).alias("corrupt"), reason.alias("reason"))
-
-
 def bind(df: DataFrame, value: Column, name: str) -> DataFrame:
     """Add column ``name`` computed once per row, where later filters cannot re-evaluate it.
 
@@ -156,7 +158,7 @@ def counting_status(df: DataFrame, text_col: str, into: str = "s") -> DataFrame:
     """
     bound = bind(df, status_json(F.col(text_col)), "_status_json")
     j = F.col("_status_json")
-    maybe = bound.where(j.isNotNull() & j[_CORRUPT].isNull()
+    maybe = bound.where(j.isNotNull()
                         & (F.try_variant_get(j["status"], "$", "string") == F.lit("complete"))
                         & (F.schema_of_variant(j["status"]) == F.lit("STRING")))
     typed = _typed_status(maybe, "_status_json", text_col, into)
@@ -184,7 +186,6 @@ __all__ = [
     "is_counting",
     "is_failure_payload",
     "counting_status",
-    "status_fields",
     "status_json",
     "bind",
     "with_object_fields",
@@ -192,16 +193,6 @@ __all__ = [
 ]
 
 
-def object_fields(text: Column, fields: tuple[str, ...]) -> Column:
-    """Parse text as a JSON object keeping only ``fields`` (as VARIANT) and the corrupt-record text.
-
-    For checks that need one or two fields of any JSON object, whatever the
-    types of the other fields.  Bind the result (``bind``) before reading it.
-    """
-    schema = ", ".join(f"{f} VARIANT" for f in fields) + f", {_CORRUPT} STRING"
-    return F.from_json(text, schema, _JSON_OPTIONS)
-
-
 def with_object_fields(df: DataFrame, text_col: str, fields: tuple[str, ...], into: str = "j") -> DataFrame:
     """Add column ``into``: ``object_fields`` of ``text_col``, parsed once per row."""
     return bind(df, object_fields(F.col(text_col), fields), into)
@@ -209,7 +200,7 @@ def with_object_fields(df: DataFrame, text_col: str, fields: tuple[str, ...], in
 
 def is_json_object(j: Column) -> Column:
     """The parsed value was a JSON object."""
-    return j.isNotNull() & j[_CORRUPT].isNull()
+    return j.isNotNull()
 
 
 def string_field(j: Column, field: str) -> Column:
@@ -217,6 +208,11 @@ def string_field(j: Column, field: str) -> Column:
     return F.when(F.schema_of_variant(j[field]) == F.lit("STRING"), F.try_variant_get(j[field], "$", "string"))
 
 
+def field_absent(j: Column, field: str) -> Column:
+    """The object has no such field; a JSON null counts as present."""
+    return F.schema_of_variant(j[field]).isNull()
+
+
 def field_present(j: Column, field: str) -> Column:
     """The field is present with a non-null JSON value."""
     kind = F.schema_of_variant(j[field])

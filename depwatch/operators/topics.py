@@ -3,8 +3,9 @@
 A topic row carries ``key``/``value`` bytes plus ``topic``, ``partition``,
 ``offset`` and ``timestamp``.  Rows that share ``(topic, partition, offset)``
 are copies of one message (a doubled export), so jobs that count messages
-collapse them first with ``unique_messages``; the aggregate runs map-side
-first, so copies are dropped before the shuffle.
+collapse them with ``unique_messages``.  Copies are identical; parse, filter and
+project first, so that only narrow rows of the messages that matter are
+shuffled.
 """
 
 from __future__ import annotations
@@ -23,28 +24,9 @@ def unique_messages(topic_df: DataFrame) -> DataFrame:
     return topic_df.dropDuplicates(POSITION)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input read by fewer tasks than the cluster has cores before CPU-heavy parsing.
-
-    A small table stored as one Parquet row group is scanned by one task, and
-    the JSON parse fused into that scan would run on one core.  Inputs that
-    already have enough partitions (any large table) are left untouched, so
-    no shuffle is added at scale.  Streaming inputs are never touched.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    return df if partitions >= cores else df.repartition(cores)
-
-
 def decode_text(topic_df: DataFrame) -> DataFrame:
     """Add ``key_text`` and ``value_text``: the key and value bytes read as UTF-8."""
-    return spread(topic_df).withColumn("key_text", as_text(F.col("key"))).withColumn(
+    return topic_df.withColumn("key_text", as_text(F.col("key"))).withColumn(
         "value_text", as_text(F.col("value")))
 
 
@@ -59,8 +41,8 @@ def counting_rows(topic_df: DataFrame, batch_minutes: int | None = None) -> Data
     Output columns: ``partition``, ``offset``, ``timestamp``, ``key_text``, the
     ten status fields flattened, and ``batch_start`` when ``batch_minutes`` is
     given.  Copies of one message are *not* collapsed here; callers that count
-    messages apply ``unique_messages`` first, callers that keep the earliest
-    row per key or distinct ids need not.
+    messages apply ``unique_messages`` to the result, callers that keep the
+    earliest row per key or distinct ids need not.
     """
     parsed = counting_status(decode_text(topic_df), "value_text", "s")
     out = parsed.select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from depwatch.functions.messages import floor_time, utc_day
 from depwatch.functions.status import is_json_object, string_field
 from depwatch.operators import sequence as Q
-from depwatch.operators.topics import counting_rows, decode_text, unique_messages
+from depwatch.operators.topics import POSITION, counting_rows, decode_text, unique_messages
 from depwatch.plans.messages import failure_messages
 from depwatch.functions.status import with_status
 from depwatch import sql
@@ -30,8 +30,8 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _counting(spark: SparkSession, tables_dir: str, unique: bool = True) -> DataFrame:
-    raw = _raw(spark, tables_dir)
-    return counting_rows(unique_messages(raw) if unique else raw)
+    rows = counting_rows(_raw(spark, tables_dir))
+    return unique_messages(rows) if unique else rows
 
 
 def decimal_number(text: Column) -> Column:
@@ -50,8 +50,9 @@ def sightings(rows: DataFrame, payload: tuple[str, ...]) -> DataFrame:
 
 def address_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per body address and UTC day: messages, completed replies and distinct transactions."""
-    msgs = with_status(decode_text(unique_messages(_raw(spark, tables_dir))), "value_text", "s", keep_json="j")
+    msgs = with_status(decode_text(_raw(spark, tables_dir)), "value_text", "s", keep_json="j")
     msgs = msgs.select(
+        *POSITION,
         string_field(F.col("j"), "address").alias("address"),
         is_json_object(F.col("j")).alias("is_object"),
         utc_day(F.col("timestamp")).alias("day"),
@@ -59,7 +60,7 @@ def address_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         ((~F.col("s.corrupt")) & (F.col("s.status") == F.lit("complete"))).alias("counting"),
         F.col("s.transaction").alias("transaction"),
     ).where(F.col("is_object") & F.col("address").isNotNull())
-    return msgs.groupBy("address", "day").agg(
+    return unique_messages(msgs).groupBy("address", "day").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("counting"), F.lit(1))).alias("complete_messages"),
         F.count_distinct(F.when(F.col("counting"), F.col("transaction"))).alias("distinct_transactions"),
@@ -171,25 +172,30 @@ def transaction_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_complete_after_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each watchlist entry, the first completed reply for its address at or after it was added.
 
-    An as-of lookup split by hour: replies in the entry's own hour are joined
-    directly; for later hours a per-address grid of hourly first replies
-    carries the earliest reply of any later hour.  The grid has one row per
-    address and hour, so a busy address never meets all of its replies at once.
+    An as-of lookup split by hour.  Entries and replies of one address and hour
+    are sorted together, and each entry takes the next reply after it; for later
+    hours a per-address grid of hourly first replies carries the earliest one.
+    No entry is paired with more than one reply, and a busy address never has
+    all of its replies in one place.
     """
     entries = (read_table(spark, tables_dir, "watchlist").where(F.col("added_at").isNotNull())
                .select("address", "added_at").distinct()
                .withColumn("hour", floor_time(F.col("added_at"), HOUR)))
     replies = (_counting(spark, tables_dir, unique=False).where(F.col("address").isNotNull())
                .select("address", "timestamp").withColumn("hour", floor_time(F.col("timestamp"), HOUR)))
-    same_hour = (entries.join(replies, ["address", "hour"])
-                 .where(F.col("timestamp") >= F.col("added_at"))
-                 .groupBy("address", "added_at").agg(F.min("timestamp").alias("same_first")))
+    moments = (entries.withColumn("timestamp", F.lit(None).cast("timestamp"))
+               .unionByName(replies.distinct().withColumn("added_at", F.lit(None).cast("timestamp"))))
+    onward = (Window.partitionBy("address", "hour")
+              .orderBy(F.coalesce("added_at", "timestamp"), F.col("added_at").isNull())  # an entry before a reply
+              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    entries = (moments.withColumn("same_first", F.first("timestamp", ignorenulls=True).over(onward))
+               .where(F.col("added_at").isNotNull()).drop("timestamp"))
     hourly = replies.groupBy("address", "hour").agg(F.min("timestamp").alias("hour_first"))
     grid = (hourly.unionByName(entries.select("address", "hour", F.lit(None).cast("timestamp").alias("hour_first")))
             .groupBy("address", "hour").agg(F.min("hour_first").alias("hour_first")))
     later = Window.partitionBy("address").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
     grid = grid.select("address", "hour", F.min("hour_first").over(later).alias("later_first"))
-    out = (entries.join(same_hour, ["address", "added_at"], "left").join(grid, ["address", "hour"], "left")
+    out = (entries.join(grid, ["address", "hour"], "left")
            .select("address", "added_at", F.coalesce("same_first", "later_first").alias("first_complete")))
     wait = (F.unix_micros("first_complete") - F.unix_micros("added_at")) / F.lit(1_000_000.0)
     return out.withColumn("wait_seconds", wait)
@@ -239,9 +245,8 @@ def failure_runs(msgs: DataFrame, min_run: int = 3) -> DataFrame:
 
 
 def _keyed_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = decode_text(unique_messages(_raw(spark, tables_dir))).where(F.col("key_text").isNotNull())
-    msgs = failure_messages(msgs)
-    return msgs.select(F.col("key_text").alias("key_address"), "is_failure", *ORDER)
+    msgs = failure_messages(decode_text(_raw(spark, tables_dir)).where(F.col("key_text").isNotNull()))
+    return unique_messages(msgs.select("topic", F.col("key_text").alias("key_address"), "is_failure", *ORDER)).drop("topic")
 
 
 def consecutive_failure_runs(spark: SparkSession, tables_dir: str, min_run: int = 3) -> DataFrame:

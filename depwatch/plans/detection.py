@@ -140,8 +140,8 @@ def merge_detector_state(spark: SparkSession, tables_dir: str, as_of: dt.datetim
 
 def exclude_saved_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counting messages whose transaction is not already in the saved state of their address."""
-    raw = unique_messages(read_table(spark, tables_dir, "raw_messages"))
-    rows = counting_rows(raw).select("partition", "offset", "address", "transaction")
+    rows = unique_messages(counting_rows(read_table(spark, tables_dir, "raw_messages"))
+                           .select("topic", "partition", "offset", "address", "transaction")).drop("topic")
     return D.exclude_known(rows, _saved_state(spark, tables_dir))
 
 
