@@ -185,15 +185,16 @@ def first_complete_after_watch(spark: SparkSession, tables_dir: str) -> DataFram
                .select("address", "timestamp").withColumn("hour", floor_time(F.col("timestamp"), HOUR)))
     moments = (entries.withColumn("timestamp", F.lit(None).cast("timestamp"))
                .unionByName(replies.distinct().withColumn("added_at", F.lit(None).cast("timestamp"))))
-    onward = (Window.partitionBy("address", "hour")
-              .orderBy(F.coalesce("added_at", "timestamp"), F.col("added_at").isNull())  # an entry before a reply
-              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    entries = (moments.withColumn("same_first", F.first("timestamp", ignorenulls=True).over(onward))
+    # From the latest to the earliest moment; of equal ones, the reply comes before the entry.
+    backward = (Window.partitionBy("address", "hour")
+                .orderBy(F.coalesce("added_at", "timestamp").desc(), F.col("added_at").isNotNull())
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    entries = (moments.withColumn("same_first", F.last("timestamp", ignorenulls=True).over(backward))
                .where(F.col("added_at").isNotNull()).drop("timestamp"))
     hourly = replies.groupBy("address", "hour").agg(F.min("timestamp").alias("hour_first"))
     grid = (hourly.unionByName(entries.select("address", "hour", F.lit(None).cast("timestamp").alias("hour_first")))
             .groupBy("address", "hour").agg(F.min("hour_first").alias("hour_first")))
-    later = Window.partitionBy("address").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("address").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     grid = grid.select("address", "hour", F.min("hour_first").over(later).alias("later_first"))
     out = (entries.join(grid, ["address", "hour"], "left")
            .select("address", "added_at", F.coalesce("same_first", "later_first").alias("first_complete")))

@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 from depwatch import config, sql
 from depwatch.functions.messages import as_text
 from depwatch.functions.status import counting_status, is_json_object, with_status
+from depwatch.operators.topics import POSITION
 from depwatch.plans.messages import failure_messages
 from depwatch.schemas import STATUS_FIELDS
 from depwatch.plans.indexing import INDEX_COLUMNS
 from depwatch.session import work_dir
-from depwatch.sinks.index import index_stream, seed_index
+from depwatch.sinks.index import index_stream, read_index
 from depwatch.sources.tables import read_table, table_path
 from depwatch.streaming import detect as SD
 from depwatch.streaming.alerts import buffered_failure_alerts, drain_alerts
 from depwatch.streaming.runner import run_available
 from depwatch.streaming.sessions import activity_sessions, drain_sessions
+from depwatch.streaming.store import store_new_messages
 from depwatch.streaming.sources import status_file_stream, topic_table_stream, topics_stream
 
 
@@ -35,20 +37,6 @@ def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str |
     return (output or os.path.join(root, "output"), checkpoint or os.path.join(root, "checkpoint"))
 
 
-def detect_from_topic_table(spark: SparkSession, topic_path: str, output: str | None = None,
-                            checkpoint: str | None = None, expiry: str = "idle",
-                            timeout_minutes: int = config.STATE_TIMEOUT_MINUTES,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a raw topic, detect new completed transactions per address and append them to the completed topic."""
-    output, checkpoint = _paths(spark, "detect-topic", output, checkpoint)
-    stream = topic_table_stream(spark, topic_path, max_files_per_trigger,
-                                min_partitions=spark.sparkContext.defaultParallelism)
-    messages = SD.completed_messages(SD.topic_detections(stream, expiry=expiry, timeout_minutes=timeout_minutes))
-    run_available(messages.writeStream.format("parquet").outputMode("append")
-                  .option("path", output).option("checkpointLocation", checkpoint).queryName("detect_from_topic"))
-    return spark.read.parquet(output)
-
-
 def detect_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detection over the raw topic as a stream, with 60-minute idle expiry, into the completed topic.
 
@@ -91,20 +79,17 @@ def read_status_files(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def mirror_topic(spark: SparkSession, source_path: str, target: str, output: str | None = None,
-                 checkpoint: str | None = None, watermark: str = "1 day") -> DataFrame:
-    """Append every message of a stored topic once to another topic table, exactly once across restarts.
+                 checkpoint: str | None = None) -> DataFrame:
+    """Append every message of a stored topic once to another topic table, across restarts and however late.
 
-    Copies of one position are dropped within the watermark (they share the
-    message time); the file sink and checkpoint make the append exactly-once.
+    The target keeps each message's place in the source beside the message.
     """
     output, checkpoint = _paths(spark, "mirror", output, checkpoint)
     stream = topic_table_stream(spark, source_path)
-    unique = stream.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"])
-    shaped = unique.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(target).alias("topic"))
-    run_available(shaped.writeStream.format("parquet").outputMode("append")
-                  .option("path", output).option("checkpointLocation", checkpoint).queryName("mirror_topic"))
-    return spark.read.parquet(output)
+    source = [F.col(c).alias(f"source_{c}") for c in POSITION]
+    shaped = stream.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(target).alias("topic"), "timestamp",
+                           *source)
+    return store_new_messages(shaped, output, checkpoint, "mirror_topic", [f"source_{c}" for c in POSITION])
 
 
 def mirror_completed_topic(spark: SparkSession, tables_dir: str,
@@ -125,33 +110,19 @@ def _outcome_stream(stream: DataFrame) -> DataFrame:
 
 
 def status_counts_table(spark: SparkSession, topic_path: str, output: str | None = None,
-                        checkpoint: str | None = None, window_minutes: int = 10,
-                        watermark: str = "3 hours") -> DataFrame:
-    """Stream message counts per window of message time and outcome; late messages within the watermark count.
+                        checkpoint: str | None = None, window_minutes: int = 10) -> DataFrame:
+    """Stream message counts per window of message time and outcome; every message counts, however late.
 
-    The query runs in update mode: each micro-batch appends the windows it
-    changed to a changelog under ``output``; the current count of a window
-    is its latest entry.  Window state survives restarts in the checkpoint.
+    Each micro-batch stores the outcomes of messages not counted before, which
+    changes the counts of their windows; the counts are sums over the stored
+    outcomes, so they survive restarts.
     """
     output, checkpoint = _paths(spark, "status-counts", output, checkpoint)
-    stream = topic_table_stream(spark, topic_path)
-    unique = stream.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"])
-    outcomes = _outcome_stream(unique)
+    outcomes = store_new_messages(_outcome_stream(topic_table_stream(spark, topic_path)), output, checkpoint,
+                                  "stream_status_counts")
     counts = outcomes.groupBy(F.window("timestamp", f"{window_minutes} minutes").alias("w"), "outcome") \
         .agg(F.count(F.lit(1)).alias("messages"))
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "outcome",
-                     "messages", F.lit(batch_id).cast("long").alias("version")) \
-            .write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(append_changes)
-                  .option("checkpointLocation", checkpoint).queryName("stream_status_counts"))
-    changes = spark.read.parquet(output)
-    latest = F.max_by(F.struct("window_end", "messages"), "version")
-    return changes.groupBy("window_start", "outcome").agg(latest.alias("l")).select(
-        "window_start", F.col("l.window_end").alias("window_end"), "outcome", F.col("l.messages").alias("messages"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "outcome", "messages")
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,22 +165,24 @@ def stream_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-def load_indexes(spark: SparkSession, topic_paths: list[str], index_path: str, checkpoint: str) -> DataFrame:
+def load_indexes(spark: SparkSession, topic_paths: list[str], index_path: str, checkpoint: str,
+                 older: DataFrame | None = None) -> DataFrame:
     """Stream every message of the given topics, from the earliest offset, into the daily indexes.
 
-    Returns the index after the load (stored columns without the parsed payload).
+    ``older`` holds documents stored elsewhere; they are compared with but not
+    copied.  Returns all documents after the load (without the parsed payload).
     """
-    index_stream(spark, topics_stream(spark, topic_paths), index_path, checkpoint)
-    return spark.read.parquet(index_path).select(*INDEX_COLUMNS)
+    index_stream(spark, topics_stream(spark, topic_paths), index_path, checkpoint, older)
+    loaded = read_index(spark, index_path).select(*INDEX_COLUMNS)
+    return loaded if older is None else older.select(*INDEX_COLUMNS).unionByName(loaded)
 
 
 def index_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both topics loaded into a copy of the stored index; a replay adds nothing."""
+    """Both topics loaded beside the stored index; a replay adds nothing."""
     root = work_dir(spark, "index")
-    index_path = os.path.join(root, "index")
-    seed_index(spark, read_table(spark, tables_dir, "index_docs"), index_path)
     return load_indexes(spark, [table_path(tables_dir, "raw_messages"), table_path(tables_dir, "completed_messages")],
-                        index_path, os.path.join(root, "checkpoint"))
+                        os.path.join(root, "index"), os.path.join(root, "checkpoint"),
+                        older=read_table(spark, tables_dir, "index_docs"))
 
 
 # Equivalent SQL (DuckDB) for the streamed results.

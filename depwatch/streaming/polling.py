@@ -12,8 +12,8 @@ restart, rounds already written are not polled again.
 
 from __future__ import annotations
 
+import json
 import os
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +26,7 @@ RoundLookup = Callable[[DataFrame], DataFrame]
 
 
 def poll_rounds(spark: SparkSession, watchlist: DataFrame, lookup: RoundLookup, output: str, checkpoint: str,
-                rounds: int | None = None, rounds_per_batch: int = 1, interval: str = "35 minutes",
-                timeout_s: float = 3600.0) -> DataFrame:
+                rounds: int | None = None, rounds_per_batch: int = 1, interval: str = "35 minutes") -> DataFrame:
     """Run polling rounds until ``rounds`` rounds are written (forever when ``None``); returns the messages.
 
     ``watchlist`` has ``address``; each listing is repeated once per round
@@ -54,18 +53,10 @@ def poll_rounds(spark: SparkSession, watchlist: DataFrame, lookup: RoundLookup,
     if rounds is None:
         writer.trigger(processingTime=interval).start().awaitTermination()
         return spark.read.parquet(output).drop("batch")
-    # A bounded run: each available-now start polls the next rounds_per_batch rounds and stops,
-    # as a scheduler would start one round per interval.
-    deadline = time.monotonic() + timeout_s
-    while _rounds_written(spark, output) < rounds:
-        if time.monotonic() > deadline:
-            raise TimeoutError(f"polling did not write {rounds} rounds in {timeout_s} s")
-        run_available(writer, timeout_s)
+    # A bounded run: each available-now start polls the next rounds_per_batch rounds and stops, as a
+    # scheduler would start one round per interval.  The source's offset is the number of rounds begun.
+    done = 0
+    while done < rounds:
+        progress = json.loads(run_available(writer).lastProgress.json)
+        done = progress["sources"][0]["endOffset"]["offset"]
     return spark.read.parquet(output).drop("batch")
-
-
-def _rounds_written(spark: SparkSession, output: str) -> int:
-    try:
-        return spark.read.parquet(output).select("round_no").distinct().count()
-    except Exception:
-        return 0

@@ -5,17 +5,8 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float = 3600.0) -> StreamingQuery:
-    """Start ``writer`` with an available-now trigger and wait until it has processed all input.
-
-    Raises if the query fails or does not finish within ``timeout_s``.
-    """
+def run_available(writer: DataStreamWriter) -> StreamingQuery:
+    """Start ``writer`` with an available-now trigger and wait until it has processed all input; raises if it fails."""
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
-    error = query.exception()
-    if error is not None:
-        raise error
+    query.awaitTermination()
     return query

@@ -121,3 +121,10 @@ def test_quantiles_within_rank_bound(spark, mid_dir, complete_rows):
         for q, est in ((0.5, got[kind].q50), (0.9, got[kind].q90), (0.99, got[kind].q99)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == est]
             assert ranks and min(abs(rk - q * n) for rk in ranks) <= 0.01 * n + 1
+
+
+def test_long_chains_get_one_label(spark):
+    from depwatch.operators.graphs import connected_components
+    chains = [(f"{c}{k:04d}", f"{c}{k + 1:04d}") for c in "ab" for k in range(350)] + [("z", "z"), (None, "a0000")]
+    found = connected_components(spark.createDataFrame(chains, "a string, b string")).collect()
+    assert {r.node: r.component for r in found} == {f"{c}{k:04d}": f"{c}0000" for c in "ab" for k in range(351)}

@@ -27,6 +27,9 @@ CASES = [
     ('{"status":"complete"', "not_json", {}),
     ("{'status':'complete'}", "not_json", {}),
     ("<html><body>502</body></html>", "not_json", {}),
+    ('{"status":"complete"} and more', "not_json", {}),
+    ('{"status":"complete"} {"status":"complete"}', "not_json", {}),
+    ('{"status":"complete"},{"status":"complete"}', "not_json", {}),
     ("", "empty", {}),
     (" \t\r\n", "empty", {}),
     (None, "null_value", {}),

@@ -7,6 +7,7 @@ import json
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from depwatch.plans import detection, streams
@@ -24,15 +25,86 @@ def test_topic_detection_resumes_across_runs(spark, small_dir, tmp_path):
     topic = str(tmp_path / "topic")
     raw.where(F.col("timestamp") < F.lit(SPLIT)).coalesce(1).write.parquet(os.path.join(topic, "part=1"))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    streams.detect_from_topic_table(spark, topic, out, ckpt)
+    streams.detect_late_safe(spark, topic, out, ckpt, finished=False)
     raw.where(F.col("timestamp") >= F.lit(SPLIT)).coalesce(1).write.parquet(os.path.join(topic, "part=2"))
-    got = _pairs(streams.detect_from_topic_table(spark, topic, out, ckpt))
+    got = _pairs(streams.detect_late_safe(spark, topic, out, ckpt))
     want = Counter((r.address, r.transaction) for r in detection.detect_with_idle_expiry(spark, small_dir).collect())
     assert got == want
-    again = _pairs(streams.detect_from_topic_table(spark, topic, out, ckpt))
+    again = _pairs(streams.detect_late_safe(spark, topic, out, ckpt))
     assert again == want
 
 
+@pytest.mark.parametrize("expiry, replay", [("none", detection.detect_new_transactions),
+                                            ("idle", detection.detect_with_idle_expiry),
+                                            ("cancel_on_repeat", detection.detect_with_repeat_cancel)])
+def test_streamed_detection_remembers_ids_over_quiet_days(spark, small_dir, tmp_path, expiry, replay):
+    raw = read_table(spark, small_dir, "raw_messages").withColumn("day", F.to_date("timestamp"))
+    topic = str(tmp_path / "topic")
+    for r in raw.select("day").distinct().orderBy("day").collect():
+        raw.where(F.col("day") == r.day).drop("day").coalesce(1).write.mode("append").parquet(topic)
+    got = _pairs(streams.detect_late_safe(spark, topic, str(tmp_path / "out"), str(tmp_path / "ckpt"), expiry=expiry,
+                                          max_files_per_trigger=1))
+    assert got == Counter((r.address, r.transaction) for r in replay(spark, small_dir).collect())
+
+
+def _topic_rows(spark, rows):
+    """Messages made up for the tests: (offset, day of March, value)."""
+    return spark.createDataFrame([(None, v.encode("latin-1"), "t", 0, n, dt.datetime(2026, 3, day)) for n, day, v in rows],
+                                 "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+
+
+def test_no_message_is_too_late_or_counted_twice(spark, tmp_path):
+    from depwatch.plans import outputs
+    topic = str(tmp_path / "topic")
+    runs = [[(1, 20, '{"status":"complete"}'), (2, 20, "x")], [(3, 28, "y"), (2, 20, "x")],
+            [(4, 1, "\xff"), (3, 28, "y"), (3, 28, "y")]]
+    for rows in runs:
+        _topic_rows(spark, rows).coalesce(1).write.mode("append").parquet(topic)
+        mirrored = streams.mirror_topic(spark, topic, "m", str(tmp_path / "m"), str(tmp_path / "mc"))
+        read = outputs.read_topic(spark, topic, output=str(tmp_path / "r"), checkpoint=str(tmp_path / "rc"))
+        counts = streams.status_counts_table(spark, topic, str(tmp_path / "s"), str(tmp_path / "sc"))
+    assert sorted(r.value for r in mirrored.collect()) == [b"x", b"y", b'{"status":"complete"}', b"\xff"]
+    assert {(r.offset, r.value) for r in read.collect()} == {(1, '{"status":"complete"}'), (2, "x"), (3, "y"), (4, "\ufffd")}
+    assert read.count() == 4
+    assert sorted((r.window_start.day, r.outcome, r.messages) for r in counts.collect()) == [
+        (1, "unreadable", 1), (20, "complete", 1), (20, "unreadable", 1), (28, "unreadable", 1)]
+
+
+def test_empty_watchlist_ends_at_once(spark, tmp_path):
+    from depwatch.streaming.polling import poll_rounds
+    nobody = spark.createDataFrame([], "address string")
+    lookup = lambda entries: entries.select("round_no", F.col("address").alias("key"))
+    assert poll_rounds(spark, nobody, lookup, str(tmp_path / "o"), str(tmp_path / "c"), rounds=3, rounds_per_batch=2).count() == 0
+
+
+def test_unreadable_index_stops_the_load(spark, small_dir, tmp_path):
+    from depwatch.plans.indexing import as_documents
+    from depwatch.sinks.index import merge_documents
+    docs = as_documents(read_table(spark, small_dir, "completed_messages"))
+    index = tmp_path / "index"
+    added = merge_documents(spark, docs, str(index))
+    assert added == docs.select("index_name", "doc_id").distinct().count()
+    assert merge_documents(spark, docs, str(index)) == 0
+    broken = next(index.rglob("*.parquet"))
+    broken.with_name("." + broken.name + ".crc").unlink(missing_ok=True)
+    broken.write_bytes(b"not a table")
+    before = len(list(index.rglob("*.parquet")))
+    with pytest.raises(Exception):
+        merge_documents(spark, docs, str(index))
+    assert len(list(index.rglob("*.parquet"))) == before
+
+
+def test_fan_out_and_capped_detection(spark, mid_dir):
+    from depwatch.plans import outputs
+    written = {r.output: r["count"] for r in outputs.fan_out_outputs(spark, mid_dir).groupBy("output").count().collect()}
+    assert written[0] > written[1] > 0
+    found = outputs.detect_capped_batches(spark, mid_dir, cap=5000)
+    assert found.select("batch_id").distinct().count() == -(-read_table(spark, mid_dir, "raw_messages").count() // 5000)
+    first = detection.detect_first_sightings(spark, mid_dir).select("address", "transaction")
+    pairs = found.select("address", "transaction").distinct()
+    assert pairs.exceptAll(first).isEmpty() and first.exceptAll(pairs).isEmpty()
+
+
 def test_mirror_is_exactly_once(spark, small_dir, tmp_path):
     source = os.path.join(small_dir, "completed_messages.parquet")
     out, ckpt = str(tmp_path / "mirror"), str(tmp_path / "ckpt")
@@ -71,15 +143,13 @@ def test_polling_skips_rounds_already_written(spark, small_dir, tmp_path):
 
 def test_index_load_is_idempotent(spark, small_dir, tmp_path):
     from depwatch.plans import indexing
-    from depwatch.sinks.index import seed_index
-    index_path = str(tmp_path / "index")
-    seed_index(spark, read_table(spark, small_dir, "index_docs"), index_path)
+    index_path, older = str(tmp_path / "index"), read_table(spark, small_dir, "index_docs")
     topics = [os.path.join(small_dir, "raw_messages.parquet"), os.path.join(small_dir, "completed_messages.parquet")]
-    first = streams.load_indexes(spark, topics, index_path, str(tmp_path / "ckpt1")).count()
-    replay = streams.load_indexes(spark, topics, index_path, str(tmp_path / "ckpt2")).count()
-    assert first == replay == indexing.index_after_load(spark, small_dir).count()
-    stored = spark.read.parquet(index_path)
-    assert stored.where(F.col("payload").isNotNull()).count() > 0
+    want = indexing.index_after_load(spark, small_dir)
+    for run in ("1", "2"):
+        got = streams.load_indexes(spark, topics, index_path, str(tmp_path / run), older)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert spark.read.parquet(index_path).where(F.col("payload").isNotNull()).count() > 0
 
 
 def test_late_safe_detection_is_exact_in_arrival_order(spark, small_dir, tmp_path):
