@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depwatch.functions.messages import floor_time, utc_day
-from depwatch.functions.status import is_json_object, string_field
+from depwatch.functions.status import (field_present, is_json_object, string_field, with_object_fields,
+                                       with_status)
 from depwatch.operators import sequence as Q
 from depwatch.operators.topics import POSITION, counting_rows, decode_text, unique_messages
 from depwatch.plans.messages import failure_messages
-from depwatch.functions.status import with_status
 from depwatch import sql
 from depwatch.sources.tables import read_table
 
@@ -224,6 +224,26 @@ def stream_activity_sessions_batch(spark: SparkSession, tables_dir: str) -> Data
     return activity_sessions(rows)
 
 
+def address_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per stretch of an address's replies without change in status or transaction; the open one is current."""
+    rows = with_object_fields(decode_text(_raw(spark, tables_dir)), "value_text", ("status", "address", "transaction"), "j")
+    text = {f: string_field(F.col("j"), f) for f in ("status", "address", "transaction")}
+    rows = rows.select("topic", *ORDER, *(c.alias(f) for f, c in text.items()),
+                       field_present(F.col("j"), "transaction").alias("named"))
+    rows = unique_messages(rows.where("status is not null and address is not null and (transaction is not null or not named)"))
+    rows = rows.withColumn("hour", floor_time(F.col("timestamp"), HOUR))
+    rows = Q.previous_row(rows, ["address"], ORDER, "hour", ["status", "transaction"])
+    same = (F.col("has_prev") & F.col("status").eqNullSafe(F.col("prev_status"))
+            & F.col("transaction").eqNullSafe(F.col("prev_transaction")))
+    rows = Q.running_total(rows, ["address"], ORDER, "hour", (~same).cast("long"), "stretch")
+    stretches = (rows.groupBy("address", "stretch")
+                 .agg(F.min(F.struct(*ORDER, "status", "transaction")).alias("first"), F.count(F.lit(1)).alias("replies"))
+                 .select("address", "first.*", "replies").withColumn("hour", floor_time(F.col("timestamp"), HOUR)))
+    stretches = Q.next_row(stretches, ["address"], ORDER, "hour", ["timestamp"])
+    return stretches.select("partition", "offset", "address", "status", "transaction",
+                            F.col("timestamp").alias("valid_from"), F.col("next_timestamp").alias("valid_to"), "replies")
+
+
 def failure_runs(msgs: DataFrame, min_run: int = 3) -> DataFrame:
     """Maximal runs of consecutive failed lookups per key, at least ``min_run`` long.
 

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depwatch import config, sql
-from depwatch.functions.messages import utc_day
+from depwatch.functions.messages import encode_transaction, utc_day
 from depwatch.operators import detect as D
 from depwatch.operators.topics import counting_rows, unique_messages
+from depwatch.schemas import TRANSACTION_FIELDS
+from depwatch.session import work_dir
 from depwatch.sources.tables import read_table
 
 PAYLOAD = ("incomingCoin", "incomingType", "outgoingCoin", "withdraw", "outgoingType",
@@ -108,23 +110,19 @@ def _saved_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "saved_state")
 
 
-def resume_detection(spark: SparkSession, tables_dir: str,
-                     timeout_minutes: int = config.STATE_TIMEOUT_MINUTES) -> DataFrame:
-    """Detection that starts from the saved per-address ids and deadlines, with idle expiry."""
-    out = _new_transactions(spark, tables_dir, expiry="idle", timeout_minutes=timeout_minutes,
-                            initial_state=_saved_state(spark, tables_dir))
-    return out.select("address", "batch_start", "transaction")
+def _resumed(spark: SparkSession, tables_dir: str, output: str, timeout_minutes: int) -> DataFrame:
+    """Detection from the saved state on, folded once and stored for the steps that read it."""
+    folded = D.detect(batched_counting_rows(spark, tables_dir), PAYLOAD, expiry="idle", timeout_minutes=timeout_minutes,
+                      initial_state=_saved_state(spark, tables_dir))
+    folded.select("address", "emitted", "ids", "emissions", "last_batch").write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
 
 
 AS_OF = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 
 
-def merge_detector_state(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF,
-                         timeout_minutes: int = config.STATE_TIMEOUT_MINUTES) -> DataFrame:
-    """The saved state table after a resumed run: touched addresses replaced, others kept as they were."""
-    saved = _saved_state(spark, tables_dir)
-    rows = batched_counting_rows(spark, tables_dir)
-    folded = D.detect(rows, (), expiry="idle", timeout_minutes=timeout_minutes, initial_state=saved)
+def state_after(folded: DataFrame, saved: DataFrame, as_of: dt.datetime, timeout_minutes: int) -> DataFrame:
+    """The saved state table after a run: touched addresses replaced, others kept as they were."""
     timeout = F.expr(f"INTERVAL {int(timeout_minutes)} MINUTES")
     touched = folded.select(F.col("address").alias("_t_address"), "emissions", "ids", "last_batch",
                             F.lit(True).alias("_touched"))
@@ -138,6 +136,37 @@ def merge_detector_state(spark: SparkSession, tables_dir: str, as_of: dt.datetim
     )
 
 
+def resume_detection(spark: SparkSession, tables_dir: str, output: str | None = None,
+                     timeout_minutes: int = config.STATE_TIMEOUT_MINUTES, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Detection that starts from the saved per-address ids and deadlines, with idle expiry.
+
+    Writes under ``output``: ``completed`` (the new messages of the completed
+    topic), and for the next start ``state`` and ``offsets`` (the first offset
+    of each partition that was not read).  A rerun replaces them.
+    """
+    output = output or work_dir(spark, "resume-detection")
+    folded = _resumed(spark, tables_dir, f"{output}/run", timeout_minutes)
+    found = D.emitted_rows(folded)
+    fields = F.struct(*[F.col(f if f in ("address", "transaction") else f"first.{f}").alias(f) for f in TRANSACTION_FIELDS])
+    found.select(encode_transaction(fields).alias("value"), F.lit(config.COMPLETED_TOPIC).alias("topic")) \
+        .write.mode("overwrite").parquet(f"{output}/completed")
+    state_after(folded, _saved_state(spark, tables_dir), as_of, timeout_minutes) \
+        .write.mode("overwrite").parquet(f"{output}/state")
+    (read_table(spark, tables_dir, "raw_messages").groupBy("topic", "partition")
+     .agg((F.max("offset") + 1).alias("next_offset")).write.mode("overwrite").parquet(f"{output}/offsets"))
+    return found.select("address", "batch_start", "transaction")
+
+
+def merge_detector_state(spark: SparkSession, tables_dir: str, output: str | None = None, as_of: dt.datetime = AS_OF,
+                         timeout_minutes: int = config.STATE_TIMEOUT_MINUTES) -> DataFrame:
+    """Write the saved state table as it is after a resumed run; a rerun replaces the written table."""
+    output = output or work_dir(spark, "detector-state")
+    folded = _resumed(spark, tables_dir, f"{output}/run", timeout_minutes)
+    state_after(folded, _saved_state(spark, tables_dir), as_of, timeout_minutes) \
+        .write.mode("overwrite").parquet(f"{output}/state")
+    return spark.read.parquet(f"{output}/state")
+
+
 def exclude_saved_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counting messages whose transaction is not already in the saved state of their address."""
     rows = unique_messages(counting_rows(read_table(spark, tables_dir, "raw_messages"))

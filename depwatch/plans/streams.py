@@ -10,26 +10,27 @@ state: nothing is lost or repeated.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depwatch import config, sql
-from depwatch.functions.messages import as_text
-from depwatch.functions.status import counting_status, is_json_object, with_status
+from depwatch.functions.messages import as_text, document_id
+from depwatch.functions.status import FAILURE_PREFIX, counting_status, field_absent, is_json_object, with_status
 from depwatch.operators.topics import POSITION
 from depwatch.plans.messages import failure_messages
 from depwatch.schemas import STATUS_FIELDS
-from depwatch.plans.indexing import INDEX_COLUMNS
+from depwatch.plans.indexing import BOTH_TOPICS_CTE, INDEX_COLUMNS, as_documents, both_topics
 from depwatch.session import work_dir
-from depwatch.sinks.index import index_stream, read_index
+from depwatch.sinks.index import index_stream, merge_documents, read_index
 from depwatch.sources.tables import read_table, table_path
 from depwatch.streaming import detect as SD
 from depwatch.streaming.alerts import buffered_failure_alerts, drain_alerts
 from depwatch.streaming.runner import run_available
 from depwatch.streaming.sessions import activity_sessions, drain_sessions
 from depwatch.streaming.store import store_new_messages
-from depwatch.streaming.sources import status_file_stream, topic_table_stream, topics_stream
+from depwatch.streaming.sources import topic_table_stream, topics_stream
 
 
 def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -37,6 +38,13 @@ def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str |
     return (output or os.path.join(root, "output"), checkpoint or os.path.join(root, "checkpoint"))
 
 
+def topic_segments(spark: SparkSession, tables_dir: str, name: str, cap: int = config.MAX_OFFSETS_PER_TRIGGER) -> str:
+    """Lay a stored topic out in files of at most ``cap`` messages, so that a stream can take one file at a time."""
+    path = work_dir(spark, f"{name}-segments")
+    read_table(spark, tables_dir, name).write.option("maxRecordsPerFile", cap).parquet(path)
+    return path
+
+
 def detect_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detection over the raw topic as a stream, with 60-minute idle expiry, into the completed topic.
 
@@ -46,34 +54,36 @@ def detect_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect_late_safe(spark, table_path(tables_dir, "raw_messages")).select("value", "topic")
 
 
-def detect_from_status_files(spark: SparkSession, folder: str, output: str | None = None,
-                             checkpoint: str | None = None) -> DataFrame:
-    """Stream JSON-lines status files, one file per micro-batch, and publish new completed transactions."""
+def detect_from_status_files(lines: DataFrame, output: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Detect new completed transactions in a stream of status-file lines and publish them.
+
+    ``lines`` comes from ``status_file_stream``, or has its columns.
+    """
+    spark = lines.sparkSession
     output, checkpoint = _paths(spark, "detect-files", output, checkpoint)
-    detections = SD.file_detections(status_file_stream(spark, folder, max_files_per_trigger=1))
+    detections = SD.file_detections(lines)
     run_available(SD.completed_messages(detections).writeStream.format("parquet").outputMode("append")
                   .option("path", output).option("checkpointLocation", checkpoint).queryName("detect_from_files"))
     return spark.read.parquet(output)
 
 
-def read_status_files(spark: SparkSession, folder: str, output: str | None = None,
-                      checkpoint: str | None = None) -> DataFrame:
-    """Stream status files one per micro-batch and store each non-blank line parsed, with its line number.
+def read_status_files(lines: DataFrame, output: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Store each non-blank line of a stream of status files parsed, with its line number.
 
     Line numbers count every line of a file, blank ones included.
     """
+    spark = lines.sparkSession
     output, checkpoint = _paths(spark, "status-files", output, checkpoint)
-    stream = status_file_stream(spark, folder, max_files_per_trigger=1)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.withColumn("line", F.trim(F.col("text"), F.lit(" \t\n\r\f\u000b"))) \
+        filled = batch.withColumn("line", F.trim(F.col("text"), F.lit(" \t\n\r\f\u000b"))) \
             .where(F.col("line") != F.lit(""))
-        parsed = with_status(lines, "line", "s")
+        parsed = with_status(filled, "line", "s")
         out = parsed.select("path", "line_no", *[F.col(f"s.{f}") for f in STATUS_FIELDS],
                             F.col("s.corrupt").alias("corrupt"))
         out.write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
 
-    run_available(stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    run_available(lines.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
                   .queryName("read_status_files"))
     return spark.read.parquet(output).drop("batch")
 
@@ -177,6 +187,61 @@ def load_indexes(spark: SparkSession, topic_paths: list[str], index_path: str, c
     return loaded if older is None else older.select(*INDEX_COLUMNS).unionByName(loaded)
 
 
+def daily_index_upsert(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Append the raw topic's documents that no index holds yet; returns all that were ever added under ``output``.
+
+    A rerun with the same ``output`` adds nothing.
+    """
+    output = output or work_dir(spark, "index-additions")
+    docs = as_documents(read_table(spark, tables_dir, "raw_messages"))
+    merge_documents(spark, docs, output, older=read_table(spark, tables_dir, "index_docs"))
+    return read_index(spark, output).select("index_name", "doc_id", "partition", "offset", "day", "raw")
+
+
+def rebuild_index(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write a new index in which every message stands once, under the day of its own time.
+
+    Replays on later days left documents under several daily indexes.  What the
+    topics still hold is taken from them; of other documents the copy stored
+    first is kept.  The old index stays as it is.
+    """
+    output = output or work_dir(spark, "rebuilt-index")
+    current = as_documents(both_topics(spark, tables_dir)).select(*POSITION, "day", "raw")
+    gone = (read_table(spark, tables_dir, "index_docs").join(current.select(*POSITION), POSITION, "left_anti")
+            .groupBy(*POSITION).agg(F.min(F.struct("ingested_at", "index_name", "day", "raw")).alias("kept"))
+            .select(*POSITION, "kept.day", "kept.raw"))
+    docs = current.unionByName(gone).select(
+        F.concat("topic", F.lit("-"), F.date_format("day", "yyyy.MM.dd")).alias("index_name"),
+        document_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("doc_id"), *POSITION, "day", "raw")
+    docs.write.mode("overwrite").partitionBy("topic", "day").parquet(output)
+    return spark.read.schema(docs.schema).parquet(output).select(*INDEX_COLUMNS)
+
+
+def split_topic(spark: SparkSession, topic_path: str, output: str | None = None, checkpoint: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a raw topic into four tables: ``complete``, ``failure``, ``unreadable`` and ``other`` messages.
+
+    Each output has a stream with a checkpoint of its own.  The job ends when
+    one of them fails; a rerun continues each where it stopped, without repeats.
+    """
+    output, checkpoint = _paths(spark, "split-topic", output, checkpoint)
+    messages = topic_table_stream(spark, topic_path, max_files_per_trigger)
+    parsed = with_status(messages.withColumn("value_text", as_text(F.col("value"))), "value_text", "s", keep_json="j")
+    kind = (F.when(F.col("s.corrupt"), F.lit("unreadable")).when(F.col("s.status") == "complete", F.lit("complete"))
+            .when(field_absent(F.col("j"), "status") & F.col("s.error").startswith(FAILURE_PREFIX), F.lit("failure"))
+            .otherwise(F.lit("other")))
+    kinds = parsed.select(kind.alias("output"), *POSITION, "timestamp", "key", "value")
+    tables = [store_new_messages(kinds.where(F.col("output") == name), f"{output}/{name}", f"{checkpoint}/{name}", name)
+              for name in ("complete", "failure", "unreadable", "other")]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def split_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw message with the output it went to, read at most 10,000 messages at a time."""
+    path = topic_segments(spark, tables_dir, "raw_messages")
+    return split_topic(spark, path, max_files_per_trigger=1).select("output", "partition", "offset", "key", "value")
+
+
 def index_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both topics loaded beside the stored index; a replay adds nothing."""
     root = work_dir(spark, "index")
@@ -206,6 +271,17 @@ FROM (SELECT DISTINCT topic, "partition", "offset", "value" FROM completed_messa
 """
 
 
+INDEX_TOPICS_SQL = "WITH " + BOTH_TOPICS_CTE + """
+SELECT * FROM loaded
+"""
+
+DAILY_INDEX_UPSERT_SQL = "WITH " + BOTH_TOPICS_CTE + """
+SELECT index_name, doc_id, "partition", "offset", day, raw FROM docs d
+WHERE topic = 'raw_deposit_status' AND NOT EXISTS (
+  SELECT 1 FROM index_docs i WHERE i.index_name = d.index_name AND i.doc_id = d.doc_id)
+"""
+
+
 def detect_late_safe(spark: SparkSession, topic_path: str, output: str | None = None,
                      checkpoint: str | None = None, expiry: str = "idle",
                      timeout_minutes: int = config.STATE_TIMEOUT_MINUTES, lateness: str = "3 hours",

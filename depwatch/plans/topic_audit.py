@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depwatch.functions.messages import as_text
+from depwatch import config
+from depwatch.functions.messages import as_text, floor_time
 from depwatch.operators import sequence as Q
-from depwatch.operators.topics import unique_messages
-from depwatch.sources.tables import read_table
+from depwatch.operators.topics import POSITION, counting_rows, unique_messages
+from depwatch.plans.analytics import decimal_number
+from depwatch.session import work_dir
+from depwatch.sources.tables import read_table, table_path
+from depwatch.streaming.sources import topic_table_stream
+from depwatch.streaming.store import store_new_messages
 
 OFFSET_BUCKET = 1 << 16
 
@@ -59,6 +64,47 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.col("next_offset") - F.col("offset") - 1).alias("missing"))
 
 
+def reconcile_completed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (address, transaction): replies that named it, messages published for it, and published ones no reply backs.
+
+    ``published`` = 0 marks a missed transaction, above 1 a repeated one.  A
+    published message is backed if one reply gave all of its details.
+    """
+    amount = decimal_number(F.col("outgoingCoin"))
+    details = ["withdraw", "incomingCoin", "incomingType", "outgoingType", "transactionURL", "amount", "no_amount"]
+
+    def side(table: str, counted: str) -> DataFrame:
+        rows = counting_rows(read_table(spark, tables_dir, table)).withColumns(
+            {"amount": amount, "no_amount": F.when(amount.isNull(), F.col("outgoingCoin"))})
+        other = "published" if counted == "replies" else "replies"
+        return unique_messages(rows.select(*POSITION, "timestamp", "address", "transaction", *details)).withColumns(
+            {counted: F.lit(1), other: F.lit(0)})
+
+    # First per set of details: those published without any reply are unbacked.
+    time_of = lambda counted: F.min(F.when(F.col(counted) == 1, F.col("timestamp")))
+    sets = (side("raw_messages", "replies").unionByName(side("completed_messages", "published"))
+            .groupBy("address", "transaction", *details)
+            .agg(F.sum("replies").alias("replies"), F.sum("published").alias("published"),
+                 time_of("replies").alias("first_reply"), time_of("published").alias("first_published")))
+    return sets.groupBy("address", "transaction").agg(
+        F.sum("replies").alias("replies"), F.sum("published").alias("published"),
+        F.min("first_reply").alias("first_reply"), F.min("first_published").alias("first_published"),
+        F.sum(F.when(F.col("replies") == 0, F.col("published")).otherwise(0)).alias("unbacked"))
+
+
+def stream_late_rows(spark: SparkSession, tables_dir: str, batch_minutes: int = config.BATCH_MINUTES) -> DataFrame:
+    """Streamed raw messages that arrived after their batch of message time was folded, and how late they were."""
+    root = work_dir(spark, "late-rows")
+    stream = topic_table_stream(spark, table_path(tables_dir, "raw_messages")).select(*POSITION, "timestamp")
+    rows = store_new_messages(stream, f"{root}/positions", f"{root}/checkpoint", "late_rows")
+    rows = rows.withColumn("range", F.floor(F.col("offset") / F.lit(OFFSET_BUCKET)))
+    rows = Q.running_max_before(rows, ["partition"], ["offset"], "range", "timestamp", "latest")
+    start = floor_time(F.col("timestamp"), batch_minutes)
+    late = (F.unix_micros("latest") - F.unix_micros(start) - F.lit(60_000_000 * batch_minutes)) / F.lit(1_000_000.0)
+    return rows.select("partition", "offset", "timestamp", start.alias("batch_start"), late.alias("late_seconds")) \
+        .where(F.col("late_seconds") >= 0)
+
+
 # Equivalent SQL (DuckDB) for the topic checks.
 REPEATED_OFFSETS_SQL = """
 SELECT topic, "partition", "offset", count(*) AS rows FROM raw_messages GROUP BY ALL HAVING count(*) >= 2

@@ -47,11 +47,11 @@ def micros(ts) -> int:
     return int(ts.timestamp()) * 1_000_000 + ts.microsecond
 
 
-def counting(tables_dir: str, unique: bool = True) -> list[dict]:
+def counting(tables_dir: str, unique: bool = True, table: str = "raw_messages") -> list[dict]:
     """Counting rows: one per message position, readable, status exactly complete."""
     seen = set()
     out = []
-    for r in read(tables_dir, "raw_messages"):
+    for r in read(tables_dir, table):
         pos = (r["topic"], r["partition"], r["offset"])
         if unique and pos in seen:
             continue

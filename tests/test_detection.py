@@ -57,3 +57,26 @@ def test_resume_detection_matches_model(spark, mid_dir):
     got = {(r.address, _batch(r.batch_start), r.transaction) for r in P.resume_detection(spark, mid_dir).collect()}
     emitted, _ = M.detect(M.counting(mid_dir), expiry="idle", initial=initial)
     assert got == set(emitted)
+
+
+def test_written_tables_survive_a_rerun(spark, small_dir, tmp_path):
+    from depwatch.plans import collection, messages, streams
+    from depwatch.sources.tables import read_table
+
+    out = str(tmp_path / "resume")
+    found = P.resume_detection(spark, small_dir, out).count()
+    assert P.resume_detection(spark, small_dir, out).count() == found
+    assert spark.read.parquet(f"{out}/completed").count() == found > 0
+    merged = P.merge_detector_state(spark, small_dir, str(tmp_path / "state"))
+    assert spark.read.parquet(f"{out}/state").exceptAll(merged).isEmpty()
+    ends = {(r.topic, r.partition): r.next_offset for r in spark.read.parquet(f"{out}/offsets").collect()}
+    raw = read_table(spark, small_dir, "raw_messages")
+    assert all(raw.where(f"partition = {p} and offset >= {n}").isEmpty() for (_, p), n in ends.items())
+
+    added = streams.daily_index_upsert(spark, small_dir, str(tmp_path / "index")).count()
+    assert streams.daily_index_upsert(spark, small_dir, str(tmp_path / "index")).count() == added > 0
+    bad = messages.message_quarantine(spark, small_dir, str(tmp_path / "bad")).count()
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == bad > 0
+    once = collection.collect_round(spark, small_dir, output=str(tmp_path / "topics")).count()
+    assert once == read_table(spark, small_dir, "watchlist").count()
+    assert collection.collect_round(spark, small_dir, output=str(tmp_path / "topics")).count() == 2 * once

@@ -207,3 +207,19 @@ def test_sliding_detections_stream_equals_batch(spark, small_dir):
     from tests.sqlcheck import rows_of_spark
     streamed = rows_of_spark(streams.stream_sliding_detections(spark, small_dir))
     assert streamed == rows_of_spark(detection.stream_sliding_detections_batch(spark, small_dir))
+
+
+def test_status_files_are_read_oldest_first(spark, tmp_path):
+    from depwatch.streaming.sources import status_file_stream
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    # Replies made up for the test: the id "x" comes back after "y" was reported.
+    for age, (name, ids) in enumerate([("c", "x"), ("a", "y"), ("b", "xx")]):
+        lines = [json.dumps({"status": "complete", "address": "a1", "transaction": i}) for i in ids]
+        (folder / name).write_text("\n" + " \r\n".join(lines) + "\n")
+        os.utime(folder / name, (1_700_000_000 + age,) * 2)
+    found = streams.detect_from_status_files(status_file_stream(spark, str(folder)), str(tmp_path / "o"), str(tmp_path / "c"))
+    assert _pairs(found) == Counter({("a1", "x"): 2, ("a1", "y"): 1})
+    rows = streams.read_status_files(status_file_stream(spark, str(folder)), str(tmp_path / "r"), str(tmp_path / "rc")).collect()
+    assert sorted((os.path.basename(r.path), r.line_no, r.transaction) for r in rows) == [
+        ("a", 2, "y"), ("b", 2, "x"), ("b", 3, "x"), ("c", 2, "x")]
