@@ -25,7 +25,7 @@ QUARANTINE_REASONS = ("null_value", "empty", "not_json", "not_object", "bad_type
 # Text that a failed lookup carries in its error field, before the request URL.
 FAILURE_PREFIX = "unable to obtain response from "
 
-_NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+_NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 _BLANKS = " \t\n\r\f\u000b"
@@ -40,10 +40,11 @@ _JSON_OPTIONS = {
 
 def _type_ok(field: str, type_name: Column) -> Column:
     absent = type_name.isNull() | (type_name == F.lit("VOID"))
+    numeric = type_name.startswith("DECIMAL(") | type_name.isin(*_NUMERIC_TYPES)
     if field == "incomingCoin":
-        return absent | type_name.rlike(_NUMERIC_TYPE)
+        return absent | numeric
     if field == "outgoingCoin":
-        return absent | (type_name == F.lit("STRING")) | type_name.rlike(_NUMERIC_TYPE)
+        return absent | (type_name == F.lit("STRING")) | numeric
     return absent | (type_name == F.lit("STRING"))
 
 
@@ -87,6 +88,11 @@ def status_json(text: Column) -> Column:
     return object_fields(text, tuple(STATUS_FIELDS))
 
 
+def _types(j: Column) -> Column:
+    """The JSON type of each known field, null where it is absent."""
+    return F.struct(*[F.schema_of_variant(j[f]).alias(f) for f in STATUS_FIELDS])
+
+
 def _all_types_ok(types: Column) -> Column:
     all_ok = None
     for f in STATUS_FIELDS:
@@ -119,7 +125,7 @@ def _typed_status(df: DataFrame, j_col: str, text_col: str, into: str) -> DataFr
     every field (or in a pushed-down filter) would repeat the type checks.
     """
     j, text = F.col(j_col), F.col(text_col)
-    out = bind(df, F.struct(*[F.schema_of_variant(j[f]).alias(f) for f in STATUS_FIELDS]), "_types")
+    out = bind(df, _types(j), "_types")
     out = out.withColumn("_reason", _reason(j, F.col("_types"), text))
     readable = F.col("_reason").isNull()
     fields = [F.when(readable, _field_value(f, j[f], F.col("_types")[f])).alias(f) for f in STATUS_FIELDS]
@@ -161,8 +167,11 @@ def counting_status(df: DataFrame, text_col: str, into: str = "s") -> DataFrame:
     maybe = bound.where(j.isNotNull()
                         & (F.try_variant_get(j["status"], "$", "string") == F.lit("complete"))
                         & (F.schema_of_variant(j["status"]) == F.lit("STRING")))
-    typed = _typed_status(maybe, "_status_json", text_col, into)
-    return typed.where(~F.col(into)["corrupt"]).drop("_status_json")
+    # An object is at hand, so only the field types can still make the record corrupt.
+    typed = bind(maybe, _types(j), "_types").where(_all_types_ok(F.col("_types")))
+    fields = [_field_value(f, j[f], F.col("_types")[f]).alias(f) for f in STATUS_FIELDS]
+    return typed.withColumn(into, F.struct(*fields, F.lit(False).alias("corrupt"),
+                                           F.lit(None).cast("string").alias("reason"))).drop("_types", "_status_json")
 
 
 def is_counting(parsed: Column) -> Column:
