@@ -79,12 +79,12 @@ def test_empty_watchlist_ends_at_once(spark, tmp_path):
 
 def test_unreadable_index_stops_the_load(spark, small_dir, tmp_path):
     from depwatch.plans.indexing import as_documents
-    from depwatch.sinks.index import merge_documents
+    from depwatch.sinks.index import merge_documents, read_index
     docs = as_documents(read_table(spark, small_dir, "completed_messages"))
     index = tmp_path / "index"
-    added = merge_documents(spark, docs, str(index))
-    assert added == docs.select("index_name", "doc_id").distinct().count()
-    assert merge_documents(spark, docs, str(index)) == 0
+    for _ in range(2):
+        merge_documents(spark, docs, str(index))
+        assert read_index(spark, str(index)).count() == docs.select("index_name", "doc_id").distinct().count()
     broken = next(index.rglob("*.parquet"))
     broken.with_name("." + broken.name + ".crc").unlink(missing_ok=True)
     broken.write_bytes(b"not a table")
