@@ -62,7 +62,8 @@ def mix(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed: int = 1)
 
     A source without a weight, or with weight zero, is left out.  A null source
     is a source of its own.  Repeated rows get equal numbers of copies.  An
-    empty table gives an empty mix.
+    empty table gives an empty mix.  Columns of ``docs`` named like the two
+    added ones give way to them.
     """
     sizes = source_sizes(docs)
     shares = (weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").alias("weight"))
@@ -71,11 +72,11 @@ def mix(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed: int = 1)
     total, weight = rates.agg(F.sum("size"), F.sum("weight")).first()
     # Written first, the rates' true size tells the planner whether they can be broadcast.
     rates = rates.select("mixed_source", (F.col("weight") / F.lit(weight or 1.0) * F.lit(float(total or 0) * epochs)
-                                          / F.col("size")).alias("_mean"))
-    key = F.xxhash64("doc_id", "text")
-    return (docs.join(rates, F.col("source").eqNullSafe(F.col("mixed_source"))).withColumn("_key", key)
-            .withColumn("_copies", poisson_count(F.col("_mean"), F.col("_key"), seed)).where(F.col("_copies") > 0)
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .withColumn("mix_order", F.xxhash64(F.lit(seed), F.lit("order"), "_key", "mix_copy"))
-            .drop("mixed_source", "_mean", "_key", "_copies")
+                                          / F.col("size")).alias("mean"))
+    carried = [c for c in docs.columns if c not in ("mix_copy", "mix_order")]
+    rows = docs.select(F.struct(*carried).alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    return (rows.join(rates, F.col("row.source").eqNullSafe(F.col("mixed_source")))
+            .withColumn("copies", poisson_count(F.col("mean"), F.col("key"), seed)).where(F.col("copies") > 0)
+            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("row.*", "mix_copy", F.xxhash64(F.lit(seed), F.lit("order"), "key", "mix_copy").alias("mix_order"))
             .repartition("mix_order").sortWithinPartitions("mix_order"))

@@ -125,21 +125,20 @@ def learn(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     return QualityModel(found, rows["quality"].to_numpy()[order] == 1, share)
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None, carried: list[str] | None = None) -> DataFrame:
-    """The ``carried`` columns (doc_id alone unless given) and ``score`` of every document.
+def score_quality(docs: DataFrame, model: QualityModel | None, whole_rows: bool = False) -> DataFrame:
+    """doc_id, or with ``whole_rows`` every column in a struct ``row``, and ``score`` of every document.
 
-    The score says how likely the whole text is good, from 0 to 1; it takes the
-    place of a carried column of that name.  A null text counts as empty; an
-    empty text gets the score of a text without n-grams.  Without a model every
-    score is 0.5.  Repeated rows score alike.
+    The score says how likely the whole text is good, from 0 to 1.  A null text
+    counts as empty; an empty text gets the score of a text without n-grams.
+    Without a model every score is 0.5.  Repeated rows score alike.
     """
-    carried = [c for c in carried or ["doc_id"] if c != "score"]
+    rows = docs.select(F.struct("*").alias("row") if whole_rows else "doc_id", F.col("text").cast("binary").alias("scored"))
+    first = rows.columns[0]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indicator = NgramIndicator(ORDERS, BITS)
         for batch in batches:
-            scores = [model.score(indicator(signs(t.as_py()))) if model else 0.5 for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores, pa.float64())], [*carried, "score"])
+            scores = [model.score(indicator(signs(t.as_py()))) if model else 0.5 for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], [first, "score"])
 
-    schema = StructType([*(docs.schema[c] for c in carried), StructField("score", DoubleType())])
-    return docs.select(F.col("text").cast("binary").alias("scored_text"), *carried).mapInArrow(scored, schema)
+    return rows.mapInArrow(scored, StructType([rows.schema[0], StructField("score", DoubleType())]))

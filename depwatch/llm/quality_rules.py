@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from depwatch.llm.sampling import sample_per_group
 from depwatch.llm.storage import stored
@@ -65,16 +67,21 @@ def rule_counts(text: bytes | None) -> tuple[int, ...]:
             len(text) - len(text.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")))
 
 
-def with_rule_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, the columns of COUNTS) of every document."""
+def with_rule_counts(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
+    """doc_id, or with ``whole_rows`` every column in a struct ``row``, then COUNTS and ``base_failed``."""
+    carried = F.struct("*").alias("row") if whole_rows else F.col("doc_id").cast("long").alias("doc_id")
+    rows = docs.select(carried, F.col("text").cast("binary").alias("counted"))
+    first = rows.columns[0]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([rule_counts(t.as_py()) for t in batch.column(1)], dtype=np.int64).reshape(-1, len(COUNTS))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in rows.T)], ["doc_id", *COUNTS])
+            found = np.array([rule_counts(t.as_py()) for t in batch.column(1)], dtype=np.int64).reshape(-1, len(COUNTS))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in found.T)], [first, *COUNTS])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-            .mapInArrow(counted, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)))
+    schema = StructType([rows.schema[0], *(StructField(c, LongType()) for c in COUNTS)])
+    failed = ((F.col("n_words") < MIN_WORDS)
+              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+    return rows.mapInArrow(counted, schema).withColumn("base_failed", failed)
 
 
 def features(counts: dict[str, np.ndarray]) -> np.ndarray:
@@ -125,22 +132,37 @@ class IsolationForest:
         return np.exp2(-total / (len(self._trees) * max(self._usual, 1.0)))
 
 
-def judge(docs: DataFrame, labels: DataFrame, max_good_lost: float = 0.003) -> DataFrame:
-    """Rule counts and verdict of every document.
+class Judge(NamedTuple):
+    """A fitted forest (None: the fixed rules decide alone) and the anomaly score up to which a document is kept."""
 
-    Returns doc_id, the columns of COUNTS, ``base_failed`` (under 10 words, or
-    over 20 % of the words in repeated windows), ``anomaly`` (0 to 1) and
-    ``kept``.  ``labels`` has doc_id and quality (1 good, 0 bad).  A document
-    is kept if it passes the fixed rules and its anomaly score does not exceed
-    the highest threshold that loses at most ``max_good_lost`` of all labelled
-    good documents that pass them.
+    forest: IsolationForest | None = None
+    threshold: float = 1.0
 
-    A null or empty text has zero words and fails.  Repeated rows are judged
-    alike.  Without labelled rows the fixed rules decide alone.
+    def anomalies(self, counts: DataFrame) -> DataFrame:
+        """``counts`` with the column ``anomaly``."""
+        forest, columns = self.forest, counts.columns
+        if forest is None:
+            return counts.withColumn("anomaly", F.lit(0.0))
+
+        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = features({c: batch.column(columns.index(c)).to_numpy() for c in COUNTS})
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(forest.scores(rows))], [*columns, "anomaly"])
+
+        return counts.mapInArrow(scored, StructType([*counts.schema, StructField("anomaly", DoubleType())]))
+
+    def verdicts(self, counts: DataFrame) -> DataFrame:
+        """``counts`` with the columns ``anomaly`` and ``kept``."""
+        return self.anomalies(counts).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= self.threshold))
+
+
+def learn(counts: DataFrame, labels: DataFrame, max_good_lost: float = 0.003) -> Judge:
+    """Fit the forest on a bounded sample of labelled rows and the threshold on all labelled good ones.
+
+    ``labels`` has doc_id and quality (1 good, 0 bad).  The threshold is the
+    highest that loses at most ``max_good_lost`` of all labelled good documents
+    that pass the fixed rules.
     """
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    counts = stored(with_rule_counts(docs).withColumn("base_failed", failed), "rule-counts")
     known = (labels.where(F.col("quality").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
              .agg(F.max("quality").alias("quality")))
     labelled = counts.join(known, "doc_id")
@@ -149,19 +171,10 @@ def judge(docs: DataFrame, labels: DataFrame, max_good_lost: float = 0.003) -> D
     few = max(1, int(BAD_SHARE * len(fit)))
     fit = pd.concat([fit, sample_per_group(labelled.where(bad), "doc_id", "quality", few).toPandas()])
     if fit.empty:
-        return counts.withColumns({"anomaly": F.lit(0.0), "kept": ~F.col("base_failed")})
-    forest = IsolationForest(features({c: fit[c].to_numpy() for c in COUNTS}))
-    columns = counts.columns
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = features({c: batch.column(columns.index(c)).to_numpy() for c in COUNTS})
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(forest.scores(rows))], [*columns, "anomaly"])
-
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, anomaly double"
-    judged = stored(counts.mapInArrow(scored, schema), "judged")
+        return Judge()
+    judge = Judge(IsolationForest(features({c: fit[c].to_numpy() for c in COUNTS})))
     # A histogram of at most 1,001 steps stands for the scores of all good rows.
-    steps = (judged.where(~F.col("base_failed")).join(known.where(good), "doc_id")
+    steps = (judge.anomalies(labelled.where(good & ~F.col("base_failed")).select(COUNTS))
              .groupBy(F.ceil(F.col("anomaly") * 1000).alias("step")).count().orderBy(F.desc("step")).collect())
     threshold, lost, allowed = 1.0, 0, max_good_lost * sum(r["count"] for r in steps)
     for r in steps:
@@ -169,4 +182,30 @@ def judge(docs: DataFrame, labels: DataFrame, max_good_lost: float = 0.003) -> D
         lost += r["count"]
         if lost > allowed:
             break
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= threshold))
+    return judge._replace(threshold=threshold)
+
+
+def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rule counts and verdict of every document.
+
+    Returns doc_id, the columns of COUNTS, ``base_failed`` (under 10 words, or
+    over 20 % of the words in repeated windows), ``anomaly`` (0 to 1) and
+    ``kept``: a document is kept if it passes the fixed rules and its anomaly
+    score does not exceed the learned threshold.
+
+    A null or empty text has zero words and fails.  Repeated rows are judged
+    alike, and a null doc_id like any other.  Without labelled rows the fixed
+    rules decide alone.
+    """
+    counts = stored(with_rule_counts(docs), "rule-counts")
+    return learn(counts, labels).verdicts(counts)
+
+
+def passing(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that ``judge`` keeps, with all their columns.
+
+    Texts are counted a second time instead of being joined to their verdicts,
+    so none is shuffled and rows need no key.
+    """
+    learned = learn(stored(with_rule_counts(docs), "rule-counts"), labels)
+    return learned.verdicts(with_rule_counts(docs, whole_rows=True)).where("kept").select("row.*")

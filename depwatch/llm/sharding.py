@@ -18,9 +18,13 @@ def balanced_shards(rows: DataFrame, order: list[str], shards: int = 16) -> Data
     1) and ``slot`` (the row's place in its shard, without gaps from 0).
 
     ``size`` must be positive.  Rows that tie in ``order`` stay together in any
-    order.  Few rows may leave shards empty; an empty table stays empty.
+    order.  Few rows may leave shards empty; an empty table stays empty.  Columns
+    of ``rows`` named like the two added ones give way to them.
     """
-    ranged = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    carried = [c for c in rows.columns if c not in ("shard", "slot")]
+    order = [f"row.{c}" for c in order]
+    ranged = stored(rows.select(F.struct(*carried).alias("row"), "size")
+                    .repartitionByRange(*order).sortWithinPartitions(*order)
                     .withColumn("_part", F.spark_partition_id()), "ranged")
     # One row for each partition, whatever the table holds.
     parts = ranged.groupBy("_part").agg(F.sum("size").alias("_bytes"), F.count(F.lit(1)).alias("_rows"))
@@ -35,7 +39,7 @@ def balanced_shards(rows: DataFrame, order: list[str], shards: int = 16) -> Data
               .withColumn("_middle", 2 * (F.col("_bytes_before") + F.col("_end")) - F.col("size"))
               .withColumn("shard", F.expr(f"cast(cast(_middle as decimal(38, 0)) * {shards} div {2 * total} as int)"))
               .withColumn("_place", F.col("_rows_before") + F.col("_row") - 1))
-    placed = stored(placed.select(*rows.columns, "shard", "_place"), "placed")
+    placed = stored(placed.select("row", "shard", "_place"), "placed")
     first = placed.groupBy("shard").agg(F.min("_place").alias("_first"))
     return (placed.join(F.broadcast(first), "shard")  # one row for each shard
-            .select(*rows.columns, "shard", (F.col("_place") - F.col("_first")).alias("slot")))
+            .select("row.*", "shard", (F.col("_place") - F.col("_first")).alias("slot")))

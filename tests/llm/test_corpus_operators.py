@@ -297,6 +297,8 @@ def test_shards_are_contiguous_and_balanced(spark, no_docs):
     rng = random.Random(2)
     rows = [(k % 700, rng.randint(1, 900), "x") for k in range(2000)]
     table = spark.createDataFrame(rows, "doc_id long, size long, extra string").repartition(5)
+    clashing = table.withColumns({"shard": F.lit("own"), "row": F.lit("own")})
+    assert sharding.balanced_shards(clashing, ["doc_id"]).columns == ["doc_id", "size", "extra", "row", "shard", "slot"]
     got = sharding.balanced_shards(table, ["doc_id"], shards=7)
     assert got.columns == ["doc_id", "size", "extra", "shard", "slot"]
     got = got.toPandas().sort_values(["shard", "slot"])
