@@ -16,26 +16,29 @@ from depwatch.llm.storage import stored
 from depwatch.sources.tables import read_table
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``chosen``."""
-    return docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
-
-
 def passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules or the isolation forest reject."""
-    return _only(docs, quality_rules.judge(docs, read_table(spark, sf_dir, "labels")).where("kept"))
+    return quality_rules.passing(docs, read_table(spark, sf_dir, "labels"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores as bad."""
     model = quality_classifier.learn(docs, read_table(spark, sf_dir, "labels"))
-    scored = quality_classifier.score_quality(docs, model, carried=docs.columns)
-    return scored.where(F.col("score") >= GOOD_SCORE).select(docs.columns)
+    scored = quality_classifier.score_quality(docs, model, whole_rows=True)
+    return scored.where(F.col("score") >= GOOD_SCORE).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return _only(docs, simhash.near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")))
+    """Keep one document of each near-duplicate group.
+
+    Groups are found on a hash of doc_id and text, so a null or repeated doc_id
+    neither loses a text nor joins different ones; of repeated rows one stays.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    chosen = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
+    return (docs.select(F.struct("*").alias("row"), key.alias("key")).join(chosen, "key", "left_semi")
+            .dropDuplicates(["key"]).select("row.*"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
