@@ -22,8 +22,11 @@ def passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores as bad."""
-    model = quality_classifier.learn(docs, read_table(spark, sf_dir, "labels"))
+    """Drop documents that the quality classifier scores as bad.
+
+    The classifier learns from the stored documents, as hardly any bad example is left in ``docs``.
+    """
+    model = quality_classifier.learn(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     scored = quality_classifier.score_quality(docs, model, whole_rows=True)
     return scored.where(F.col("score") >= GOOD_SCORE).select("row.*")
 

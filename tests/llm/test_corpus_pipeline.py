@@ -43,3 +43,15 @@ def test_stages_keep_columns_and_choose_among_their_input(spark, small_dir, docs
 def test_stages_pass_on_an_empty_table(spark, small_dir, docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), small_dir).isEmpty()
+
+
+def test_bad_texts_that_pass_the_rules_go(spark, mid_dir):
+    labels = spark.read.parquet(f"{mid_dir}/labels.parquet").select("doc_id", "quality")
+    known = spark.read.parquet(f"{mid_dir}/documents.parquet").join(labels, "doc_id")
+    # Ids made up for the test, so that no label belongs to them.
+    new = known.withColumn("doc_id", -1 - F.col("doc_id"))
+    passed = stored(corpus_pipeline.passing_rules(spark, new, mid_dir), "passed")
+    kept = stored(corpus_pipeline.good_quality(spark, passed, mid_dir), "kept")
+    before, after = ({r.quality: r["count"] for r in t.groupBy("quality").count().collect()} for t in (passed, kept))
+    assert before[0] > 20
+    assert after.get(0, 0) < 0.1 * before[0] and after[1] > 0.97 * before[1]
