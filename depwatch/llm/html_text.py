@@ -6,13 +6,14 @@ extractor sums text length and punctuation, divides both by the number of text
 blocks on the path, fuses the two ratios and smooths them over neighbouring
 blocks.  Blocks above the page's threshold are content; the element that holds
 them all is the article, and its headings and short paragraphs belong to it too.
-Elements that the page itself declares to be furniture take no part.
+Elements that the page itself declares to be furniture take no part, unless they
+wrap the article or most of the page's text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -40,7 +41,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: An opening tag ends an open element of these kinds, as their end tags may be left out.
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}}
-FURNITURE = frozenset("head nav footer aside form menu dialog button".split())
+FURNITURE = frozenset("head nav footer aside menu dialog button".split())
 #: Words in class, id or role that declare an element to be furniture.
 DECLARED = frozenset("""ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline
     comment comments complementary consent contentinfo cookie cookies copyright disclaimer disqus footer header login
@@ -49,6 +50,11 @@ DECLARED = frozenset("""ad ads advert advertisement advertising adverts alert ba
     sponsor sponsored subscribe subscription toolbar widget""".split())
 #: Of these, the ones that count on an article element, whose classes often describe the layout around it.
 ON_ARTICLE = frozenset("ad ads advert advertisement comment comments promo related reply respond sponsored".split())
+#: Reader comments are often longer than the article.
+READERS = frozenset("comment comments disqus replies reply respond responses".split())
+#: How many times the text outside it an element must hold to be a wrapper instead of furniture: one whose name or kind
+#: (a form) may just as well stand for the page's layout, and any other.
+MOST, NEARLY_ALL = 1, 9
 
 
 class Block(NamedTuple):
@@ -60,23 +66,54 @@ class Block(NamedTuple):
     linked: int
 
 
-def _declared(tag: str, attributes: str, in_article: bool) -> bool:
+def _declared(tag: str, attributes: str, in_article: bool) -> int:
+    """MOST or NEARLY_ALL for an element that is declared to be furniture, else 0."""
     if tag in FURNITURE or (tag == "header" and not in_article) or HIDDEN.search(attributes):
-        return True
-    if tag in ("html", "body", "main") or not attributes:
-        return False
-    words = {w.lower() for m in NAMED.finditer(attributes) for w in WORD.findall(m[1] or m[2] or m[3] or "")}
+        return NEARLY_ALL
+    words = set()
+    if attributes and tag not in ("html", "body", "main"):
+        words = {w.lower() for m in NAMED.finditer(attributes) for w in WORD.findall(m[1] or m[2] or m[3] or "")}
+    words &= ON_ARTICLE if tag == "article" else DECLARED
     if in_article and tag != "article":
         words -= {"header"}
-    return not words.isdisjoint(ON_ARTICLE if tag == "article" else DECLARED)
+    if tag != "article" and not words.isdisjoint(READERS):
+        return NEARLY_ALL
+    return MOST if words or tag == "form" else 0
 
 
-def blocks(page: str) -> tuple[list[Block], set[int]]:
-    """The text blocks outside declared furniture in page order, and the numbers of article and main elements."""
+def _furniture(found: list[Block], declared: dict[int, int], articles: dict[int, str]) -> set[int]:
+    """The declared elements that hold neither an article of the page nor most of its text.
+
+    An article much shorter than the longest is a teaser, which may stand in a
+    sidebar.  Link text does not count, nor does furniture within an element.
+    """
+    out = set(declared)
+    prose = [max(len(b.text) - b.linked, 0) for b in found]
+    nearest = [next((k for k in reversed(b.inside) if k in declared or k in articles), 0) for b in found]
+    size, held = Counter(), Counter()
+    for b, k, n in zip(found, nearest, prose):
+        if k in articles and k not in declared:
+            size[k] += n
+        held.update({x: n for x in b.inside if x in declared})
+    longest = max(size.values(), default=0)
+    for b, k in zip(found, nearest):
+        if k in size and 2 * size[k] >= longest:
+            out.difference_update(b.inside[:b.inside.index(k)])
+    # Inner elements first: what a wrapper holds counts for the wrappers around it.
+    for k in sorted((k for k in out if held[k] > sum(prose) / 2), reverse=True):
+        own = sum(n for b, n in zip(found, prose) if k in b.inside and out.isdisjoint(b.inside[b.inside.index(k) + 1:]))
+        if own > declared[k] * (sum(prose) - held[k]):
+            out.remove(k)
+    return out
+
+
+def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
+    """The text blocks outside furniture in page order, and article and main elements by number."""
     found: list[Block] = []
-    articles: set[int] = set()
-    # Open block elements: tag, path, number, whether furniture, whether in an article.
-    stack: list[tuple[str, str, int, bool, bool]] = [("", "", 0, False, False)]
+    articles: dict[int, str] = {}
+    declared: dict[int, int] = {}
+    # Open block elements: tag, path, number, whether in an article.
+    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]
     pieces: list[str] = []
     number = links = linked = at = 0
 
@@ -97,7 +134,7 @@ def blocks(page: str) -> tuple[list[Block], set[int]]:
                 return
 
     for m in MARKUP.finditer(page):
-        if m.start() > at and not stack[-1][3]:
+        if m.start() > at:
             pieces.append(page[at:m.start()])
             linked += (m.start() - at) * (links > 0)
         at = m.end()
@@ -116,17 +153,19 @@ def blocks(page: str) -> tuple[list[Block], set[int]]:
             close_element({"p"}, frozenset({"table", "td", "th", "button"}))
             if tag in IMPLIED_END:
                 close_element(IMPLIED_END[tag], frozenset({"ul", "ol", "dl", "table"}))
-            _, path, _, out, in_article = stack[-1]
+            _, path, _, in_article = stack[-1]
             number += 1
             if tag in ("article", "main"):
-                articles.add(number)
+                articles[number] = tag
+            if needed := _declared(tag, m[4], in_article):
+                declared[number] = needed
             names = "".join(f".{x}" for k in NAMED.finditer(m[4]) for x in (k[1] or k[2] or k[3] or "").split()[:1])
-            stack.append((tag, f"{path}/{tag}{names}", number, out or _declared(tag, m[4], in_article),
-                          in_article or tag in ("article", "main")))
-    if at < len(page) and not stack[-1][3]:
+            stack.append((tag, f"{path}/{tag}{names}", number, in_article or tag in ("article", "main")))
+    if at < len(page):
         pieces.append(page[at:])
     close_block()
-    return found, articles
+    out = _furniture(found, declared, articles)
+    return [b for b in found if out.isdisjoint(b.inside)], articles
 
 
 def main_text(page: str | None) -> str:
@@ -148,7 +187,7 @@ def main_text(page: str | None) -> str:
     if not content.any():
         return ""
     chosen = [b for b, keep in zip(found, content) if keep]
-    declared = [b for b in chosen if not articles.isdisjoint(b.inside)]
+    declared = [b for b in chosen if not articles.keys().isdisjoint(b.inside)]
     # The innermost element that holds all content; an article element that the page declares goes first.
     inside = [b.inside for b in declared or chosen]
     shared = 0

@@ -172,6 +172,24 @@ def test_article_is_kept_and_furniture_goes(spark):
     assert rows[:5] == [(1, "u", want, len(want))] * 2 + [(2, None, "", 0), (3, "v", "", 0), (4, "w", "a\nb", 3)]
 
 
+PROSE = ("The mill was sold last spring, and its owners began to repair the wheel.",
+         "They hope to grind again by autumn, if the river, low since May, allows it.")
+
+
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="has-sidebar"', "form", "div"])
+@pytest.mark.parametrize("holder", ["article", "main", "section"])
+def test_wrappers_of_the_article_are_no_furniture(wrapper, holder):
+    page = (f"<body><nav><a href=/>Home</a></nav><{wrapper}><{holder}><h1>Mill</h1><p>{PROSE[0]}<p>{PROSE[1]}</{holder}>"
+            f"<div class='sidebar'><p>Other news, in short.</div><div id='comments'><div class='comment'><p>{PROSE[0] * 3}</div>"
+            f"</div></{wrapper.split()[0]}><footer>All rights.</footer>")
+    assert html_text.main_text(page) == "\n".join(["Mill", *PROSE])
+
+
+def test_long_reader_comments_are_no_article():
+    page = f"<body><div><h1>Mill</h1><p>{PROSE[0]}<p>{PROSE[1]}</div><div id=comments><p>{PROSE[0] * 4}<p>{PROSE[1] * 4}</div>"
+    assert html_text.main_text(page) == "\n".join(["Mill", *PROSE])
+
+
 def test_stored_articles_are_complete(spark, small_dir):
     import re
     from html import unescape
