@@ -196,8 +196,14 @@ def main_text(page: str | None) -> str:
     root = inside[0][:shared]
     if declared and (outer := [k for k, x in enumerate(root) if x in articles]):
         root = root[:outer[0] + 1]
-    return "\n".join(b.text for b, keep in zip(found, content)
-                     if b.inside[:len(root)] == root and (keep or 2 * linked[b.path] <= length[b.path]))
+    else:
+        # A single paragraph is not the article: its heading and lists stand beside it.
+        root = root[:max(1, min(map(len, inside)) - 1)]
+    # Link lists around the article are menus; those within it are references.
+    places = [k for k, (b, keep) in enumerate(zip(found, content)) if keep and b.inside[:len(root)] == root]
+    return "\n".join(b.text for k, b in enumerate(found) if b.inside[:len(root)] == root and (
+        places[0] <= k <= places[-1] or 2 * linked[b.path] <= length[b.path]
+        or any(articles.get(x) == "article" for x in b.inside)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -190,6 +190,16 @@ def test_long_reader_comments_are_no_article():
     assert html_text.main_text(page) == "\n".join(["Mill", *PROSE])
 
 
+def test_headings_and_references_stay():
+    assert html_text.main_text(f"<div><h1>Mill</h1><p>{PROSE[0] * 4}</p><ul><li>Wheel<li>Roof</ul></div>") == \
+        "\n".join(["Mill", PROSE[0] * 4, "Wheel", "Roof"])
+    links = "<ul><li><a href=/a>Town archive</a><li><a href=/b>River office</a></ul>"
+    between = f"<body><ul class=top><li><a href=/>Home</a></ul><div><p>{PROSE[0]}</p>{links}<p>{PROSE[1]}</p></div>"
+    assert html_text.main_text(between) == "\n".join([PROSE[0], "Town archive", "River office", PROSE[1]])
+    assert html_text.main_text(f"<article><p>{PROSE[0]}<p>{PROSE[1]}<h2>Sources</h2>{links}</article>") == \
+        "\n".join([*PROSE, "Sources", "Town archive", "River office"])
+
+
 def test_stored_articles_are_complete(spark, small_dir):
     import re
     from html import unescape
