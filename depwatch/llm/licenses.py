@@ -19,6 +19,16 @@ from pyspark.sql import functions as F
 
 from depwatch.llm.storage import stored
 
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+       "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+       "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+       "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+       "distribution.")
+GNU = [("GPL", "General", "1"), ("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"),
+       ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3")]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 #: Usual wordings of notices and short licences, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -30,18 +40,45 @@ TEMPLATES = [
             "associated documentation files (the Software), to deal in the Software without restriction, including "
             "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
             "copies of the Software, and to permit persons to whom the Software is furnished to do so"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + " Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written permission."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License, CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not "
+                "use this file except in compliance with the License. You may obtain a copy of the License at "
+                "http://www.mozilla.org/MPL/"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    *((f"EPL-{v}", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                   f"License v{v} which accompanies this distribution") for v in ("1.0", "2.0")),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+             "alter it and redistribute it freely, subject to the following restrictions"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                  "publish, use, compile, sell, or distribute this software"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+                "this work under CC0 1.0 Universal, public domain dedication."),
+    *((f"{kind}-{v if '.' in v else v + '.0'}", text.format(name, v)) for kind, name, v in GNU for text in (
+        "This work is licensed under the GNU {} Public License, version {}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+        "version.")),
+    *((f"CC-{kind}-{v}", text.format(kind, name, v)) for kind, name in CREATIVE_COMMONS.items() for v in ("3.0", "4.0")
+      for text in ("This work is licensed under a Creative Commons {1} {2} International License, CC {0} {2}.",
+                   "Licensed under CC {0} {2}.")),
 ]
-CUE = re.compile(rb"licen[sc]e|copyright|permission|permitted|redistribut|free software|public domain", re.I)
+#: What tells licences of one family apart: a template wins only where it and the passage agree on each of these.
+MARKS = [("GPL", re.compile(rb"\blesser\b|\blibrary\W+general\b|\bLGPL", re.I)),
+         ("GPL", re.compile(rb"\baffero\b|\bAGPL", re.I)),
+         ("BSD", re.compile(rb"\bendorse\b", re.I)),
+         ("CC-BY", re.compile(rb"\bNC\b|non-?commercial", re.I)),
+         ("CC-BY", re.compile(rb"\bSA\b|share-?alike", re.I)),
+         ("CC-BY", re.compile(rb"\bND\b|no-?deriv", re.I))]
+VERSION = re.compile(rb"(?:\bv|version|PLv?|CC0|\bBY|\bNC|\bSA|\bND|licen[sc]e|apache|attribution|alike|commercial|"
+                     rb"derivatives|derivs)\W{0,5}([0-9]+(?:\.[0-9]+)?)", re.I)
+CUE = re.compile(rb"licen[sc]e|copyright|permission|permitted|redistribut|free software|public domain"
+                 rb"|disclaimer|neither the name|endorse", re.I)
 TERM = re.compile(rb"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
 #: Lines of a passage between one that mentions licensing and the next.
@@ -52,6 +89,11 @@ def terms(text: bytes) -> list[bytes]:
     return TERM.findall(text.lower())
 
 
+def versions(text: bytes) -> set[str]:
+    """The licence versions that a text names; version 2 is 2.0."""
+    return {v if "." in v else f"{v}.0" for v in (x.decode() for x in VERSION.findall(text))}
+
+
 def passages(text: bytes) -> Iterator[tuple[int, bytes]]:
     """(number of the first line, passage) for each run of lines in which licensing is mentioned again and again."""
     if not CUE.search(text):
@@ -77,9 +119,12 @@ class Templates:
         self.other = float(self.rarity.mean())
         vectors = np.array([[c[w] for w in words] for c in counted]) * self.rarity
         self.vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        self.marks = np.array([[bool(m.search(text.encode())) for _, m in MARKS] for _, text in templates])
+        self.elsewhere = np.array([[family not in name for family, _ in MARKS] for name in self.names])
+        self.versions = [v[1] if (v := re.search(r"-(\d+\.\d+)$", name)) else None for name in self.names]
 
     def nearest(self, passage: bytes) -> tuple[str, float]:
-        """The most similar template's licence and the cosine."""
+        """Licence and cosine of the most similar template that agrees with the passage in MARKS and version."""
         vector, rest = np.zeros(len(self.column)), 0.0
         for word, n in Counter(terms(passage)).items():
             if word in self.column:
@@ -87,6 +132,9 @@ class Templates:
             else:
                 rest += (n * self.other) ** 2
         cosines = self.vectors @ vector / max(float(vector @ vector + rest) ** 0.5, 1e-9)
+        named, marks = versions(passage), [bool(m.search(passage)) for _, m in MARKS]
+        agree = (self.elsewhere | (self.marks == marks)).all(axis=1) & [v is None or v in named for v in self.versions]
+        cosines = np.where(agree, cosines, 0.0)
         return self.names[int(cosines.argmax())], float(cosines.max())
 
 

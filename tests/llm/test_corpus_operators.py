@@ -288,6 +288,45 @@ def test_notices_and_inheritance(spark):
     assert licenses.scan_licences(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+GNU_NOTICE = """# This program is free software; you can redistribute it and/or
+# modify it under the terms of the GNU {} Public License
+# as published by the Free Software Foundation; either version {}
+# of the License, or (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+THIRD_CLAUSE = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_licences_of_one_family_are_told_apart(spark):
+    notices = {
+        "GPL-2.0": GNU_NOTICE.format("General", 2), "GPL-3.0": GNU_NOTICE.format("General", 3),
+        "LGPL-2.1": GNU_NOTICE.format("Lesser General", 2.1), "LGPL-3.0": GNU_NOTICE.format("Lesser General", 3),
+        "LGPL-2.0": GNU_NOTICE.format("Library General", 2), "AGPL-3.0": GNU_NOTICE.format("Affero General", 3),
+        "BSD-2-Clause": BSD_TEXT, "BSD-3-Clause": BSD_TEXT + THIRD_CLAUSE,
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the "
+                   "MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.", "CC-BY-NC-3.0": "Licensed under CC BY-NC 3.0."}
+    files = [*notices.items(), *((f"{k}/{name}", text) for k, (name, text) in enumerate(licenses.TEMPLATES))]
+    rows = licenses.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.licence for r in rows} == {path: path.rpartition("/")[2] for path, _ in files}
+
+
 # Mixing
 
 
