@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depwatch.llm import (html_text, language, mixing, nearest, packing, quality_classifier, quality_rules, sharding,
-                          simhash)
+from depwatch.llm import (decontamination, html_text, language, mixing, nearest, packing, phrases, quality_classifier,
+                          quality_rules, sharding, simhash)
 from depwatch.sources.tables import read_table
 
 #: A quality score from which a document counts as good.
@@ -89,3 +89,18 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.balanced_shards(rows, ["text_hash", "doc_id"], shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which of its items."""
+    marked = decontamination.mark_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                                           read_table(spark, tables_dir, "benchmark"))
+    hit, items = decontamination.marked_words(), F.col("contamination.items")
+    return marked.select("doc_id", "contamination.n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                         F.sha2(F.concat_ws(",", F.array_sort(items)), 256).alias("items_sha256"),
+                         (hit > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in every language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
