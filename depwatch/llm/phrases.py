@@ -165,8 +165,9 @@ def spelled(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                         yield rows()
         yield rows()
 
-    return (texts.mapInArrow(words, "hash long, language string, word string").join(wanted, "hash", "left_semi")
-            .groupBy("hash").agg(F.first("language").alias("language"), F.first("word").alias("word")))
+    # Tasks repeat each other's words, so these are reduced before they meet the wanted ones.
+    return (texts.mapInArrow(words, "hash long, language string, word string").dropDuplicates(["hash"])
+            .join(wanted, "hash", "left_semi"))
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -228,8 +229,11 @@ def _ranked(scored: DataFrame, texts: DataFrame, word: DataFrame, top: int) -> D
         named = named.join(spelling.select(F.col("hash").alias(c), F.col("word").alias(f"{c}_word"),
                                            *(["language"] if c == "first" else [])), c, "left")
     phrase = F.concat_ws(" ", "first_word", "second_word", "third_word")
-    best = Window.partitionBy("language").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    kept = named.withColumn("phrase", phrase).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # The best of each share of a language's phrases first, so that a large language keeps many tasks busy.
+    kept = named.withColumn("phrase", phrase).withColumn("share", F.col("first") % 64)
+    for group in (["language", "share"], ["language"]):
+        best = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        kept = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     totals = word.select(F.col("first").alias("mark"), "n")
     return (kept.join(totals, F.xxhash64("language") == F.col("mark"))
             .select(F.col("language").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a",
