@@ -95,11 +95,9 @@ def mirror_topic(spark: SparkSession, source_path: str, target: str, output: str
     The target keeps each message's place in the source beside the message.
     """
     output, checkpoint = _paths(spark, "mirror", output, checkpoint)
-    stream = topic_table_stream(spark, source_path)
-    source = [F.col(c).alias(f"source_{c}") for c in POSITION]
-    shaped = stream.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(target).alias("topic"), "timestamp",
-                           *source)
-    return store_new_messages(shaped, output, checkpoint, "mirror_topic", [f"source_{c}" for c in POSITION])
+    columns = [F.lit(None).cast("binary").alias("key"), F.col("value"), F.lit(target).alias("topic"), F.col("timestamp"),
+               *(F.col(c).alias(f"source_{c}") for c in POSITION)]
+    return store_new_messages(topic_table_stream(spark, source_path), output, checkpoint, "mirror_topic", columns=columns)
 
 
 def mirror_completed_topic(spark: SparkSession, tables_dir: str,
@@ -108,7 +106,7 @@ def mirror_completed_topic(spark: SparkSession, tables_dir: str,
     return mirror_topic(spark, table_path(tables_dir, "completed_messages"), target).select("value", "topic")
 
 
-def _outcome_stream(stream: DataFrame) -> DataFrame:
+def _outcomes(stream: DataFrame) -> DataFrame:
     """Each message's outcome: complete, failure, unreadable (not a JSON object) or other."""
     decoded = stream.select("topic", "partition", "offset", "timestamp", as_text(F.col("value")).alias("value_text"))
     parsed = failure_messages(with_status(decoded, "value_text", "s", keep_json="j"))
@@ -128,8 +126,8 @@ def status_counts_table(spark: SparkSession, topic_path: str, output: str | None
     outcomes, so they survive restarts.
     """
     output, checkpoint = _paths(spark, "status-counts", output, checkpoint)
-    outcomes = store_new_messages(_outcome_stream(topic_table_stream(spark, topic_path)), output, checkpoint,
-                                  "stream_status_counts")
+    outcomes = store_new_messages(topic_table_stream(spark, topic_path), output, checkpoint, "stream_status_counts",
+                                  shape=_outcomes)
     counts = outcomes.groupBy(F.window("timestamp", f"{window_minutes} minutes").alias("w"), "outcome") \
         .agg(F.count(F.lit(1)).alias("messages"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "outcome", "messages")
@@ -182,7 +180,7 @@ def load_indexes(spark: SparkSession, topic_paths: list[str], index_path: str, c
     ``older`` holds documents stored elsewhere; they are compared with but not
     copied.  Returns all documents after the load (without the parsed payload).
     """
-    index_stream(spark, topics_stream(spark, topic_paths), index_path, checkpoint, older)
+    index_stream(topics_stream(spark, topic_paths), index_path, checkpoint, older)
     loaded = read_index(spark, index_path).select(*INDEX_COLUMNS)
     return loaded if older is None else older.select(*INDEX_COLUMNS).unionByName(loaded)
 
@@ -226,13 +224,19 @@ def split_topic(spark: SparkSession, topic_path: str, output: str | None = None,
     """
     output, checkpoint = _paths(spark, "split-topic", output, checkpoint)
     messages = topic_table_stream(spark, topic_path, max_files_per_trigger)
-    parsed = with_status(messages.withColumn("value_text", as_text(F.col("value"))), "value_text", "s", keep_json="j")
-    kind = (F.when(F.col("s.corrupt"), F.lit("unreadable")).when(F.col("s.status") == "complete", F.lit("complete"))
-            .when(field_absent(F.col("j"), "status") & F.col("s.error").startswith(FAILURE_PREFIX), F.lit("failure"))
-            .otherwise(F.lit("other")))
-    kinds = parsed.select(kind.alias("output"), *POSITION, "timestamp", "key", "value")
-    tables = [store_new_messages(kinds.where(F.col("output") == name), f"{output}/{name}", f"{checkpoint}/{name}", name)
-              for name in ("complete", "failure", "unreadable", "other")]
+    kinds = (F.when(F.col("s.corrupt"), F.lit("unreadable")).when(F.col("s.status") == "complete", F.lit("complete"))
+             .when(field_absent(F.col("j"), "status") & F.col("s.error").startswith(FAILURE_PREFIX), F.lit("failure"))
+             .otherwise(F.lit("other")))
+
+    def only(kind: str):
+        def shape(batch: DataFrame) -> DataFrame:
+            parsed = with_status(batch.withColumn("value_text", as_text(F.col("value"))), "value_text", "s", keep_json="j")
+            return (parsed.select(kinds.alias("output"), *POSITION, "timestamp", "key", "value")
+                    .where(F.col("output") == kind))
+        return shape
+
+    tables = [store_new_messages(messages, f"{output}/{kind}", f"{checkpoint}/{kind}", kind, shape=only(kind))
+              for kind in ("complete", "failure", "unreadable", "other")]
     return reduce(DataFrame.unionByName, tables)
 
 
