@@ -16,6 +16,8 @@ LOOKUP_URL_PREFIX = "https://deposit-lookup.example/v2/status/"
 MAX_ATTEMPTS = 2
 # Read timeout of one lookup request.
 READ_TIMEOUT_MS = 1000
+# Lookups that one task keeps going at a time.
+REQUESTS_IN_FLIGHT = 32
 # Length of one detection batch when a topic is replayed by time.
 BATCH_MINUTES = 10
 # How long detector state for an address lives without new activity.
