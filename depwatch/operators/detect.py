@@ -137,6 +137,24 @@ def detect(rows: DataFrame, payload: tuple[str, ...] = (), expiry: str = "none",
     return folded
 
 
+def detect_onwards(earliest: DataFrame, state: DataFrame | None, expiry: str = "none", timeout_minutes: int = 60) -> DataFrame:
+    """Fold one stretch of time: ``address``, ``emitted``, ``latest_ids`` and ``expires_at``, also of quiet addresses.
+
+    ``earliest`` comes from ``earliest_per_batch``, ``state`` from the stretch before.
+    """
+    batches = _batches_per_key(earliest, "address", "transaction", "batch_start")
+    if state is None:
+        folded = fold_batches(batches, expiry, timeout_minutes)
+        return folded.select("address", "emitted", F.col("ids").alias("latest_ids"), F.col("deadline").alias("expires_at"))
+    saved = state.select(F.col("address").alias("_address"), F.col("latest_ids").alias("_ids"), F.col("expires_at").alias("_deadline"))
+    joined = batches.join(saved, batches["address"].eqNullSafe(saved["_address"]), "full_outer")
+    folded = fold_batches(joined, expiry, timeout_minutes, F.col("_ids"), F.col("_deadline"))
+    quiet = F.col("batches").isNull()
+    pick = lambda old, new: F.when(quiet, F.col(old)).otherwise(F.col(new))
+    return folded.select(pick("_address", "address").alias("address"), "emitted", pick("_ids", "ids").alias("latest_ids"),
+                         pick("_deadline", "deadline").alias("expires_at"))
+
+
 def emitted_rows(folded: DataFrame, key: str = "address") -> DataFrame:
     """One row per emitted id: key, batch_start, id and the earliest row's fields (struct ``first``)."""
     return folded.select(key, F.explode("emitted").alias("e")).select(key, "e.*")

@@ -26,9 +26,7 @@ from depwatch.session import work_dir
 from depwatch.sinks.index import index_stream, merge_documents, read_index
 from depwatch.sources.tables import read_table, table_path
 from depwatch.streaming import detect as SD
-from depwatch.streaming.alerts import buffered_failure_alerts, drain_alerts
 from depwatch.streaming.runner import run_available
-from depwatch.streaming.sessions import activity_sessions, drain_sessions
 from depwatch.streaming.store import store_new_messages
 from depwatch.streaming.sources import topic_table_stream, topics_stream
 
@@ -45,15 +43,6 @@ def topic_segments(spark: SparkSession, tables_dir: str, name: str, cap: int = c
     return path
 
 
-def detect_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detection over the raw topic as a stream, with 60-minute idle expiry, into the completed topic.
-
-    Exact for messages arriving up to three hours late; the stored topic is a
-    finished replay, so batches still open at its end are drained from state.
-    """
-    return detect_late_safe(spark, table_path(tables_dir, "raw_messages")).select("value", "topic")
-
-
 def detect_from_status_files(lines: DataFrame, output: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Detect new completed transactions in a stream of status-file lines and publish them.
 
@@ -138,41 +127,6 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_counts_table(spark, table_path(tables_dir, "raw_messages"))
 
 
-def failure_alerts_table(spark: SparkSession, topic_path: str, output: str | None = None,
-                         checkpoint: str | None = None, min_run: int = 3, lateness: str = "3 hours",
-                         max_files_per_trigger: int | None = None, finished: bool = True) -> DataFrame:
-    """Stream a raw topic and append one alert per run of ``min_run`` consecutive failed lookups of a key.
-
-    Copies of a position are dropped within the watermark; run state and the
-    messages not yet past the watermark live in the checkpoint, so a
-    restarted stream continues runs.  With ``finished`` the messages still
-    waiting when the input ends are drained from the saved state.
-    """
-    output, checkpoint = _paths(spark, "failure-alerts", output, checkpoint)
-    stream = topic_table_stream(spark, topic_path, max_files_per_trigger)
-    unique = stream.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"])
-    decoded = unique.select("partition", "offset", "timestamp", as_text(F.col("key")).alias("key_address"),
-                            as_text(F.col("value")).alias("value_text")).where(F.col("key_address").isNotNull())
-    keyed = failure_messages(decoded)
-    streamed = os.path.join(output, "streamed")
-    run_available(buffered_failure_alerts(keyed, min_run).writeStream.format("parquet")
-                  .outputMode("append").option("path", streamed).option("checkpointLocation", checkpoint)
-                  .queryName("failure_alerts"))
-    paths = [streamed]
-    if finished:
-        drained = os.path.join(output, "drained")
-        drain_alerts(spark, checkpoint, min_run).write.mode("overwrite").parquet(drained)
-        paths.append(drained)
-    return spark.read.parquet(*paths)
-
-
-def stream_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One alert per key when its lookups fail three times in a row, as the raw stream arrives."""
-    return failure_alerts_table(spark, table_path(tables_dir, "raw_messages"))
-
-
-
 def load_indexes(spark: SparkSession, topic_paths: list[str], index_path: str, checkpoint: str,
                  older: DataFrame | None = None) -> DataFrame:
     """Stream every message of the given topics, from the earliest offset, into the daily indexes.
@@ -284,114 +238,3 @@ SELECT index_name, doc_id, "partition", "offset", day, raw FROM docs d
 WHERE topic = 'raw_deposit_status' AND NOT EXISTS (
   SELECT 1 FROM index_docs i WHERE i.index_name = d.index_name AND i.doc_id = d.doc_id)
 """
-
-
-def detect_late_safe(spark: SparkSession, topic_path: str, output: str | None = None,
-                     checkpoint: str | None = None, expiry: str = "idle",
-                     timeout_minutes: int = config.STATE_TIMEOUT_MINUTES, lateness: str = "3 hours",
-                     max_files_per_trigger: int | None = None, finished: bool = True) -> DataFrame:
-    """Streaming detection that stays exact when messages arrive up to ``lateness`` late.
-
-    Batches are folded once the event-time watermark closes them, in time
-    order, however the messages were split into micro-batches.  With
-    ``finished`` (a replay of a topic that takes no more messages) the
-    batches still open when the input ends are folded from the saved state
-    afterwards.  Returns the completed-topic messages written.
-    """
-    output, checkpoint = _paths(spark, "detect-late-safe", output, checkpoint)
-    stream = topic_table_stream(spark, topic_path, max_files_per_trigger,
-                                min_partitions=spark.sparkContext.defaultParallelism)
-    detections = SD.buffered_topic_detections(stream, expiry=expiry, timeout_minutes=timeout_minutes,
-                                              lateness=lateness)
-    streamed = os.path.join(output, "streamed")
-    run_available(SD.completed_messages(detections).writeStream.format("parquet").outputMode("append")
-                  .option("path", streamed).option("checkpointLocation", checkpoint)
-                  .queryName("detect_late_safe"))
-    paths = [streamed]
-    if finished:
-        drained = os.path.join(output, "drained")
-        SD.completed_messages(SD.drain(spark, checkpoint, expiry, timeout_minutes)) \
-            .write.mode("overwrite").parquet(drained)
-        paths.append(drained)
-    return spark.read.parquet(*paths)
-
-
-def activity_sessions_table(spark: SparkSession, topic_path: str, output: str | None = None,
-                            checkpoint: str | None = None, gap_minutes: int = 30, lateness: str = "3 hours",
-                            max_files_per_trigger: int | None = None, finished: bool = True) -> DataFrame:
-    """Stream session windows of completed replies per body address, closing after ``gap_minutes`` of silence.
-
-    Messages join sessions in message-time order for lateness up to
-    ``lateness``; session state survives restarts in the checkpoint.  With
-    ``finished`` the sessions still open when the input ends are drained from
-    the saved state.
-    """
-    output, checkpoint = _paths(spark, "sessions", output, checkpoint)
-    stream = topic_table_stream(spark, topic_path, max_files_per_trigger,
-                                min_partitions=spark.sparkContext.defaultParallelism)
-    unique = stream.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"])
-    decoded = unique.select("partition", "offset", "timestamp", as_text(F.col("value")).alias("value_text"))
-    rows = counting_status(decoded, "value_text", "s").select("timestamp", "s.address", "s.transaction")
-    streamed = os.path.join(output, "streamed")
-    run_available(activity_sessions(rows, gap_minutes).writeStream.format("parquet").outputMode("append")
-                  .option("path", streamed).option("checkpointLocation", checkpoint).queryName("activity_sessions"))
-    paths = [streamed]
-    if finished:
-        drained = os.path.join(output, "drained")
-        drain_sessions(spark, checkpoint, gap_minutes).write.mode("overwrite").parquet(drained)
-        paths.append(drained)
-    return spark.read.parquet(*paths)
-
-
-def stream_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Session windows of completed replies per address, closing after 30 minutes without one."""
-    return activity_sessions_table(spark, table_path(tables_dir, "raw_messages"))
-
-
-def sliding_detections_table(spark: SparkSession, topic_path: str, output: str | None = None,
-                             checkpoint: str | None = None, lateness: str = "3 hours",
-                             window_minutes: int = 60, slide_minutes: int = 10) -> DataFrame:
-    """Hourly sliding totals, every 10 minutes, of a detection stream over a finished topic.
-
-    Stage one streams the topic through the late-safe detector (no expiry)
-    into a detections table, draining the batches left open at the end.
-    Stage two streams that table through a sliding-window aggregation in
-    update mode into a changelog; the current total of a window is its
-    latest entry.  Addresses are counted once per window, a null address
-    included.
-    """
-    output, checkpoint = _paths(spark, "sliding", output, checkpoint)
-    detections_root = os.path.join(output, "detections")
-    stage_one = os.path.join(checkpoint, "detect")
-    stream = topic_table_stream(spark, topic_path, min_partitions=spark.sparkContext.defaultParallelism)
-    detected = SD.buffered_topic_detections(stream, expiry="none", lateness=lateness).select("batch_start", "address")
-    run_available(detected.writeStream.format("parquet").outputMode("append")
-                  .option("path", os.path.join(detections_root, "stage=streamed"))
-                  .option("checkpointLocation", stage_one).queryName("sliding_detect"))
-    SD.drain(spark, stage_one, "none").select("batch_start", "address") \
-        .write.mode("overwrite").parquet(os.path.join(detections_root, "stage=drained"))
-
-    schema = "batch_start timestamp, address string, stage string"
-    rows = spark.readStream.schema(schema).parquet(detections_root)
-    window = F.window("batch_start", f"{window_minutes} minutes", f"{slide_minutes} minutes")
-    totals = (rows.withWatermark("batch_start", lateness).groupBy(window.alias("w"))
-              .agg(F.count(F.lit(1)).alias("emitted"),
-                   F.size(F.collect_set(F.coalesce(F.col("address"), F.lit("\u0000")))).alias("addresses")))
-    changes = os.path.join(output, "changes")
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("w.start").alias("window_start"), "emitted", "addresses",
-                     F.lit(batch_id).cast("long").alias("version")) \
-            .write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
-
-    run_available(totals.writeStream.outputMode("update").foreachBatch(append_changes)
-                  .option("checkpointLocation", os.path.join(checkpoint, "windows")).queryName("sliding_windows"))
-    latest = F.max_by(F.struct("emitted", "addresses"), "version")
-    return spark.read.parquet(changes).groupBy("window_start").agg(latest.alias("l")).select(
-        "window_start", F.col("l.emitted").alias("emitted"), F.col("l.addresses").cast("long").alias("addresses"))
-
-
-def stream_sliding_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly sliding totals, every 10 minutes, of newly detected transactions from the detection stream."""
-    return sliding_detections_table(spark, table_path(tables_dir, "raw_messages"))

@@ -13,40 +13,11 @@ from pyspark.sql import functions as F
 from depwatch.plans import detection, streams
 from depwatch.sources.tables import read_table
 
-SPLIT = dt.datetime(2026, 3, 5, 0, 0)
-
 
 def _pairs(df) -> Counter:
     return Counter((v.get("address"), v.get("transaction")) for v in (json.loads(r.value) for r in df.collect()))
 
 
-def test_topic_detection_resumes_across_runs(spark, small_dir, tmp_path):
-    raw = read_table(spark, small_dir, "raw_messages")
-    topic = str(tmp_path / "topic")
-    raw.where(F.col("timestamp") < F.lit(SPLIT)).coalesce(1).write.parquet(os.path.join(topic, "part=1"))
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    streams.detect_late_safe(spark, topic, out, ckpt, finished=False)
-    raw.where(F.col("timestamp") >= F.lit(SPLIT)).coalesce(1).write.parquet(os.path.join(topic, "part=2"))
-    got = _pairs(streams.detect_late_safe(spark, topic, out, ckpt))
-    want = Counter((r.address, r.transaction) for r in detection.detect_with_idle_expiry(spark, small_dir).collect())
-    assert got == want
-    again = _pairs(streams.detect_late_safe(spark, topic, out, ckpt))
-    assert again == want
-
-
-@pytest.mark.parametrize("expiry, replay", [("none", detection.detect_new_transactions),
-                                            ("idle", detection.detect_with_idle_expiry),
-                                            ("cancel_on_repeat", detection.detect_with_repeat_cancel)])
-def test_streamed_detection_remembers_ids_over_quiet_days(spark, small_dir, tmp_path, expiry, replay):
-    raw = read_table(spark, small_dir, "raw_messages").withColumn("day", F.to_date("timestamp"))
-    topic = str(tmp_path / "topic")
-    for r in raw.select("day").distinct().orderBy("day").collect():
-        raw.where(F.col("day") == r.day).drop("day").coalesce(1).write.mode("append").parquet(topic)
-    got = _pairs(streams.detect_late_safe(spark, topic, str(tmp_path / "out"), str(tmp_path / "ckpt"), expiry=expiry,
-                                          max_files_per_trigger=1))
-    assert got == Counter((r.address, r.transaction) for r in replay(spark, small_dir).collect())
-
-
 def _topic_rows(spark, rows):
     """Messages made up for the tests: (offset, day of March, value)."""
     return spark.createDataFrame([(None, v.encode("latin-1"), "t", 0, n, dt.datetime(2026, 3, day)) for n, day, v in rows],
@@ -122,14 +93,6 @@ def test_status_counts_equal_batch_counts(spark, small_dir):
     assert {o for _, o in got} <= {"complete", "failure", "unreadable", "other"}
 
 
-def test_failure_alerts_stream_equals_runs(spark, mid_dir):
-    from depwatch.plans import analytics
-    from tests.sqlcheck import rows_of_spark
-    streamed = rows_of_spark(streams.stream_failure_alerts(spark, mid_dir))
-    batch = rows_of_spark(analytics.stream_failure_alerts_batch(spark, mid_dir))
-    assert streamed == batch
-
-
 def test_polling_skips_rounds_already_written(spark, small_dir, tmp_path):
     from depwatch.plans import collection
     out, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
@@ -152,63 +115,6 @@ def test_index_load_is_idempotent(spark, small_dir, tmp_path):
     assert spark.read.parquet(index_path).where(F.col("payload").isNotNull()).count() > 0
 
 
-def test_late_safe_detection_is_exact_in_arrival_order(spark, small_dir, tmp_path):
-    raw = read_table(spark, small_dir, "raw_messages")
-    bounds = raw.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    placed = raw.join(bounds, "partition").withColumn(
-        "part", F.floor((F.col("offset") - F.col("lo")) * 4 / (F.col("hi") - F.col("lo") + 1)))
-    topic = str(tmp_path / "topic")
-    for part in range(4):
-        (placed.where(F.col("part") == part).drop("lo", "hi", "part").coalesce(1)
-         .write.parquet(os.path.join(topic, f"arrival={part}")))
-        os.utime(os.path.join(topic, f"arrival={part}"))
-    got = _pairs(streams.detect_late_safe(spark, topic, str(tmp_path / "out"), str(tmp_path / "ckpt"),
-                                          max_files_per_trigger=1))
-    want = Counter((r.address, r.transaction) for r in detection.detect_with_idle_expiry(spark, small_dir).collect())
-    assert got == want
-
-
-def test_failure_alerts_follow_message_time_across_arrivals(spark, mid_dir, tmp_path):
-    from depwatch.plans import analytics
-    from tests.sqlcheck import rows_of_spark
-    raw = read_table(spark, mid_dir, "raw_messages")
-    bounds = raw.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    placed = raw.join(bounds, "partition").withColumn(
-        "part", F.floor((F.col("offset") - F.col("lo")) * 4 / (F.col("hi") - F.col("lo") + 1)))
-    topic = str(tmp_path / "topic")
-    for part in range(4):
-        (placed.where(F.col("part") == part).drop("lo", "hi", "part").coalesce(1)
-         .write.parquet(os.path.join(topic, f"arrival={part}")))
-    streamed = rows_of_spark(streams.failure_alerts_table(spark, topic, str(tmp_path / "out"), str(tmp_path / "c"),
-                                                          max_files_per_trigger=1))
-    assert streamed == rows_of_spark(analytics.stream_failure_alerts_batch(spark, mid_dir))
-
-
-def test_sessions_stream_equals_batch_across_arrivals(spark, mid_dir, tmp_path):
-    from depwatch.plans import analytics
-    from tests.sqlcheck import rows_of_spark
-    raw = read_table(spark, mid_dir, "raw_messages")
-    bounds = raw.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    placed = raw.join(bounds, "partition").withColumn(
-        "part", F.floor((F.col("offset") - F.col("lo")) * 3 / (F.col("hi") - F.col("lo") + 1)))
-    topic = str(tmp_path / "topic")
-    for part in range(3):
-        (placed.where(F.col("part") == part).drop("lo", "hi", "part").coalesce(1)
-         .write.parquet(os.path.join(topic, f"arrival={part}")))
-    want = rows_of_spark(analytics.stream_activity_sessions_batch(spark, mid_dir))
-    split = rows_of_spark(streams.activity_sessions_table(spark, topic, str(tmp_path / "o1"), str(tmp_path / "c1"),
-                                                          max_files_per_trigger=1))
-    assert split == want
-    whole = rows_of_spark(streams.stream_activity_sessions(spark, mid_dir))
-    assert whole == want
-
-
-def test_sliding_detections_stream_equals_batch(spark, small_dir):
-    from tests.sqlcheck import rows_of_spark
-    streamed = rows_of_spark(streams.stream_sliding_detections(spark, small_dir))
-    assert streamed == rows_of_spark(detection.stream_sliding_detections_batch(spark, small_dir))
-
-
 def test_status_files_are_read_oldest_first(spark, tmp_path):
     from depwatch.streaming.sources import status_file_stream
     folder = tmp_path / "drop"
