@@ -35,6 +35,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depwatch.functions.messages import floor_time
+from depwatch.operators import sequence as Q
+
 ORDER = ("timestamp", "partition", "offset")
 EXPIRY_MODES = ("none", "idle", "cancel_on_repeat")
 
@@ -155,6 +158,26 @@ def detect_onwards(earliest: DataFrame, state: DataFrame | None, expiry: str = "
                          pick("_deadline", "deadline").alias("expires_at"))
 
 
+def state_lifetimes(batches: DataFrame, expiry: str = "none", timeout_minutes: int = 60) -> DataFrame:
+    """(address, ids, since, until, expired): how long each state was held; ``until`` is null if it still is.
+
+    ``batches`` has ``address``, ``batch_start`` and ``ids``, the number of ids that the
+    batch emitted.  A state lasts from one emission to the next, or to its deadline (``expired``).
+    """
+    batches = batches.withColumn("_hour", floor_time(F.col("batch_start"), 60))
+    numbered = Q.running_total(batches, ["address"], ["batch_start"], "_hour", (F.col("ids") > 0).cast("long"), "state")
+    states = (numbered.groupBy("address", "state")
+              .agg(F.min("batch_start").alias("since"), F.max("batch_start").alias("last"), F.max("ids").alias("ids"))
+              .withColumn("_hour", floor_time(F.col("since"), 60)))
+    states = Q.next_row(states, ["address"], ["since"], "_hour", ["since"])
+    timeout = F.expr(f"INTERVAL {int(timeout_minutes)} MINUTES")
+    deadline = {"none": F.lit(None).cast("timestamp"), "idle": F.col("last") + timeout,
+                # A batch of known ids cancels the deadline.
+                "cancel_on_repeat": F.when(F.col("last") == F.col("since"), F.col("since") + timeout)}[expiry]
+    expired = deadline.isNotNull() & (F.col("next_since").isNull() | (deadline <= F.col("next_since")))
+    return states.select("address", "ids", "since", F.least("next_since", deadline).alias("until"), expired.alias("expired"))
+
+
 def emitted_rows(folded: DataFrame, key: str = "address") -> DataFrame:
     """One row per emitted id: key, batch_start, id and the earliest row's fields (struct ``first``)."""
     return folded.select(key, F.explode("emitted").alias("e")).select(key, "e.*")

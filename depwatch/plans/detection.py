@@ -10,8 +10,9 @@ message key is ignored.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depwatch import config, sql
@@ -187,6 +188,43 @@ def daily_new_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def state_size_by_day(spark: SparkSession, tables_dir: str, output: str | None = None,
+                      timeout_minutes: int = config.STATE_TIMEOUT_MINUTES) -> DataFrame:
+    """Addresses and ids in the detector's state at the end of each day, for every expiry mode.
+
+    Each state adds to the day it begins in and is taken off the day it ends in;
+    sums of these changes give the sizes, so nothing is repeated for every day.
+    """
+    output = output or work_dir(spark, "state-size")
+    batched_counting_rows(spark, tables_dir).select("address", "batch_start", "transaction").distinct() \
+        .write.mode("overwrite").parquet(f"{output}/batches")
+    named = spark.read.parquet(f"{output}/batches")
+    rows = named.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in zip(D.ORDER, ("timestamp", "int", "long"))])
+    changes = []
+    for expiry in D.EXPIRY_MODES:
+        emitted, _ = D.detect_by_range(rows, f"{output}/{expiry}", expiry=expiry, timeout_minutes=timeout_minutes,
+                                       range_minutes=7 * 24 * 60)
+        if "transaction" not in emitted.columns:
+            return spark.createDataFrame([], "day date, expiry string, addresses long, ids long")
+        batches = (named.select("address", "batch_start", F.lit(0).alias("new")).distinct()
+                   .unionByName(emitted.select("address", "batch_start", F.lit(1).alias("new")))
+                   .groupBy("address", "batch_start").agg(F.sum("new").alias("ids")))
+        held = D.state_lifetimes(batches, expiry, timeout_minutes)
+        # A deadline at midnight still counts for the day before; a batch at midnight belongs to the new day.
+        last = utc_day(F.when(F.col("expired"), F.col("until") - F.expr("INTERVAL 1 MICROSECOND")).otherwise(F.col("until")))
+        change = F.explode(F.array(F.struct(utc_day(F.col("since")).alias("day"), F.lit(1).alias("sign")),
+                                   F.struct(last.alias("day"), F.lit(-1).alias("sign")))).alias("c")
+        changes.append(held.select("ids", change).where("c.day is not null").groupBy("c.day")
+                       .agg(F.sum("c.sign").alias("addresses"), F.sum(F.col("ids") * F.col("c.sign")).alias("ids"))
+                       .withColumn("expiry", F.lit(expiry)))
+    days = named.agg(F.min("batch_start").alias("lo"), F.max("batch_start").alias("hi")).select(
+        F.explode(F.sequence(utc_day(F.col("lo")), utc_day(F.col("hi")))).alias("day"),
+        F.array(*map(F.lit, D.EXPIRY_MODES)).alias("modes")).select("day", F.explode("modes").alias("expiry"))
+    so_far = Window.partitionBy("expiry").orderBy("day")
+    total = lambda c: F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(c)
+    return days.join(reduce(DataFrame.unionByName, changes), ["day", "expiry"], "left").select("day", "expiry", total("addresses"), total("ids"))
+
+
 def sliding_detections(detections: DataFrame, window_minutes: int = 60, slide_minutes: int = 10) -> DataFrame:
     """Hourly totals every 10 minutes of detections (needs ``batch_start`` and ``address``)."""
     win = F.window("batch_start", f"{window_minutes} minutes", f"{slide_minutes} minutes")

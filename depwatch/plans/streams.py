@@ -10,8 +10,10 @@ state: nothing is lost or repeated.
 from __future__ import annotations
 
 import os
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from depwatch.session import work_dir
 from depwatch.sinks.index import index_stream, merge_documents, read_index
 from depwatch.sources.tables import read_table, table_path
 from depwatch.streaming import detect as SD
+from depwatch.streaming.capped import read_capped
 from depwatch.streaming.runner import run_available
 from depwatch.streaming.store import store_new_messages
 from depwatch.streaming.sources import topic_table_stream, topics_stream
@@ -36,13 +39,6 @@ def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str |
     return (output or os.path.join(root, "output"), checkpoint or os.path.join(root, "checkpoint"))
 
 
-def topic_segments(spark: SparkSession, tables_dir: str, name: str, cap: int = config.MAX_OFFSETS_PER_TRIGGER) -> str:
-    """Lay a stored topic out in files of at most ``cap`` messages, so that a stream can take one file at a time."""
-    path = work_dir(spark, f"{name}-segments")
-    read_table(spark, tables_dir, name).write.option("maxRecordsPerFile", cap).parquet(path)
-    return path
-
-
 def detect_from_status_files(lines: DataFrame, output: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Detect new completed transactions in a stream of status-file lines and publish them.
 
@@ -170,34 +166,54 @@ def rebuild_index(spark: SparkSession, tables_dir: str, output: str | None = Non
 
 
 def split_topic(spark: SparkSession, topic_path: str, output: str | None = None, checkpoint: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                cap: int = config.MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
     """Stream a raw topic into four tables: ``complete``, ``failure``, ``unreadable`` and ``other`` messages.
 
-    Each output has a stream with a checkpoint of its own.  The job ends when
-    one of them fails; a rerun continues each where it stopped, without repeats.
+    Each output has a stream with a checkpoint of its own and reads at most ``cap``
+    messages at a time.  The job ends when one of them fails; a rerun continues
+    each where it stopped, without repeats.
     """
     output, checkpoint = _paths(spark, "split-topic", output, checkpoint)
-    messages = topic_table_stream(spark, topic_path, max_files_per_trigger)
-    kinds = (F.when(F.col("s.corrupt"), F.lit("unreadable")).when(F.col("s.status") == "complete", F.lit("complete"))
-             .when(field_absent(F.col("j"), "status") & F.col("s.error").startswith(FAILURE_PREFIX), F.lit("failure"))
-             .otherwise(F.lit("other")))
-
-    def only(kind: str):
-        def shape(batch: DataFrame) -> DataFrame:
-            parsed = with_status(batch.withColumn("value_text", as_text(F.col("value"))), "value_text", "s", keep_json="j")
-            return (parsed.select(kinds.alias("output"), *POSITION, "timestamp", "key", "value")
-                    .where(F.col("output") == kind))
-        return shape
-
-    tables = [store_new_messages(messages, f"{output}/{kind}", f"{checkpoint}/{kind}", kind, shape=only(kind))
-              for kind in ("complete", "failure", "unreadable", "other")]
-    return reduce(DataFrame.unionByName, tables)
+    kind = (F.when(F.col("s.corrupt"), F.lit("unreadable")).when(F.col("s.status") == "complete", F.lit("complete"))
+            .when(field_absent(F.col("j"), "status") & F.col("s.error").startswith(FAILURE_PREFIX), F.lit("failure"))
+            .otherwise(F.lit("other")))
+    columns = ["output", *POSITION, "timestamp", "key", "value"]
+
+    def write_only(name: str):
+        def write(messages: DataFrame, step: int) -> None:
+            parsed = with_status(messages.withColumn("value_text", as_text(F.col("value"))), "value_text", "s", keep_json="j")
+            (parsed.withColumn("output", kind).where(F.col("output") == name).select(columns)
+             .write.mode("overwrite").parquet(f"{output}/{name}/step={step}"))
+        return write
+
+    names = ("complete", "failure", "unreadable", "other")
+    with ThreadPoolExecutor(len(names)) as pool:
+        running = [pool.submit(read_capped, spark, topic_path, write_only(name), f"{checkpoint}/{name}", f"split_{name}", cap)
+                   for name in names]
+        wait(running, return_when=FIRST_EXCEPTION)
+        if any(r.done() and r.exception() for r in running):
+            for query in spark.streams.active:
+                if query.name in [f"split_{name}" for name in names]:
+                    query.stop()
+    for r in running:
+        r.result()
+    schema = "output string, topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+    return reduce(DataFrame.unionByName, [written(spark, f"{output}/{name}", schema) for name in names])
+
+
+def written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table that a stream's steps have written so far, empty before the first one."""
+    try:
+        return spark.read.schema(f"{schema}, step long").parquet(path).drop("step")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def split_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw message with the output it went to, read at most 10,000 messages at a time."""
-    path = topic_segments(spark, tables_dir, "raw_messages")
-    return split_topic(spark, path, max_files_per_trigger=1).select("output", "partition", "offset", "key", "value")
+    return split_topic(spark, table_path(tables_dir, "raw_messages")).select("output", "partition", "offset", "key", "value")
 
 
 def index_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
