@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: Markup in one pass: comments, elements whose content is no text, tags with quoted attributes, anything else in <>.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|noscript|iframe|textarea|select|svg|object)\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|template|noscript|iframe|textarea|select|svg|object)(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z!?][^>]*(?:>|\Z)", re.I | re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -52,6 +52,9 @@ DECLARED = frozenset("""ad ads advert advertisement advertising adverts alert ba
 ON_ARTICLE = frozenset("ad ads advert advertisement comment comments promo related reply respond sponsored".split())
 #: Reader comments are often longer than the article.
 READERS = frozenset("comment comments disqus replies reply respond responses".split())
+#: Text of an article, whatever its class says; ids within an article are anchors that name its topics.
+ARTICLE_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p figure figcaption blockquote pre".split())
+NAMED_IN_ARTICLE = re.compile(NAMED.pattern.replace("class|id|role", "class|role"), re.I)
 #: How many times the text outside it an element must hold to be a wrapper instead of furniture: one whose name or kind
 #: (a form) may just as well stand for the page's layout, and any other.
 MOST, NEARLY_ALL = 1, 9
@@ -70,9 +73,9 @@ def _declared(tag: str, attributes: str, in_article: bool) -> int:
     """MOST or NEARLY_ALL for an element that is declared to be furniture, else 0."""
     if tag in FURNITURE or (tag == "header" and not in_article) or HIDDEN.search(attributes):
         return NEARLY_ALL
-    words = set()
-    if attributes and tag not in ("html", "body", "main"):
-        words = {w.lower() for m in NAMED.finditer(attributes) for w in WORD.findall(m[1] or m[2] or m[3] or "")}
+    words, names = set(), NAMED_IN_ARTICLE if in_article else NAMED
+    if attributes and tag not in ("html", "body", "main") and not (in_article and tag in ARTICLE_TEXT):
+        words = {w.lower() for m in names.finditer(attributes) for w in WORD.findall(m[1] or m[2] or m[3] or "")}
     words &= ON_ARTICLE if tag == "article" else DECLARED
     if in_article and tag != "article":
         words -= {"header"}

@@ -10,6 +10,8 @@ end of the partitions are few; they are merged last, cut where needed.
 from __future__ import annotations
 
 import base64
+import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,19 +31,34 @@ MERGED_WINDOWS = 4096
 class TokenEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
-    ``ranks`` is the path of a byte-level BPE rank file.  Strings of special
-    tokens in a text are ordinary text.
+    ``ranks`` is the path of a byte-level BPE rank file.  ``added`` is that of a
+    tokenizer's JSON file, whose added tokens are looked for in texts; without it,
+    they are ordinary text.
     """
 
     PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    #: Runs of white space that are too long for the pattern; but for the last character before a word, one piece.
+    LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
-    def __init__(self, ranks: str):
+    def __init__(self, ranks: str, added: str | None = None):
         with open(ranks, "rb") as lines:
             merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._bpe = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=merges, special_tokens={})
+        special = {}
+        if added:
+            with open(added, encoding="utf-8") as file:
+                special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self._bpe = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=merges, special_tokens=special)
 
     def __call__(self, text: str) -> bytes:
-        return np.array(self._bpe.encode_ordinary(text), dtype="<u4").tobytes()
+        ids, at = [], 0
+        for run in self.LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._encode(text[at:run.start()]) + self._bpe._encode_single_piece(text[run.start():end])
+            at = end
+        return np.array(ids + self._encode(text[at:]), dtype="<u4").tobytes()
+
+    def _encode(self, text: str) -> list[int]:
+        return self._bpe.encode(text, allowed_special="all")
 
 
 class Packer:
@@ -114,11 +131,12 @@ def _merged(pieces: list[tuple], length: int) -> Iterator[list[tuple]]:
         yield window
 
 
-def pack(docs: DataFrame, ranks: str, length: int = 1024, windows: int = 64) -> DataFrame:
+def pack(docs: DataFrame, ranks: str, length: int = 1024, windows: int = 64, added: str | None = None) -> DataFrame:
     """One row per piece of a document: where it came from and where it lies.
 
     ``ranks`` is the path of a byte-level BPE rank file that every executor can
-    read.  Returns doc_id, ``start`` (tokens of the document
+    read, ``added`` that of a tokenizer's JSON file with added tokens, if texts are
+    to be searched for them.  Returns doc_id, ``start`` (tokens of the document
     before the piece), ``ids`` (the piece's token ids, little-endian unsigned
     32-bit), ``doc_tokens`` (tokens of the document, its end mark included),
     ``sequence_id`` and ``offset`` (place in the sequence, without gaps).
@@ -135,7 +153,7 @@ def pack(docs: DataFrame, ranks: str, length: int = 1024, windows: int = 64) ->
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, packer = TokenEncoder(ranks), Packer(length, windows)
+        encoder, packer = TokenEncoder(ranks, added), Packer(length, windows)
         following = TaskContext.get().partitionId() * per_task
         end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for batch in batches:

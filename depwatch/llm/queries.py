@@ -43,7 +43,8 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = packing.pack(read_table(spark, tables_dir, "documents"), rank_file())
+    added = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), rank_file(), added=added)
     return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 

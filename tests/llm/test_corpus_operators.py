@@ -120,13 +120,23 @@ def tokenizer_dir():
     return os.environ["TOKENIZER_DIR"]
 
 
+def test_ids_are_those_of_the_tokenizer(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    encoder = packing.TokenEncoder(f"{tokenizer_dir}/byte_bpe_50k.tiktoken", f"{tokenizer_dir}/byte_bpe_50k.json")
+    for text in ("an <|endoftext|>end<|endoftext|>", "a" + " " * 2_000_000 + "b", "\n" * 1_100_000, "x\n" + "\t \n" * 9000 + "y"):
+        assert np.frombuffer(encoder(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    ordinary = packing.TokenEncoder(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")("<|endoftext|>")
+    assert len(ordinary) > 4
+
+
 def test_sequences_hold_every_token_once(docs, texts, no_docs, tokenizer_dir):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
-    plain.encode_special_tokens = True
     ranks = f"{tokenizer_dir}/byte_bpe_50k.tiktoken"
-    rows = packing.pack(docs, ranks, length=256, windows=4).toPandas()
+    rows = packing.pack(docs, ranks, length=256, windows=4, added=f"{tokenizer_dir}/byte_bpe_50k.json").toPandas()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows.itertuples():
         ids = np.frombuffer(r.ids, dtype="<u4").tolist()
@@ -190,6 +200,14 @@ def test_long_reader_comments_are_no_article():
     assert html_text.main_text(page) == "\n".join(["Mill", *PROSE])
 
 
+def test_names_of_elements_do_not_hide_the_article():
+    for first in ("<svg-icon name=x></svg-icon>", "<title-bar>", "<select-all/>"):
+        assert html_text.main_text(f"{first}<article><h1>Mill</h1><p>{PROSE[0]}<p>{PROSE[1]}</article>") == "\n".join(["Mill", *PROSE[:2]])
+    page = (f'<article><h1 id="related-work">Mill</h1><section id="search-algorithms"><h2 class="banner">Wheel</h2><p>{PROSE[0]}</section>'
+            f'<p class="banner-image-caption">The mill.</p><p>{PROSE[1]}<div class="related">Read more</div></article>')
+    assert html_text.main_text(page) == "\n".join(["Mill", "Wheel", PROSE[0], "The mill.", PROSE[1]])
+
+
 def test_headings_and_references_stay():
     assert html_text.main_text(f"<div><h1>Mill</h1><p>{PROSE[0] * 4}</p><ul><li>Wheel<li>Roof</ul></div>") == \
         "\n".join(["Mill", PROSE[0] * 4, "Wheel", "Roof"])
