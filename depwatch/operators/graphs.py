@@ -82,11 +82,13 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, toleranc
     r = s (I - d M^T)^-1 (1/N) 1 for a scalar s, so it is the solution p of
     p = 1/N + d M^T p scaled to sum 1.  The rounds p <- 1/N + d M^T p stop
     when the largest change is below ``tolerance`` (relative to the sum); on a
-    graph without cycles they are exact after the longest path.
+    graph without cycles they are exact after the longest path.  An empty graph has no ranks.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     nodes = nodes.select("node").distinct().checkpoint()
     n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("rank", F.lit(0.0))
     base = 1.0 / n
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     links = (edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))

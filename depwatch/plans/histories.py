@@ -22,10 +22,11 @@ from depwatch.plans.analytics import HOUR, ORDER, failure_runs
 from depwatch.plans.detection import PAYLOAD, sliding_detections
 from depwatch.plans.messages import failure_messages
 from depwatch.plans.streams import _paths
-from depwatch.schemas import TRANSACTION_FIELDS
+from depwatch.schemas import TOPIC_SCHEMA, TRANSACTION_FIELDS
 from depwatch.sources.tables import table_path
 from depwatch.streaming.history import keep_history
 from depwatch.streaming.sources import topic_table_stream
+from depwatch.streaming.store import ReadOffsets, Start
 
 
 def _midnight(day: dt.date, days: int = 0) -> Column:
@@ -35,7 +36,8 @@ def _midnight(day: dt.date, days: int = 0) -> Column:
 
 def detections_table(spark: SparkSession, topic_path: str, output: str | None = None, checkpoint: str | None = None,
                      expiry: str = "idle", timeout_minutes: int = config.STATE_TIMEOUT_MINUTES,
-                     batch_minutes: int = config.BATCH_MINUTES, max_files_per_trigger: int | None = None) -> DataFrame:
+                     batch_minutes: int = config.BATCH_MINUTES, max_files_per_trigger: int | None = None,
+                     backlog: DataFrame | None = None) -> DataFrame:
     """Stream a raw topic through the detector; returns all detections, as ``emitted_rows`` does.
 
     Replies are reduced to the earliest of each address, batch and transaction
@@ -54,7 +56,35 @@ def detections_table(spark: SparkSession, topic_path: str, output: str | None =
 
     # The earliest reply stays the earliest if copies of it arrive.
     stream = topic_table_stream(spark, topic_path, max_files_per_trigger)
-    return D.emitted_rows(keep_history(stream, shape, "address", fold, output, checkpoint, "detections", once=False))
+    return D.emitted_rows(keep_history(stream, shape, "address", fold, output, checkpoint, "detections", once=False,
+                                       backlog=backlog))
+
+
+def detect_from_start(spark: SparkSession, topic_path: str, output: str, checkpoint: str, start: Start = "latest") -> DataFrame:
+    """A detector that skips the backlog: the first run only stores where it starts and returns nothing.
+
+    Every later run detects in what has arrived since then and publishes the new
+    transactions to the topic table ``<output>/completed``, which a late reply corrects.
+    """
+    offsets = ReadOffsets(spark, checkpoint)
+    if offsets.after(-1) is None:
+        offsets.subscribe(spark.read.schema(TOPIC_SCHEMA).parquet(topic_path), start)
+        return spark.createDataFrame([], "address string, batch_start timestamp, transaction string")
+    found = detections_table(spark, topic_path, f"{output}/detections", f"{checkpoint}/stream", backlog=offsets.after(-1))
+    completed_messages(found).write.mode("overwrite").parquet(f"{output}/completed")
+    return found.select("address", "batch_start", "transaction")
+
+
+#: When the registered detector was first started.
+STARTED_AT = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
+
+
+def detect_from_latest(spark: SparkSession, tables_dir: str, started_at: dt.datetime = STARTED_AT) -> DataFrame:
+    """Detection over what reached the raw topic after the detector was first started."""
+    output, checkpoint = _paths(spark, "detect-from-latest", None, None)
+    for _ in ("the first start", "the next run"):
+        found = detect_from_start(spark, table_path(tables_dir, "raw_messages"), output, checkpoint, started_at)
+    return found
 
 
 def completed_messages(detections: DataFrame, topic: str = config.COMPLETED_TOPIC) -> DataFrame:

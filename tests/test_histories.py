@@ -60,3 +60,19 @@ def test_empty_topic(spark, late_topic, tmp_path):
     late_topic[0].limit(0).write.parquet(f"{tmp_path}/topic")
     for name, (stream, _) in JOBS.items():
         assert stream(spark, f"{tmp_path}/topic", f"{tmp_path}/{name}", f"{tmp_path}/{name} checkpoint").count() == 0
+
+
+def test_detection_that_skips_the_backlog(spark, small_dir, tmp_path):
+    raw = read_table(spark, small_dir, "raw_messages")
+    started_at = dt.datetime(2026, 3, 5)
+    starts = raw.where(F.col("timestamp") >= F.lit(started_at)).groupBy("partition").agg(F.min("offset").alias("start"))
+    raw.join(starts, "partition").where("offset >= start").select(raw.columns).write.parquet(f"{tmp_path}/raw_messages.parquet")
+    want = rows_of_spark(detection.detect_with_idle_expiry(spark, str(tmp_path)))
+    assert rows_of_spark(histories.detect_from_latest(spark, small_dir)) == want != []
+
+    topic, run = f"{tmp_path}/topic", lambda: histories.detect_from_start(spark, f"{tmp_path}/topic", f"{tmp_path}/o", f"{tmp_path}/c")
+    raw.join(starts, "partition").where("offset < start").select(raw.columns).write.parquet(topic)
+    assert run().isEmpty() and run().isEmpty()
+    spark.read.parquet(f"{tmp_path}/raw_messages.parquet").coalesce(1).write.mode("append").parquet(topic)
+    assert rows_of_spark(run()) == rows_of_spark(run()) == want
+    assert spark.read.parquet(f"{tmp_path}/o/completed").count() == len(want)
