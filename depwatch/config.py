@@ -20,6 +20,8 @@ READ_TIMEOUT_MS = 1000
 REQUESTS_IN_FLIGHT = 32
 # Length of one detection batch when a topic is replayed by time.
 BATCH_MINUTES = 10
+# Days of an address's replies that one fold of a batch replay holds.
+FOLDED_DAYS = 28
 # How long detector state for an address lives without new activity.
 STATE_TIMEOUT_MINUTES = 60
 # Per-trigger cap on offsets read from a topic.

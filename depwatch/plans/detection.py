@@ -35,10 +35,14 @@ def batched_counting_rows(spark: SparkSession, tables_dir: str,
 
 def _new_transactions(spark: SparkSession, tables_dir: str, expiry: str = "none",
                       timeout_minutes: int = config.STATE_TIMEOUT_MINUTES,
-                      initial_state: DataFrame | None = None) -> DataFrame:
+                      range_days: int = config.FOLDED_DAYS) -> DataFrame:
+    """Detections over the whole topic, folded ``range_days`` at a time; a shorter topic needs one fold."""
     rows = batched_counting_rows(spark, tables_dir)
-    folded = D.detect(rows, PAYLOAD, expiry=expiry, timeout_minutes=timeout_minutes, initial_state=initial_state)
-    return D.emitted_rows(folded)
+    times = read_table(spark, tables_dir, "raw_messages").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).first()
+    if times["first"] is None or times["last"] - times["first"] < dt.timedelta(days=range_days):
+        return D.emitted_rows(D.detect(rows, PAYLOAD, expiry=expiry, timeout_minutes=timeout_minutes))
+    found, _ = D.detect_by_range(rows, work_dir(spark, "detections"), PAYLOAD, expiry, timeout_minutes, range_minutes=range_days * 24 * 60)
+    return found
 
 
 def detect_new_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

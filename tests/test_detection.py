@@ -80,3 +80,10 @@ def test_written_tables_survive_a_rerun(spark, small_dir, tmp_path):
     once = collection.collect_round(spark, small_dir, output=str(tmp_path / "topics")).count()
     assert once == read_table(spark, small_dir, "watchlist").count()
     assert collection.collect_round(spark, small_dir, output=str(tmp_path / "topics")).count() == 2 * once
+
+
+def test_long_topics_are_folded_by_ranges(spark, small_dir):
+    for expiry in ("none", "idle", "cancel_on_repeat"):
+        whole = P._new_transactions(spark, small_dir, expiry)
+        ranges = P._new_transactions(spark, small_dir, expiry, range_days=2).select(whole.columns)
+        assert whole.count() > 0 and whole.exceptAll(ranges).isEmpty() and ranges.exceptAll(whole).isEmpty()
