@@ -5,7 +5,7 @@ Subpackages:
 * ``functions``: column functions (status parsing, message shaping, index naming).
 * ``operators``: DataFrame operators (topic decoding, detection, lookups, graphs).
 * ``sources`` / ``sinks``: tables, topics, status files and their writers.
-* ``streaming``: Structured Streaming jobs (detection, mirroring, indexing, alerts).
+* ``streaming``: sources, stores and state that streaming jobs share.
 * ``plans``: complete jobs, each a function of ``(spark, tables_dir)``.
 """
 
