@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from depwatch import config, sql
 from depwatch.functions.messages import as_text, document_id
-from depwatch.functions.status import FAILURE_PREFIX, counting_status, field_absent, is_json_object, with_status
+from depwatch.functions.status import FAILURE_PREFIX, field_absent, is_json_object, with_status
 from depwatch.operators.topics import POSITION
 from depwatch.plans.messages import failure_messages
 from depwatch.schemas import STATUS_FIELDS
@@ -201,10 +201,10 @@ def split_topic(spark: SparkSession, topic_path: str, output: str | None = None,
     return reduce(DataFrame.unionByName, [written(spark, f"{output}/{name}", schema) for name in names])
 
 
-def written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table that a stream's steps have written so far, empty before the first one."""
+def written(spark: SparkSession, path: str, schema: str, part: str = "step") -> DataFrame:
+    """The table that the steps or runs of a job have written so far, empty before the first one."""
     try:
-        return spark.read.schema(f"{schema}, step long").parquet(path).drop("step")
+        return spark.read.schema(f"{schema}, {part} string").parquet(path).drop(part)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -6,20 +6,25 @@ ranges (``OFFSET_BUCKET`` offsets each) so a partition is never one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depwatch import config
-from depwatch.functions.messages import as_text, floor_time
+from depwatch.functions.messages import as_text, encode_transaction, floor_time
 from depwatch.operators import sequence as Q
 from depwatch.operators.topics import POSITION, counting_rows, unique_messages
 from depwatch.plans.analytics import decimal_number
+from depwatch.plans.streams import written
+from depwatch.schemas import TRANSACTION_FIELDS
 from depwatch.session import work_dir
 from depwatch.sources.tables import read_table, table_path
 from depwatch.streaming.sources import topic_table_stream
 from depwatch.streaming.store import store_new_messages
 
 OFFSET_BUCKET = 1 << 16
+TOPIC = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,6 +97,34 @@ def reconcile_completed_topic(spark: SparkSession, tables_dir: str) -> DataFrame
         F.sum(F.when(F.col("replies") == 0, F.col("published")).otherwise(0)).alias("unbacked"))
 
 
+def backfill_completed_topic(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Publish each completed transaction that the completed topic lacks; returns what this run published.
+
+    The messages are appended to the topic table ``<output>/completed``, which
+    counts as part of the topic, so a second run publishes nothing.
+    """
+    output = output or work_dir(spark, "backfill")
+    run, added = uuid.uuid4().hex, f"{output}/completed"
+    names = {"withdraw": "withdraw", "incomingCoin": "incoming_coin", "incomingType": "incoming_type", "outgoingCoin": "outgoing_coin",
+             "outgoingType": "outgoing_type", "transactionURL": "transaction_url"}
+    published = read_table(spark, tables_dir, "completed_messages").select(*POSITION, "timestamp", "key", "value")
+    # Both topics meet by address and transaction, where null is a value; only the earliest reply of a pair is shuffled.
+    order = ["timestamp", "partition", "offset"]
+    replies = counting_rows(read_table(spark, tables_dir, "raw_messages")).select(
+        "address", "transaction", F.struct(*order, "status", *names).alias("reply"))
+    known = counting_rows(published.unionByName(written(spark, added, TOPIC, "run"))) \
+        .select("address", "transaction", F.lit(True).alias("known"))
+    missing = (replies.unionByName(known, allowMissingColumns=True).groupBy("address", "transaction")
+               .agg(F.min("reply").alias("reply"), F.max("known").alias("known")).where("known is null")
+               .select("address", "transaction", "reply.*"))
+    missing.write.parquet(f"{output}/rows/run={run}")
+    missing = spark.read.parquet(f"{output}/rows/run={run}")
+    value = encode_transaction(F.struct(*TRANSACTION_FIELDS)).cast("binary")
+    missing.select(F.lit(None).cast("binary").alias("key"), value.alias("value"), F.lit(config.COMPLETED_TOPIC).alias("topic"), *order) \
+        .write.parquet(f"{added}/run={run}")
+    return missing.select("address", "transaction", *[F.col(f).alias(name) for f, name in names.items()])
+
+
 def stream_late_rows(spark: SparkSession, tables_dir: str, batch_minutes: int = config.BATCH_MINUTES) -> DataFrame:
     """Streamed raw messages that arrived after their batch of message time was folded, and how late they were."""
     root = work_dir(spark, "late-rows")
