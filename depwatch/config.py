@@ -10,6 +10,8 @@ from __future__ import annotations
 RAW_TOPIC = "raw_deposit_status"
 # Topic that receives newly detected completed transactions.
 COMPLETED_TOPIC = "completed_deposits"
+# Topic that receives corrections of earlier detections.
+CORRECTIONS_TOPIC = "corrected_deposits"
 # Prefix of the status service; the address is appended without escaping.
 LOOKUP_URL_PREFIX = "https://deposit-lookup.example/v2/status/"
 # Attempts per address and round (the first request plus immediate retries).

@@ -16,15 +16,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depwatch import config, sql
-from depwatch.functions.messages import encode_transaction, utc_day
+from depwatch.functions.messages import encode_transaction, floor_time, utc_day
 from depwatch.operators import detect as D
-from depwatch.operators.topics import counting_rows, unique_messages
+from depwatch.operators import sequence as Q
+from depwatch.operators.topics import POSITION, counting_rows, unique_messages
 from depwatch.schemas import TRANSACTION_FIELDS
 from depwatch.session import work_dir
+from depwatch.sinks.topics import publish_by_topic
 from depwatch.sources.tables import read_table
 
 PAYLOAD = ("incomingCoin", "incomingType", "outgoingCoin", "withdraw", "outgoingType",
            "status", "transactionURL")
+# Offsets of a topic partition that one task scans in order.
+OFFSETS_AT_ONCE = 1 << 16
 
 
 def batched_counting_rows(spark: SparkSession, tables_dir: str,
@@ -35,9 +39,12 @@ def batched_counting_rows(spark: SparkSession, tables_dir: str,
 
 def _new_transactions(spark: SparkSession, tables_dir: str, expiry: str = "none",
                       timeout_minutes: int = config.STATE_TIMEOUT_MINUTES,
-                      range_days: int = config.FOLDED_DAYS) -> DataFrame:
-    """Detections over the whole topic, folded ``range_days`` at a time; a shorter topic needs one fold."""
-    rows = batched_counting_rows(spark, tables_dir)
+                      range_days: int = config.FOLDED_DAYS, only: DataFrame | None = None) -> DataFrame:
+    """Detections over the whole topic, folded ``range_days`` at a time; a shorter topic needs one fold.
+
+    ``only`` stands for the counting rows to detect in, if not all of the topic's.
+    """
+    rows = batched_counting_rows(spark, tables_dir) if only is None else only
     times = read_table(spark, tables_dir, "raw_messages").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).first()
     if times["first"] is None or times["last"] - times["first"] < dt.timedelta(days=range_days):
         return D.emitted_rows(D.detect(rows, PAYLOAD, expiry=expiry, timeout_minutes=timeout_minutes))
@@ -192,6 +199,36 @@ def daily_new_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_positions(messages: DataFrame, batch_minutes: int = config.BATCH_MINUTES) -> DataFrame:
+    """Positions of messages that reached their partition after one from a later batch."""
+    rows = unique_messages(messages.select(*POSITION, "timestamp")).withColumn("range", F.floor(F.col("offset") / F.lit(OFFSETS_AT_ONCE)))
+    rows = Q.running_max_before(rows, ["topic", "partition"], ["offset"], "range", "timestamp", "latest")
+    return rows.where(floor_time(F.col("latest"), batch_minutes) > floor_time(F.col("timestamp"), batch_minutes)).select(*POSITION)
+
+
+def correct_late_detections(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """What late replies change in the detections: transactions ``missed`` without them, and reports to be ``withdrawn``.
+
+    Detection is repeated with and without late replies, but only for addresses
+    that have some.  The corrections go to a topic table of their own,
+    ``<output>/messages``, keyed by address; ``output`` must be a new folder.
+    """
+    output = output or work_dir(spark, "corrections")
+    late = late_positions(read_table(spark, tables_dir, "raw_messages")).withColumn("late", F.lit(True))
+    rows = batched_counting_rows(spark, tables_dir).join(late, POSITION, "left").checkpoint()
+    concerned = rows.where("late").select(F.col("address").alias("_address")).distinct()
+    rows = rows.join(concerned, rows["address"].eqNullSafe(concerned["_address"]), "left_semi")
+    key = ["address", "batch_start", "transaction"]
+    found = lambda only, change: _new_transactions(spark, tables_dir, only=only).select(*key, F.lit(change).alias("change"))
+    both = found(rows, "missed").unionByName(found(rows.where("late is null"), "withdrawn"))
+    (both.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min("change").alias("change")).where("n = 1").drop("n")
+     .write.parquet(f"{output}/rows"))
+    corrections = spark.read.parquet(f"{output}/rows")
+    publish_by_topic(corrections.select(F.col("address").cast("binary").alias("key"), F.to_json(F.struct("*")).cast("binary").alias("value"),
+                                        F.lit(config.CORRECTIONS_TOPIC).alias("topic")), f"{output}/messages")
+    return corrections
+
+
 def state_size_by_day(spark: SparkSession, tables_dir: str, output: str | None = None,
                       timeout_minutes: int = config.STATE_TIMEOUT_MINUTES) -> DataFrame:
     """Addresses and ids in the detector's state at the end of each day, for every expiry mode.
