@@ -13,8 +13,8 @@ highest inner product with a query is then the smallest distance to it.
 * Each cell is searched on its own and returns its best k for each query that
   came; the best k of these are the answer.
 
-Large cells are cut into blocks, so a vector that fills a cell with copies keeps
-no task longer than others.  On data without structure the bounds rule nothing
+Large cells are cut into blocks, and so are the queries, so a vector that fills a
+cell with copies keeps no task longer than others and no task holds all queries.  On data without structure the bounds rule nothing
 out and all cells are searched, which an exact answer then needs.
 """
 
@@ -33,6 +33,8 @@ from depwatch.llm.storage import stored
 PIVOTS = 64
 #: Vectors that one task searches at most, on average.
 BLOCK_ROWS = 100_000
+#: Queries that one task holds at most, on average.
+QUERY_ROWS = 100_000
 SCORES_AT_ONCE = 1 << 22
 
 
@@ -120,7 +122,8 @@ def top_inner_products(rows: DataFrame, is_query, k: int = 5, pivots: int = PIVO
     vec_id.  Ranks start at 1 and ties go to the smaller vec_id.  Vectors that
     are null or hold a null or non-finite component take no part; shorter
     vectors count as if zeros followed.  Rows that share a vec_id are never each
-    other's neighbours.  A query has fewer rows if there are fewer candidates.
+    other's neighbours, and one of them stands for the query.  A query has fewer
+    rows if there are fewer candidates.
     """
     vectors = stored(whole_vectors(rows), "vectors")
     sizes = vectors.agg(F.max(F.length("vector"))).first()[0]
@@ -172,9 +175,14 @@ def top_inner_products(rows: DataFrame, is_query, k: int = 5, pivots: int = PIVO
         return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], columns))).astype("int64")
 
     spread = F.element_at(F.lit(blocks.tolist()), (F.col("cell") + 1).cast("int"))
-    dealt = data.select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), spread).alias("block"))
-    queries = vectors.where(is_query).mapInArrow(sent, "vec_id long, vector binary, cell long, block long")
-    found = (dealt.groupBy("cell", "block").cogroup(queries.groupBy("cell", "block"))
+    asked = stored(vectors.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
+    parts = max(1, -(-asked.count() // QUERY_ROWS))
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
+    dealt = data.select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), spread).alias("block"), every_part)
+    queries = (asked.mapInArrow(sent, "vec_id long, vector binary, cell long, block long")
+               .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")))
+    where = ["cell", "block", "part"]
+    found = (dealt.groupBy(*where).cogroup(queries.groupBy(*where))
              .applyInPandas(search, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

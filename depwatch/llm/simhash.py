@@ -6,17 +6,20 @@ are linked, and linked documents form groups.
 
 Finding all links exactly:
 
-* The bits are dealt into segments.  Two fingerprints within ``max_bits`` of
-  each other differ by at most ``max_bits // segments`` in one segment at
-  least, so each segment gets a vantage-point tree with that small radius.
-* A tree level compares the segment with a vantage point and sends the
+* The bits are dealt into six parts, and each pair of parts gets a vantage-point
+  tree.  Two fingerprints within ``max_bits`` of each other are close on one pair
+  at least: equal for up to four bits, within a small radius for more.
+* A tree level compares the pair's bits with a vantage point and sends the
   fingerprint to the near or the far side.  By the triangle inequality, a
   partner can be on the other side only if the distance lies within the radius
   of the boundary; only then a copy visits the other side too.  All other
-  branches are pruned.
+  branches are pruned.  With radius 0 nothing crosses, so a fingerprint has
+  fifteen copies, however many there are in all.
 * Each leaf is one shard.  It compares the fingerprints at home there with all
   of its visitors on all 64 bits and returns a spanning set of the links, so a
   group of thousands of near copies yields rows in proportion to its size.
+* A leaf with too many fingerprints is cut into blocks, and each pair of blocks
+  is compared on its own, so no task holds more than two blocks.
 
 Exact copies share a fingerprint and take part once.  Leaves grow with the
 number of distinct fingerprints that differ by a few bits, never with the
@@ -27,6 +30,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -40,7 +44,9 @@ from depwatch.operators.graphs import connected_components
 
 HASH_SEED = 42
 #: Distinct fingerprints that a leaf of a tree holds on average.
-LEAF_ROWS = 512
+LEAF_ROWS = 1024
+#: Fingerprints in one block of a larger leaf, about.
+BLOCK_ROWS = 1 << 14
 SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -75,15 +81,17 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 class Forest:
-    """One vantage-point tree for each segment of the bits; all nodes of a level share a vantage point."""
+    """One vantage-point tree for each pair of ``parts`` of the bits; all nodes of a level share a vantage point."""
 
-    def __init__(self, max_bits: int, levels: int, segments: int = 3, seed: int = 7):
+    def __init__(self, max_bits: int, levels: int, parts: int = 6, seed: int = 7):
         rng = np.random.default_rng(seed)
-        order = rng.permutation(64)
-        self.radius = max_bits // segments
-        self.masks = [np.bitwise_or.reduce(np.left_shift(np.uint64(1), part.astype(np.uint64)))
-                      for part in np.array_split(order, segments)]
-        self.points = rng.integers(0, 1 << 64, size=(segments, levels), dtype=np.uint64)
+        dealt = [np.bitwise_or.reduce(np.left_shift(np.uint64(1), part.astype(np.uint64)))
+                 for part in np.array_split(rng.permutation(64), parts)]
+        self.masks = [a | b for a, b in combinations(dealt, 2)]
+        # What the two closest parts differ by at most, with the differing bits spread evenly.
+        each, rest = divmod(max_bits, parts)
+        self.radius = 2 * each + (rest == parts - 1)
+        self.points = rng.integers(0, 1 << 64, size=(len(self.masks), levels), dtype=np.uint64)
 
     def shards(self, prints: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each tree: its number, row numbers, their leaves, and whether the row is at home there."""
@@ -124,6 +132,18 @@ def leaf_links(nodes: np.ndarray, prints: np.ndarray, home: np.ndarray, max_bits
     return links
 
 
+def in_blocks(placed: DataFrame) -> DataFrame:
+    """``placed`` with ``low`` and ``high``: the pairs of blocks of its shard that a row takes part in.
+
+    Shards of up to BLOCK_ROWS rows have one block.
+    """
+    large = stored(placed.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")).where("blocks > 1"), "large-shards")
+    cut = placed.join(large, "shard", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    return (cut.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select("shard", "node", "fingerprint", "home", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -150,9 +170,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
                            leaf["home"].to_numpy(), max_bits)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    links = (distinct.where(F.col("node").isNotNull()).select("node", "fingerprint")
-             .mapInArrow(to_shards, "shard long, node long, fingerprint long, home boolean")
-             .groupBy("shard").applyInPandas(solve, "a long, b long"))
+    placed = (distinct.where(F.col("node").isNotNull()).select("node", "fingerprint")
+              .mapInArrow(to_shards, "shard long, node long, fingerprint long, home boolean"))
+    links = in_blocks(placed).groupBy("shard", "low", "high").applyInPandas(solve, "a long, b long")
     groups = connected_components(links)
     classes = (distinct.join(groups, "node", "left")
                .select("fingerprint", F.coalesce("component", "node").alias("component_id")))

@@ -54,8 +54,10 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_near_duplicate_groups_match_all_pairs(docs, texts, monkeypatch):
+@pytest.mark.parametrize("block_rows", [10_000, 3])
+def test_near_duplicate_groups_match_all_pairs(docs, texts, monkeypatch, block_rows):
     monkeypatch.setattr(simhash, "LEAF_ROWS", 8)  # several levels of the trees
+    monkeypatch.setattr(simhash, "BLOCK_ROWS", block_rows)
     prints = [plain_fingerprint(t) for t in texts]
     group = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
@@ -67,20 +69,23 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, monkeypatch):
     assert len(set(group)) < len(texts) - 30
 
 
-def test_trees_bring_every_near_pair_together():
+@pytest.mark.parametrize("bits", [1, 4, 5, 8])
+def test_trees_bring_every_near_pair_together(bits):
     rng = np.random.default_rng(1)
     left = rng.integers(0, 1 << 64, 3000, dtype=np.uint64)
-    flips = np.array([np.bitwise_or.reduce(np.uint64(1) << rng.choice(64, 4, replace=False).astype(np.uint64))
+    flips = np.array([np.bitwise_or.reduce(np.uint64(1) << rng.choice(64, bits, replace=False).astype(np.uint64))
                       for _ in left])
     prints = np.concatenate([left, left ^ flips])
-    met = np.zeros(len(left), dtype=bool)
-    for _, row, leaf, home in simhash.Forest(4, levels=7).shards(prints):
+    met, copies = np.zeros(len(left), dtype=bool), 0
+    for _, row, leaf, home in simhash.Forest(bits, levels=7).shards(prints):
         at = defaultdict(lambda: (set(), set()))
+        copies += len(row)
         for r, x, h in zip(row.tolist(), leaf.tolist(), home.tolist()):
             at[x][h].add(r)
         for visitors, homes in at.values():
             met[[r % 3000 for r in homes if (r + 3000) % 6000 in homes or (r + 3000) % 6000 in visitors]] = True
     assert met.all()
+    assert bits > 4 or copies == 15 * len(prints)
 
 
 # Quality rules
@@ -268,6 +273,7 @@ def test_quality_of_held_out_texts(spark, mid_dir, no_docs):
 @pytest.mark.parametrize("clustered", [False, True])
 def test_nearest_vectors_match_brute_force(spark, clustered, monkeypatch):
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 5)
     rng = np.random.default_rng(3)
     x = rng.normal(size=(600, 8)) * (0.02 if clustered else 1)
     if clustered:
@@ -286,6 +292,8 @@ def test_nearest_vectors_match_brute_force(spark, clustered, monkeypatch):
     few = nearest.top_inner_products(table.where("vec_id < 3 or vec_id >= 1000"), F.col("vec_id") % 50 == 0)
     assert few.count() == 2
     assert nearest.top_inner_products(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+    twice = nearest.top_inner_products(table.union(table.where("vec_id = 0")), F.col("vec_id") == 0).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in twice) == [(n, *want[0, n]) for n in range(1, 6)]
 
 
 # Licences
