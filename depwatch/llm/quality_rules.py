@@ -34,6 +34,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 #: kept few, so that they stay easy to isolate.
 GOOD_ROWS, BAD_SHARE = 4000, 0.04
 TREES, ROWS_PER_TREE = 100, 256
+#: Mean characters of a word in prose of languages that put spaces between words, and the factor by which it varies.
+USUAL_LENGTH, USUAL_FACTOR = 5.5, 1.65
 
 
 def words_in_repeated_windows(words: list[bytes], window: int = WINDOW) -> int:
@@ -85,11 +87,18 @@ def with_rule_counts(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
 
 
 def features(counts: dict[str, np.ndarray]) -> np.ndarray:
-    """What the forest splits on: rates, so that a long text is no anomaly."""
+    """What the forest splits on: rates, so that a long text is no anomaly.
+
+    Repeated lines count with repeated windows, which short lines between others
+    don't fill.  Mean word lengths near the usual one are all alike, so that only
+    extreme ones stand out.
+    """
     words = np.maximum(counts["n_words"], 1)
+    length = np.maximum(counts["word_chars"], 1) / words
     return np.column_stack([
-        np.log1p(100 * counts["n_symbols"] / words), counts["n_repeat_words"] / words, counts["n_echo_words"] / words,
-        counts["n_upper"] / np.maximum(counts["word_chars"], 1)])
+        np.log1p(100 * counts["n_symbols"] / words), (counts["n_repeat_words"] + counts["n_dup_lines"]) / words,
+        counts["n_echo_words"] / words, counts["n_upper"] / np.maximum(counts["word_chars"], 1),
+        np.maximum(np.abs(np.log(length / USUAL_LENGTH)) - math.log(USUAL_FACTOR), 0)])
 
 
 class IsolationForest:

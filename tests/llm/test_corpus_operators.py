@@ -117,6 +117,17 @@ def test_anomalies_go_and_labelled_good_texts_stay(spark, small_dir, no_docs):
     assert (alone.kept == ~alone.base_failed).all()
 
 
+def test_repeated_lines_and_odd_words_are_anomalies(spark, data_root):
+    # Made-up texts: the same line between different ones, very long words, single letters, and plain prose.
+    odd = ["\n".join(f"Point {k} of the list has number {k * k}\nRead more" for k in range(20)),
+           " ".join("x" * 60 + str(k) for k in range(60)), " ".join("abcdefghijklmnopqrstuvw"),
+           "The boats came back before noon, and the whole village went down to the shore to help with the nets."]
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    table = docs.select("doc_id", "text").union(spark.createDataFrame([(-k, t) for k, t in enumerate(odd, 1)], "doc_id long, text string"))
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(table, labels).where("doc_id < 0").collect()}
+    assert kept == {-1: False, -2: False, -3: False, -4: True}
+
+
 # Packing
 
 
