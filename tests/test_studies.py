@@ -98,3 +98,12 @@ def test_mentions_count_whole_words_anywhere(spark, tmp_path):
     assert sorted(map(tuple, found)) == [("Ab1", "raw", 0, 0, True, True), ("Ab1", "raw", 0, 1, True, True),
                                          ("Ab1", "raw", 0, 5, True, False), ("Ab1", "raw", 0, 9, False, True)]
     assert read_table(spark, str(tmp_path), "raw_messages").count() == 6
+
+
+def test_empty_tables(spark, small_dir, tmp_path):
+    for name in ("raw_messages", "completed_messages", "index_docs", "watchlist"):
+        read_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (studies.value_deposits_in_btc, studies.gather_address_evidence, detection.correct_late_detections,
+                notices.notify_watchlists):
+        assert job(spark, str(tmp_path)).count() == 0
+    assert {tuple(r)[1:] for r in studies.poll_interval_study(spark, str(tmp_path)).collect()} == {(0, 0, 0, None)}
