@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from depwatch.operators.offsets import outside
+from depwatch.operators.offsets import after_start
 from depwatch.streaming.runner import run_available
 from depwatch.streaming.store import ReadOffsets
 
@@ -96,15 +96,15 @@ def keep_history(messages: DataFrame, shape: Callable[[DataFrame], DataFrame], k
 
     ``shape`` turns messages into rows with ``key`` and ``day``.  With ``once`` they
     keep topic, partition and offset, and each message is taken once; without it,
-    copies of a message must not change the results.  Messages in the offset ranges
-    of ``backlog`` take no part.
+    copies of a message must not change the results.  Messages in ``backlog``, the
+    ranges that a subscription skips, take no part.
     """
     spark, offsets = messages.sparkSession, ReadOffsets(messages.sparkSession, checkpoint)
     nothing = shape(spark.createDataFrame([], messages.schema))
     history = History(spark, output, key, fold, nothing.schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch = batch if backlog is None else outside(batch, backlog)
+        batch = batch if backlog is None else after_start(batch, backlog)
         history.add(offsets.new(shape(batch), batch_id) if once else shape(batch), batch_id)
         if once:
             offsets.add(batch, batch_id)
