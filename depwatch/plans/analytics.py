@@ -196,7 +196,7 @@ def first_complete_after_watch(spark: SparkSession, tables_dir: str) -> DataFram
             .groupBy("address", "hour").agg(F.min("hour_first").alias("hour_first")))
     later = Window.partitionBy("address").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     grid = grid.select("address", "hour", F.min("hour_first").over(later).alias("later_first"))
-    out = (entries.join(grid, ["address", "hour"], "left")
+    out = (entries.join(grid.hint("merge"), ["address", "hour"], "left")
            .select("address", "added_at", F.coalesce("same_first", "later_first").alias("first_complete")))
     wait = (F.unix_micros("first_complete") - F.unix_micros("added_at")) / F.lit(1_000_000.0)
     return out.withColumn("wait_seconds", wait)
