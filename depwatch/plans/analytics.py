@@ -141,7 +141,7 @@ def stale_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = Q.previous_row(rows, ["address"], ORDER, "hour", ["transaction"])
     first_seen = (rows.groupBy("address", "transaction").agg(F.min(F.struct(*ORDER)).alias("_first"))
                   .select(F.col("address").alias("_fa"), F.col("transaction").alias("_ft"), "_first"))
-    joined = rows.join(first_seen, rows["address"].eqNullSafe(first_seen["_fa"])
+    joined = rows.join(first_seen.hint("merge"), rows["address"].eqNullSafe(first_seen["_fa"])
                        & rows["transaction"].eqNullSafe(first_seen["_ft"]), "inner")
     is_first = F.struct(*[F.col(c) for c in ORDER]) == F.col("_first")
     stale = F.col("has_prev") & ~F.col("transaction").eqNullSafe(F.col("prev_transaction")) & ~is_first
