@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depwatch import config
-from depwatch.functions.messages import as_text, encode_transaction, floor_time, utc_day
+from depwatch.functions.messages import as_text, encode_transaction, utc_day
 from depwatch.functions.status import counting_status
 from depwatch.operators import detect as D
-from depwatch.operators import sequence as Q
 from depwatch.operators.topics import POSITION, counting_rows
-from depwatch.plans.analytics import HOUR, ORDER, failure_runs
+from depwatch.plans.analytics import ORDER, failure_runs
 from depwatch.plans.detection import PAYLOAD, sliding_detections
 from depwatch.plans.messages import failure_messages
 from depwatch.plans.streams import _paths
@@ -139,6 +138,37 @@ def stream_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failure_alerts_table(spark, table_path(tables_dir, "raw_messages"))
 
 
+def sessions_of_day(rows: DataFrame, before: DataFrame | None, day: dt.date, gap_minutes: int) -> DataFrame:
+    """A day's sessions, and those that may go on the next day as one row per transaction (``n`` is not null).
+
+    ``before`` comes from the day before.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    # ``first`` is where a session so far began.
+    replies = rows.select("address", "transaction", "timestamp", F.col("timestamp").alias("first"), F.lit(1).cast("long").alias("n"))
+    if before is not None:
+        replies = replies.unionByName(before.where("n is not null").select(*replies.columns))
+    # Replies in one slot as long as the gap belong to one session, so only slots need to be put in order.
+    slot = F.floor(F.unix_micros("timestamp") / F.lit(gap_minutes * 60_000_000)).cast("long")
+    slots = replies.groupBy("address", slot.alias("slot"), "transaction").agg(
+        F.min("first").alias("first"), F.min("timestamp").alias("since"), F.max("timestamp").alias("last"), F.sum("n").alias("n"))
+    in_order = Window.partitionBy("address").orderBy("slot")
+    slots = (slots.withColumn("before", F.max("last").over(in_order.rangeBetween(Window.unboundedPreceding, -1)))
+             .withColumn("since", F.min("since").over(Window.partitionBy("address", "slot"))))
+    begins = F.col("before").isNull() | (F.col("since") >= F.col("before") + gap)
+    named = (slots.withColumn("session", F.max(F.when(begins, F.col("slot"))).over(in_order))
+             .groupBy("address", "session", "transaction")
+             .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")))
+    sessions = named.groupBy("address", "session").agg(
+        F.min("first").alias("session_start"), (F.max("last") + gap).alias("session_end"), F.sum("n").alias("messages"),
+        F.count("transaction").alias("distinct_transactions"))
+    whole = Window.partitionBy("address", "session")
+    left = (named.select("address", "transaction", "n", F.min("first").over(whole).alias("first"), F.max("last").over(whole).alias("timestamp"))
+            .where(F.col("timestamp") + gap > _midnight(day, 1)))
+    today = sessions.where(F.col("session_end") - gap >= _midnight(day)).drop("session")
+    return today.unionByName(left, allowMissingColumns=True)
+
+
 def activity_sessions_table(spark: SparkSession, topic_path: str, output: str | None = None, checkpoint: str | None = None,
                             gap_minutes: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a raw topic; returns session windows of completed replies per address, closed by ``gap_minutes`` of silence.
@@ -146,7 +176,6 @@ def activity_sessions_table(spark: SparkSession, topic_path: str, output: str |
     A day leaves the next one the sessions that may go on, as one row per transaction.
     """
     output, checkpoint = _paths(spark, "sessions", output, checkpoint)
-    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
     def shape(messages: DataFrame) -> DataFrame:
         texts = messages.select(*POSITION, "timestamp", as_text(F.col("value")).alias("value_text"))
@@ -154,25 +183,7 @@ def activity_sessions_table(spark: SparkSession, topic_path: str, output: str |
                 .select(*POSITION, "timestamp", "s.address", "s.transaction", utc_day(F.col("timestamp")).alias("day")))
 
     def fold(rows: DataFrame, before: DataFrame | None, day: dt.date) -> DataFrame:
-        # Replies of the same time and transaction are counted together; ``first`` is where a session so far began.
-        replies = (rows.groupBy("address", "transaction", "timestamp").agg(F.count(F.lit(1)).alias("n"))
-                   .withColumn("first", F.col("timestamp")))
-        if before is not None:
-            replies = replies.unionByName(before.where("n is not null").select(*replies.columns))
-        replies = replies.withColumn("hour", floor_time(F.col("timestamp"), HOUR))
-        replies = Q.previous_row(replies, ["address"], ["timestamp", "transaction"], "hour", ["timestamp"])
-        begins = ~F.col("has_prev") | (F.col("timestamp") >= F.col("prev_timestamp") + gap)
-        replies = Q.running_total(replies, ["address"], ["timestamp", "transaction"], "hour", begins.cast("long"), "session")
-        named = replies.groupBy("address", "session", "transaction").agg(
-            F.min("first").alias("first"), F.max("timestamp").alias("last"), F.sum("n").alias("n"))
-        sessions = named.groupBy("address", "session").agg(
-            F.min("first").alias("session_start"), (F.max("last") + gap).alias("session_end"), F.sum("n").alias("messages"),
-            F.count("transaction").alias("distinct_transactions"))
-        may_go_on = sessions.where(F.col("session_end") > _midnight(day, 1)).select(
-            "address", "session", F.col("session_start").alias("first"), (F.col("session_end") - gap).alias("timestamp"))
-        left = named.drop("first", "last").join(may_go_on, ["address", "session"]).drop("session")
-        today = sessions.where(F.col("session_end") - gap >= _midnight(day)).drop("session")
-        return today.unionByName(left, allowMissingColumns=True)
+        return sessions_of_day(rows, before, day, gap_minutes)
 
     stream = topic_table_stream(spark, topic_path, max_files_per_trigger)
     found = keep_history(stream, shape, "address", fold, output, checkpoint, "activity_sessions")

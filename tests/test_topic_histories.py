@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import defaultdict
 from datetime import timedelta
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from depwatch.plans import analytics, streams, topic_audit
+from depwatch.plans.histories import sessions_of_day
 from tests import model as M
 
 DETAILS = ["withdraw", "incomingCoin", "incomingType", "outgoingType", "transactionURL"]
@@ -112,3 +114,18 @@ def test_rebuilt_index_holds_each_message_once(spark, mid_dir, tmp_path):
     for r in first.itertuples():
         assert r.day == days.get((r.topic, r.partition, r.offset), r.day)
         assert r.index_name == f"{r.topic}-{r.day:%Y.%m.%d}"
+
+
+def test_a_day_of_sessions_orders_slots_instead_of_replies(spark):
+    # Made-up replies: 29 and 30 minutes apart, and one that follows a session of the day before.
+    at = lambda minute: dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    rows = spark.createDataFrame([("a", "t1", at(10)), ("a", "t2", at(39)), ("a", "t2", at(69)), ("b", None, at(5))],
+                                 "address string, transaction string, timestamp timestamp")
+    before = spark.createDataFrame([("a", "t1", 2, at(-50), at(-15))],
+                                   "address string, transaction string, n long, first timestamp, timestamp timestamp")
+    found = sessions_of_day(rows, before, dt.date(2026, 3, 3), 30)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 4
+    minutes = "cast((unix_seconds({}) - unix_seconds(timestamp'2026-03-03 00:00:00+00:00')) / 60 as int)"
+    sessions = found.where("session_start is not null").selectExpr(
+        "address", minutes.format("session_start"), minutes.format("session_end"), "messages", "distinct_transactions")
+    assert sorted(map(tuple, sessions.collect())) == [("a", -50, 69, 4, 2), ("a", 69, 99, 1, 1), ("b", 5, 35, 1, 0)]
