@@ -32,12 +32,9 @@ Batch replay plan (what Spark runs):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depwatch.functions.messages import floor_time
-from depwatch.operators import sequence as Q
-
 ORDER = ("timestamp", "partition", "offset")
 EXPIRY_MODES = ("none", "idle", "cancel_on_repeat")
 
@@ -164,12 +161,12 @@ def state_lifetimes(batches: DataFrame, expiry: str = "none", timeout_minutes: i
     ``batches`` has ``address``, ``batch_start`` and ``ids``, the number of ids that the
     batch emitted.  A state lasts from one emission to the next, or to its deadline (``expired``).
     """
-    batches = batches.withColumn("_hour", floor_time(F.col("batch_start"), 60))
-    numbered = Q.running_total(batches, ["address"], ["batch_start"], "_hour", (F.col("ids") > 0).cast("long"), "state")
-    states = (numbered.groupBy("address", "state")
+    # An address has at most one row for each batch, however busy it is; all steps share one shuffle by address.
+    in_order = lambda column: Window.partitionBy("address").orderBy(column)
+    begun = F.count_if(F.col("ids") > 0).over(in_order("batch_start"))
+    states = (batches.withColumn("state", begun).groupBy("address", "state")
               .agg(F.min("batch_start").alias("since"), F.max("batch_start").alias("last"), F.max("ids").alias("ids"))
-              .withColumn("_hour", floor_time(F.col("since"), 60)))
-    states = Q.next_row(states, ["address"], ["since"], "_hour", ["since"])
+              .withColumn("next_since", F.lead("since").over(in_order("since"))))
     timeout = F.expr(f"INTERVAL {int(timeout_minutes)} MINUTES")
     deadline = {"none": F.lit(None).cast("timestamp"), "idle": F.col("last") + timeout,
                 # A batch of known ids cancels the deadline.

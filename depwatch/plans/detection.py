@@ -247,9 +247,9 @@ def state_size_by_day(spark: SparkSession, tables_dir: str, output: str | None =
                                        range_minutes=7 * 24 * 60)
         if "transaction" not in emitted.columns:
             return spark.createDataFrame([], "day date, expiry string, addresses long, ids long")
-        batches = (named.select("address", "batch_start", F.lit(0).alias("new")).distinct()
+        batches = (named.select("address", "batch_start", F.lit(0).alias("new"))
                    .unionByName(emitted.select("address", "batch_start", F.lit(1).alias("new")))
-                   .groupBy("address", "batch_start").agg(F.sum("new").alias("ids")))
+                   .repartition("address").groupBy("address", "batch_start").agg(F.sum("new").alias("ids")))
         held = D.state_lifetimes(batches, expiry, timeout_minutes)
         # A deadline at midnight still counts for the day before; a batch at midnight belongs to the new day.
         last = utc_day(F.when(F.col("expired"), F.col("until") - F.expr("INTERVAL 1 MICROSECOND")).otherwise(F.col("until")))

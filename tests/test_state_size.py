@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from depwatch.operators import detect as D
 from depwatch.plans import detection
 
 HOUR = dt.timedelta(hours=1)
@@ -56,3 +57,10 @@ def sizes(spark, tmp_path_factory):
 def test_state_sizes_match_a_simulation(sizes, expiry):
     batches, rows = sizes
     assert {r.day: (r.addresses, r.ids) for r in rows if r.expiry == expiry} == plain_sizes(batches, expiry)
+
+
+def test_states_share_one_shuffle_by_address(spark):
+    batches = spark.createDataFrame([], "address string, batch_start timestamp, ids long").repartition("address")
+    for expiry in D.EXPIRY_MODES:
+        plan = D.state_lifetimes(batches, expiry)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") <= 1
