@@ -128,3 +128,12 @@ def test_long_chains_get_one_label(spark):
     chains = [(f"{c}{k:04d}", f"{c}{k + 1:04d}") for c in "ab" for k in range(350)] + [("z", "z"), (None, "a0000")]
     found = connected_components(spark.createDataFrame(chains, "a string, b string")).collect()
     assert {r.node: r.component for r in found} == {f"{c}{k:04d}": f"{c}0000" for c in "ab" for k in range(351)}
+
+
+def test_components_are_joined_without_broadcasts(spark):
+    from depwatch.operators.graphs import bipartite_components
+
+    edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y")], "left string, right string")
+    for labels in bipartite_components(edges, edges.select("left"), edges.select("right")):
+        assert {r.label for r in labels.collect()} == {"a", "c"}  # afterwards the plan shows the joins as they were run
+        assert "BroadcastHashJoin" not in labels._jdf.queryExecution().executedPlan().toString()
