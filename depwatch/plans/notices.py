@@ -19,6 +19,22 @@ KEY = ["list_name", "address", "transaction"]
 NOTICE = "list_name string, address string, transaction string, value string, batch long"
 
 
+def new_notices(batch: DataFrame, watches: DataFrame, told: DataFrame) -> DataFrame:
+    """The notices due for a batch of raw messages that are not among ``told``.
+
+    Watches and earlier notices grow with the topic, so neither is ever broadcast.
+    """
+    texts = batch.select("timestamp", as_text(F.col("value")).alias("text"))
+    named = counting_status(texts, "text", "s").where("s.address is not null and s.transaction is not null")
+    latest = named.groupBy("s.address", "s.transaction").agg(F.max(F.struct("timestamp", "text")).alias("reply"))
+    due = (latest.join(watches.hint("merge"), "address")
+           .where(F.col("since").isNull() | (F.col("reply.timestamp") >= F.col("since")))
+           .select(*KEY, F.col("reply.text").alias("value")))
+    told = told.select([F.col(c).alias(f"_{c}") for c in KEY])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY])
+    return due.join(told.hint("merge"), same, "left_anti")
+
+
 def notify_lists(messages: DataFrame, watchlist: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Append notices for a stream of raw messages; returns all notices so far.
 
@@ -37,14 +53,8 @@ def notify_lists(messages: DataFrame, watchlist: DataFrame, output: str, checkpo
     watches = watchlist.groupBy("list_name", "address").agg(since.alias("since"))
 
     def notify(batch: DataFrame, batch_id: int) -> None:
-        texts = batch.select("timestamp", as_text(F.col("value")).alias("text"))
-        named = counting_status(texts, "text", "s").where("s.address is not null and s.transaction is not null")
-        latest = named.groupBy("s.address", "s.transaction").agg(F.max(F.struct("timestamp", "text")).alias("reply"))
-        due = (latest.join(watches, "address").where(F.col("since").isNull() | (F.col("reply.timestamp") >= F.col("since")))
-               .select(*KEY, F.col("reply.text").alias("value")))
-        told = written(spark, output, NOTICE, "list").where(F.col("batch") < batch_id).select([F.col(c).alias(f"_{c}") for c in KEY])
-        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY])
-        (due.join(told, same, "left_anti").withColumn("list", F.col("list_name"))
+        told = written(spark, output, NOTICE, "list").where(F.col("batch") < batch_id)
+        (new_notices(batch, watches, told).withColumn("list", F.col("list_name"))
          .write.mode("overwrite").partitionBy("list").parquet(f"{output}/batch={batch_id}"))
 
     run_available(messages.writeStream.foreachBatch(notify).option("checkpointLocation", checkpoint).queryName("notify_watchlists"))
