@@ -52,3 +52,9 @@ def test_reason_and_fields(parsed, index):
         assert all(s[f] is None for f in ("status", "address", "incomingCoin", "outgoingCoin"))
     for name, value in fields.items():
         assert s[name] == value
+
+
+def test_json_types_and_reason_are_each_bound_once(spark):
+    texts = spark.range(3).selectExpr("cast(id as string) as text")
+    plan = with_status(texts, "text", "s").select("s.*")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 3 and plan.count("not_json") == 1
