state_size_by_day: fold all expiry modes from one set of batches

Symptom: state_size_by_day reduced, shuffled and gathered the same counting replies again for each of the three expiry modes, and read them again for each mode's state lifetimes.
Evidence: with 1.27 million messages it read 8,382,136 rows and shuffled 494 MB; each mode had its own scans and shuffles of the 861,782 stored batch rows.
Fix: detect_by_range folds several expiry modes from batches gathered once, and takes rows that are already reduced as they are. The lifetimes of all modes read one shuffle, and the first and last batch are noted while the rows are written.
Effect: at 1 GB of input CPU 1308 -> 1002 s, shuffle 6.49 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.13 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 5753 -> 3934 s, shuffle 46.33 -> 14.10 GB, spill 0.00 -> 0.00 GB, read 27.28 -> 12.96 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 1007 -> 839 MB; with hot keys, at 1 GB of input CPU 1317 -> 957 s, shuffle 6.49 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.13 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -57,16 +57,18 @@ def _batches_per_key(earliest: DataFrame, key: str, id_col: str, batch_col: str)
     )
 
 
-def fold_batches(batches: DataFrame, expiry: str = "none", timeout_minutes: int = 60,
+def fold_batches(batches: DataFrame, expiry: str | Column = "none", timeout_minutes: int = 60,
                  initial_ids: Column | None = None, initial_deadline: Column | None = None,
                  id_col: str = "transaction") -> DataFrame:
     """Run the detector over column ``batches`` (sorted ``array<struct<start, items>>``).
 
+    ``expiry`` is one mode, or a column that names each row's mode.
     Adds ``emitted`` (the emitted items in order), ``ids`` (final state),
     ``deadline``, ``last_emit``, ``emissions`` and ``last_batch``.
     """
-    if expiry not in EXPIRY_MODES:
+    if isinstance(expiry, str) and expiry not in EXPIRY_MODES:
         raise ValueError(f"expiry must be one of {EXPIRY_MODES}, got {expiry!r}")
+    mode = F.lit(expiry) if isinstance(expiry, str) else expiry
     start_type = batches.schema["batches"].dataType.elementType["start"].dataType
     timeout = F.expr(f"INTERVAL {int(timeout_minutes)} MINUTES")
     no_ids = F.array().cast("array<string>")
@@ -86,12 +88,7 @@ def fold_batches(batches: DataFrame, expiry: str = "none", timeout_minutes: int
         fresh = F.filter(batch["items"],
                          lambda item: ~F.exists(known, lambda seen: seen.eqNullSafe(item[id_col])))
         has_new = F.size(fresh) > F.lit(0)
-        if expiry == "none":
-            deadline = no_time
-        elif expiry == "idle":
-            deadline = batch["start"] + timeout
-        else:
-            deadline = F.when(has_new, batch["start"] + timeout).otherwise(no_time)
+        deadline = F.when((mode == "idle") | ((mode == "cancel_on_repeat") & has_new), batch["start"] + timeout).otherwise(no_time)
         return F.struct(
             F.when(has_new, F.transform(fresh, lambda item: item[id_col])).otherwise(known).alias("ids"),
             deadline.alias("deadline"),
@@ -198,10 +195,10 @@ def exclude_known(rows: DataFrame, known: DataFrame, key: str = "address", id_co
     return rows.join(pairs, cond, "left_anti")
 
 
-def detect_by_range(rows: DataFrame, output: str, payload: tuple[str, ...] = (), expiry: str = "none",
+def detect_by_range(rows: DataFrame, output: str, payload: tuple[str, ...] = (), expiry: str | tuple[str, ...] = "none",
                     timeout_minutes: int = 60, initial_state: DataFrame | None = None,
                     range_minutes: int = 24 * 60, key: str = "address", id_col: str = "transaction",
-                    batch_col: str = "batch_start") -> tuple[DataFrame, DataFrame]:
+                    batch_col: str = "batch_start", span: tuple[int, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """The detector over a long history, one time range at a time.
 
     Rows are first reduced to the earliest row per (key, batch, id) and
@@ -212,30 +209,41 @@ def detect_by_range(rows: DataFrame, output: str, payload: tuple[str, ...] = (),
     under ``output``; returns
     (emitted rows, final state with ``address``, ``latest_ids``, ``expires_at``).
     The result equals a single fold over the whole history.
+
+    Several ``expiry`` modes are folded from the same batches; both results then
+    have a column ``expiry``.  Rows that are reduced (as ``earliest_per_batch``
+    does) and stored already come with their ``span``, the first and last
+    ``batch_col`` in microseconds, and are not reduced again.
     """
     spark = rows.sparkSession
-    reduced = earliest_per_batch(rows, payload, key, id_col, batch_col).checkpoint()
+    modes = F.explode(F.array(*map(F.lit, [expiry] if isinstance(expiry, str) else expiry)))
+    without = ["expiry"] if isinstance(expiry, str) else []
     micros = F.unix_micros(F.col(batch_col))
-    bounds = reduced.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    state_schema = f"{key} string, latest_ids array<string>, expires_at timestamp"
-    state = (initial_state.select(F.col("address").alias(key), "latest_ids", "expires_at")
-             if initial_state is not None else spark.createDataFrame([], state_schema))
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], f"{key} string"), state
-    width = int(range_minutes) * 60 * 1_000_000
-    start, index = bounds["lo"], 0
-    while start <= bounds["hi"]:
-        end = start + width
-        part = reduced.where((micros >= F.lit(start)) & (micros < F.lit(end)))
-        batches = _batches_per_key(part, key, id_col, batch_col)
-        saved = state.select(F.col(key).alias("_saved_key"), F.array_distinct("latest_ids").alias("_saved_ids"),
-                             F.col("expires_at").alias("_saved_deadline"))
-        joined = batches.join(saved, batches[key].eqNullSafe(saved["_saved_key"]), "left")
-        folded = fold_batches(joined, expiry, timeout_minutes, initial_ids=F.col("_saved_ids"),
-                              initial_deadline=F.col("_saved_deadline"), id_col=id_col).checkpoint()
-        emitted_rows(folded, key).write.mode("overwrite").parquet(f"{output}/range={index}")
-        moved = folded.select(key, F.col("ids").alias("latest_ids"), F.col("deadline").alias("expires_at"))
-        kept = state.join(moved.select(F.col(key).alias("_k")), state[key].eqNullSafe(F.col("_k")), "left_anti")
-        state = kept.unionByName(moved).checkpoint()
-        start, index = end, index + 1
-    return spark.read.parquet(output).drop("range"), state
+    if span is None:
+        rows = earliest_per_batch(rows, payload, key, id_col, batch_col).checkpoint()
+        span = rows.agg(F.min(micros), F.max(micros)).first()
+    start, last = span
+    state = None if initial_state is None else initial_state.select(F.col("address").alias(key), modes.alias("expiry"), "latest_ids", "expires_at")
+    if start is None:
+        nothing = spark.createDataFrame([], f"{key} string, expiry string, latest_ids array<string>, expires_at timestamp")
+        return spark.createDataFrame([], f"{key} string"), (nothing if state is None else state).drop(*without)
+    width, index = int(range_minutes) * 60 * 1_000_000, 0
+    while start <= last:
+        batches = _batches_per_key(rows.where((micros >= F.lit(start)) & (micros < F.lit(start + width))), key, id_col, batch_col)
+        ids = deadline = None
+        if state is not None:
+            state = state.checkpoint()
+            left = F.struct("expiry", F.struct(F.array_distinct("latest_ids").alias("ids"), F.col("expires_at").alias("deadline")))
+            saved = state.groupBy(F.col(key).alias("_saved_key")).agg(F.map_from_entries(F.collect_list(left)).alias("_saved"))
+            batches = batches.join(saved, batches[key].eqNullSafe(saved["_saved_key"]), "left")
+            ids, deadline = (F.col("_saved")[F.col("expiry")][c] for c in ("ids", "deadline"))
+        folded = fold_batches(batches.withColumn("expiry", modes), F.col("expiry"), timeout_minutes, ids, deadline, id_col) \
+            .select(key, "expiry", "emitted", F.col("ids").alias("latest_ids"), F.col("deadline").alias("expires_at")).checkpoint()
+        folded.select(key, "expiry", F.explode("emitted").alias("e")).select(key, "expiry", "e.*") \
+            .write.mode("overwrite").parquet(f"{output}/range={index}")
+        moved = folded.drop("emitted")
+        if state is not None:
+            touched = moved.select(F.col(key).alias("_k"))
+            moved = state.join(touched, state[key].eqNullSafe(touched["_k"]), "left_anti").unionByName(moved)
+        state, start, index = moved, start + width, index + 1
+    return spark.read.parquet(output).drop("range", *without), state.drop(*without)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depwatch import config, sql
@@ -237,29 +237,31 @@ def state_size_by_day(spark: SparkSession, tables_dir: str, output: str | None =
     sums of these changes give the sizes, so nothing is repeated for every day.
     """
     output = output or work_dir(spark, "state-size")
+    span, start = Observation(), F.unix_micros("batch_start")
     batched_counting_rows(spark, tables_dir).select("address", "batch_start", "transaction").distinct() \
-        .write.mode("overwrite").parquet(f"{output}/batches")
-    named = spark.read.parquet(f"{output}/batches")
-    rows = named.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in zip(D.ORDER, ("timestamp", "int", "long"))])
+        .observe(span, F.min(start).alias("first"), F.max(start).alias("last")).write.mode("overwrite").parquet(f"{output}/batches")
+    named, (first, last) = spark.read.parquet(f"{output}/batches"), (span.get[c] for c in ("first", "last"))
+    if first is None:
+        return spark.createDataFrame([], "day date, expiry string, addresses long, ids long")
+    emitted, _ = D.detect_by_range(named.withColumn("first", F.lit(None).cast("int")), f"{output}/emitted", expiry=D.EXPIRY_MODES,
+                                   timeout_minutes=timeout_minutes, range_minutes=7 * 24 * 60, span=(first, last))
+    # All modes read the same columns of one shuffle, so it is written once.
+    batches = (named.select("address", "batch_start", F.lit(None).cast("string").alias("expiry"))
+               .unionByName(emitted.select("address", "batch_start", "expiry"))
+               .repartition("address").groupBy("address", "batch_start")
+               .agg(*[F.count_if(F.col("expiry") == expiry).alias(expiry) for expiry in D.EXPIRY_MODES]))
     changes = []
     for expiry in D.EXPIRY_MODES:
-        emitted, _ = D.detect_by_range(rows, f"{output}/{expiry}", expiry=expiry, timeout_minutes=timeout_minutes,
-                                       range_minutes=7 * 24 * 60)
-        if "transaction" not in emitted.columns:
-            return spark.createDataFrame([], "day date, expiry string, addresses long, ids long")
-        batches = (named.select("address", "batch_start", F.lit(0).alias("new"))
-                   .unionByName(emitted.select("address", "batch_start", F.lit(1).alias("new")))
-                   .repartition("address").groupBy("address", "batch_start").agg(F.sum("new").alias("ids")))
-        held = D.state_lifetimes(batches, expiry, timeout_minutes)
+        held = D.state_lifetimes(batches.select("address", "batch_start", F.col(expiry).alias("ids")), expiry, timeout_minutes)
         # A deadline at midnight still counts for the day before; a batch at midnight belongs to the new day.
-        last = utc_day(F.when(F.col("expired"), F.col("until") - F.expr("INTERVAL 1 MICROSECOND")).otherwise(F.col("until")))
+        until = utc_day(F.when(F.col("expired"), F.col("until") - F.expr("INTERVAL 1 MICROSECOND")).otherwise(F.col("until")))
         change = F.explode(F.array(F.struct(utc_day(F.col("since")).alias("day"), F.lit(1).alias("sign")),
-                                   F.struct(last.alias("day"), F.lit(-1).alias("sign")))).alias("c")
+                                   F.struct(until.alias("day"), F.lit(-1).alias("sign")))).alias("c")
         changes.append(held.select("ids", change).where("c.day is not null").groupBy("c.day")
                        .agg(F.sum("c.sign").alias("addresses"), F.sum(F.col("ids") * F.col("c.sign")).alias("ids"))
                        .withColumn("expiry", F.lit(expiry)))
-    days = named.agg(F.min("batch_start").alias("lo"), F.max("batch_start").alias("hi")).select(
-        F.explode(F.sequence(utc_day(F.col("lo")), utc_day(F.col("hi")))).alias("day"),
+    days = spark.range(1).select(
+        F.explode(F.sequence(*[utc_day(F.timestamp_micros(F.lit(t))) for t in (first, last)])).alias("day"),
         F.array(*map(F.lit, D.EXPIRY_MODES)).alias("modes")).select("day", F.explode("modes").alias("expiry"))
     so_far = Window.partitionBy("expiry").orderBy("day")
     total = lambda c: F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(c)

@@ -103,3 +103,17 @@ def test_range_by_range_replay_equals_one_fold(spark, mid_dir, tmp_path):
         ranged, state = D.detect_by_range(rows, str(tmp_path / expiry), expiry=expiry, range_minutes=6 * 60)
         assert {(r.address, r.batch_start, r.transaction) for r in ranged.collect()} == whole
         assert state.count() == rows.select("address").distinct().count()
+
+
+def test_modes_folded_together_equal_modes_folded_alone(spark, tmp_path):
+    rows = _rows(spark, [(0, [A, B]), (10, [None]), (20, [A]), (90, [A]), (150, [A, C]), (210, [A]), (280, [C])])
+    saved = spark.createDataFrame([("addr-1", [A, A, None], None), ("quiet", [B], None)],
+                                  "address string, latest_ids array<string>, expires_at timestamp")
+    for initial in (None, saved):
+        run = lambda expiry, name: [df.collect() for df in D.detect_by_range(
+            rows, f"{tmp_path}/{name}-{initial is None}", expiry=expiry, initial_state=initial, range_minutes=60)]
+        together = run(D.EXPIRY_MODES, "together")
+        for expiry in D.EXPIRY_MODES:
+            for alone, every in zip(run(expiry, expiry), together):
+                plain = lambda found: sorted(repr({k: v for k, v in r.asDict(True).items() if k != "expiry"}) for r in found)
+                assert plain(alone) == plain(r for r in every if r.expiry == expiry) != []

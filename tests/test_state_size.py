@@ -50,15 +50,30 @@ def sizes(spark, tmp_path_factory):
                 rows.append((None, text.encode(), "raw", 0, len(rows), start + dt.timedelta(minutes=3)))
     schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     spark.createDataFrame(rows, schema).write.parquet(f"{folder}/raw_messages.parquet")
-    return batches, detection.state_size_by_day(spark, str(folder)).collect()
+    found = detection.state_size_by_day(spark, str(folder))
+    return batches, found.collect(), found._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("expiry", ["none", "idle", "cancel_on_repeat"])
 def test_state_sizes_match_a_simulation(sizes, expiry):
-    batches, rows = sizes
+    batches, rows, _ = sizes
     assert {r.day: (r.addresses, r.ids) for r in rows if r.expiry == expiry} == plain_sizes(batches, expiry)
 
 
+def test_expiry_modes_share_one_scan_of_the_batches(sizes):
+    final_plan = sizes[2].split("Initial Plan")[0]
+    assert final_plan.count("ReusedExchange") == len(D.EXPIRY_MODES) - 1
+    assert final_plan.count("FileScan parquet") == 2  # the batches, and the detections of all modes
+
+
+def test_no_counting_rows_give_no_days(spark, tmp_path):
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    broken = [(None, b"{", "raw", 0, 0, dt.datetime(2026, 3, 2))]
+    for name, rows in (("empty", []), ("broken", broken)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}/raw_messages.parquet")
+        assert detection.state_size_by_day(spark, f"{tmp_path}/{name}").collect() == []
+
+
 def test_states_share_one_shuffle_by_address(spark):
     batches = spark.createDataFrame([], "address string, batch_start timestamp, ids long").repartition("address")
     for expiry in D.EXPIRY_MODES:
