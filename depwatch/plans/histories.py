@@ -141,6 +141,7 @@ def stream_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sessions_of_day(rows: DataFrame, before: DataFrame | None, day: dt.date, gap_minutes: int) -> DataFrame:
     """A day's sessions, and those that may go on the next day as one row per transaction (``n`` is not null).
 
+    A session that may go on is stated by the row of its first transaction.
     ``before`` comes from the day before.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
@@ -159,14 +160,18 @@ def sessions_of_day(rows: DataFrame, before: DataFrame | None, day: dt.date, gap
     named = (slots.withColumn("session", F.max(F.when(begins, F.col("slot"))).over(in_order))
              .groupBy("address", "session", "transaction")
              .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")))
-    sessions = named.groupBy("address", "session").agg(
-        F.min("first").alias("session_start"), (F.max("last") + gap).alias("session_end"), F.sum("n").alias("messages"),
-        F.count("transaction").alias("distinct_transactions"))
-    whole = Window.partitionBy("address", "session")
-    left = (named.select("address", "transaction", "n", F.min("first").over(whole).alias("first"), F.max("last").over(whole).alias("timestamp"))
-            .where(F.col("timestamp") + gap > _midnight(day, 1)))
-    today = sessions.where(F.col("session_end") - gap >= _midnight(day)).drop("session")
-    return today.unionByName(left, allowMissingColumns=True)
+    by_name = Window.partitionBy("address", "session").orderBy("transaction")
+    whole = by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sessions = named.select(
+        "address", "transaction", "n", F.min("first").over(whole).alias("first"), F.max("last").over(whole).alias("timestamp"),
+        F.sum("n").over(whole).alias("messages"), F.count("transaction").over(whole).alias("distinct_transactions"),
+        F.row_number().over(by_name).alias("nth"))
+    states = (F.col("nth") == 1) & (F.col("timestamp") >= _midnight(day))
+    goes_on = F.col("timestamp") + gap > _midnight(day, 1)
+    return sessions.where(states | goes_on).select(
+        "address", F.when(states, F.col("first")).alias("session_start"), F.when(states, F.col("timestamp") + gap).alias("session_end"),
+        *[F.when(states, F.col(c)).alias(c) for c in ("messages", "distinct_transactions")],
+        *[F.when(goes_on, F.col(c)).alias(c) for c in ("transaction", "timestamp", "first", "n")])
 
 
 def activity_sessions_table(spark: SparkSession, topic_path: str, output: str | None = None, checkpoint: str | None = None,

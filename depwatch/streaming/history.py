@@ -60,9 +60,11 @@ class History:
         versions, log = self.versions(batch_id - 1), f"{self.root}/log/batch={batch_id}"
         rows.write.mode("overwrite").partitionBy("day").parquet(log)
         arrived = self.spark.read.schema(self.rows).parquet(log)
-        touched = {r.day for r in arrived.select("day").distinct().collect()}
-        changed = arrived.groupBy(self.key).agg(F.min("day").alias("since")).checkpoint()
+        # The log is divided by day, so its folders name the days and no row has to be read for them.
+        touched = {dt.date.fromisoformat(file.rsplit("/day=", 1)[1].split("/")[0]) for file in arrived.inputFiles()}
         first = min(touched, default=dt.date.max)
+        if any(day >= first for day in versions):
+            changed = arrived.groupBy(self.key).agg(F.min("day").alias("since")).checkpoint()
         before = max((day for day in versions if day < first), default=None)
         for day in sorted(day for day in {*versions, *touched} if day >= first):
             left, logged = None if before is None else self.day_table(before, versions[before]), self._logged(day, batch_id)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from depwatch.plans import analytics, detection, histories
 from depwatch.sources.tables import read_table
+from depwatch.streaming.history import History
 from tests.sqlcheck import rows_of_spark
 
 PLACE = ["address", "batch_start", "transaction"]
@@ -76,3 +77,17 @@ def test_detection_that_skips_the_backlog(spark, small_dir, tmp_path):
     spark.read.parquet(f"{tmp_path}/raw_messages.parquet").coalesce(1).write.mode("append").parquet(topic)
     assert rows_of_spark(run()) == rows_of_spark(run()) == want
     assert spark.read.parquet(f"{tmp_path}/o/completed").count() == len(want)
+
+
+def test_keys_are_looked_up_only_to_change_a_day_that_has_a_table(spark, tmp_path, monkeypatch):
+    lookups, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a: lookups.append(self.columns) or checkpoint(self, *a))
+    schema = "name string, day date"
+    rows = lambda *days: spark.createDataFrame([(name, dt.date(2026, 3, day)) for day in days for name in ("a", None)], schema)
+    counted = lambda new, before, day: new.groupBy("name").count()
+    history = History(spark, str(tmp_path), "name", counted, rows(1).schema)
+    for batch, (days, wanted) in enumerate([((1, 2), 0), ((), 0), ((4,), 0), ((2, 3), 1)]):
+        history.add(rows(*days) if days else rows(1).limit(0), batch)
+        assert len(lookups) == wanted
+    assert sorted(r["count"] for r in history.tables().collect()) == [1, 1, 1, 1, 1, 1, 2, 2]

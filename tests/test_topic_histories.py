@@ -124,8 +124,24 @@ def test_a_day_of_sessions_orders_slots_instead_of_replies(spark):
     before = spark.createDataFrame([("a", "t1", 2, at(-50), at(-15))],
                                    "address string, transaction string, n long, first timestamp, timestamp timestamp")
     found = sessions_of_day(rows, before, dt.date(2026, 3, 3), 30)
-    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 4
+    # Sessions and what the next day needs come from one pass over the slots.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2
     minutes = "cast((unix_seconds({}) - unix_seconds(timestamp'2026-03-03 00:00:00+00:00')) / 60 as int)"
     sessions = found.where("session_start is not null").selectExpr(
         "address", minutes.format("session_start"), minutes.format("session_end"), "messages", "distinct_transactions")
     assert sorted(map(tuple, sessions.collect())) == [("a", -50, 69, 4, 2), ("a", 69, 99, 1, 1), ("b", 5, 35, 1, 0)]
+
+
+def test_a_session_over_midnight_is_stated_and_left_to_the_next_day(spark):
+    # Made-up replies: one session ends in time, one may go on, and one is left from the day before but is over.
+    at = lambda minute: dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    rows = spark.createDataFrame([("a", "t1", at(600)), ("a", None, at(1425)), ("a", "t2", at(1435)), ("a", "t2", at(1436))],
+                                 "address string, transaction string, timestamp timestamp")
+    before = spark.createDataFrame([("b", "t1", 2, at(-50), at(-15))],
+                                   "address string, transaction string, n long, first timestamp, timestamp timestamp")
+    found = sessions_of_day(rows, before, dt.date(2026, 3, 3), 30)
+    minute = "cast((unix_seconds({}) - unix_seconds(timestamp'2026-03-03 00:00:00+00:00')) / 60 as int)"
+    sessions = found.where("session_start is not null").selectExpr("address", minute.format("session_start"), "messages", "distinct_transactions")
+    assert sorted(map(tuple, sessions.collect())) == [("a", 600, 1, 1), ("a", 1425, 3, 1)]
+    left = found.where("n is not null").selectExpr("address", "transaction", "n", minute.format("first"), minute.format("timestamp"))
+    assert sorted(map(tuple, left.collect()), key=str) == [("a", "t2", 2, 1425, 1436), ("a", None, 1, 1425, 1436)]
