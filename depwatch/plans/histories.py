@@ -47,8 +47,10 @@ def detections_table(spark: SparkSession, topic_path: str, output: str | None =
     def shape(messages: DataFrame) -> DataFrame:
         return D.earliest_per_batch(counting_rows(messages, batch_minutes), PAYLOAD).withColumn("day", utc_day(F.col("batch_start")))
 
-    def fold(rows: DataFrame, before: DataFrame | None, day: dt.date) -> DataFrame:
-        earliest = rows.groupBy("address", "batch_start", "transaction").agg(F.min("first").alias("first"))
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("address", "batch_start", "transaction").agg(F.min("first").alias("first"))
+
+    def fold(earliest: DataFrame, before: DataFrame | None, day: dt.date) -> DataFrame:
         # What has expired by the start of the day can be forgotten.
         state = before if before is None else before.where(F.col("expires_at").isNull() | (F.col("expires_at") > _midnight(day)))
         return D.detect_onwards(earliest, state, expiry, timeout_minutes)
@@ -56,7 +58,7 @@ def detections_table(spark: SparkSession, topic_path: str, output: str | None =
     # The earliest reply stays the earliest if copies of it arrive.
     stream = topic_table_stream(spark, topic_path, max_files_per_trigger)
     return D.emitted_rows(keep_history(stream, shape, "address", fold, output, checkpoint, "detections", once=False,
-                                       backlog=backlog))
+                                       backlog=backlog, merge=merge))
 
 
 def detect_from_start(spark: SparkSession, topic_path: str, output: str, checkpoint: str, start: Start = "latest") -> DataFrame:

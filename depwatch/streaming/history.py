@@ -27,14 +27,16 @@ from depwatch.streaming.store import ReadOffsets
 
 #: (a day's rows, what the day before left or None, the day) -> the day's table.
 DayFold = Callable[[DataFrame, DataFrame | None, dt.date], DataFrame]
+#: A day's rows from several micro-batches -> the same rows without repeats.
+Merge = Callable[[DataFrame], DataFrame]
 VERSIONS = "day date, version long"
 
 
 class History:
     """The log and the daily tables of one stream, for rows that have ``key`` and ``day``."""
 
-    def __init__(self, spark, root: str, key: str, fold: DayFold, rows: T.StructType):
-        self.spark, self.root, self.key, self.fold = spark, root, key, fold
+    def __init__(self, spark, root: str, key: str, fold: DayFold, rows: T.StructType, merge: Merge | None = None):
+        self.spark, self.root, self.key, self.fold, self.merge = spark, root, key, fold, merge or (lambda logged: logged)
         self.rows = T.StructType([*(f for f in rows if f.name != "day"), T.StructField("day", T.DateType())])
 
     def versions(self, batch_id: int) -> dict[dt.date, int]:
@@ -71,9 +73,10 @@ class History:
             if day in versions:
                 again = changed.where(F.col("since") <= F.lit(day)).select(F.col(self.key).alias("_changed"))
                 only = lambda df, how: df.join(again, df[self.key].eqNullSafe(again["_changed"]), how)
-                table = self.fold(only(logged, "left_semi"), None if left is None else only(left, "left_semi"), day) \
+                table = self.fold(self.merge(only(logged, "left_semi")), None if left is None else only(left, "left_semi"), day) \
                     .unionByName(only(self.day_table(day, versions[day]), "left_anti"))
             else:
+                # All rows of a new day come from this micro-batch.
                 table = self.fold(logged, left, day)
             table.write.mode("overwrite").parquet(f"{self.root}/days/{day}/{batch_id}")
             versions[day], before = batch_id, day
@@ -93,17 +96,19 @@ class History:
 
 
 def keep_history(messages: DataFrame, shape: Callable[[DataFrame], DataFrame], key: str, fold: DayFold, output: str,
-                 checkpoint: str, name: str, once: bool = True, backlog: DataFrame | None = None) -> DataFrame:
+                 checkpoint: str, name: str, once: bool = True, backlog: DataFrame | None = None,
+                 merge: Merge | None = None) -> DataFrame:
     """Bring results up to date with a topic stream; returns the tables of all days.
 
     ``shape`` turns messages into rows with ``key`` and ``day``.  With ``once`` they
     keep topic, partition and offset, and each message is taken once; without it,
-    copies of a message must not change the results.  Messages in ``backlog``, the
+    copies of a message must not change the results: ``merge`` joins what ``shape``
+    made of them in different micro-batches.  Messages in ``backlog``, the
     ranges that a subscription skips, take no part.
     """
     spark, offsets = messages.sparkSession, ReadOffsets(messages.sparkSession, checkpoint)
     nothing = shape(spark.createDataFrame([], messages.schema))
-    history = History(spark, output, key, fold, nothing.schema)
+    history = History(spark, output, key, fold, nothing.schema, merge)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch = batch if backlog is None else after_start(batch, backlog)

@@ -91,3 +91,14 @@ def test_keys_are_looked_up_only_to_change_a_day_that_has_a_table(spark, tmp_pat
         history.add(rows(*days) if days else rows(1).limit(0), batch)
         assert len(lookups) == wanted
     assert sorted(r["count"] for r in history.tables().collect()) == [1, 1, 1, 1, 1, 1, 2, 2]
+
+
+def test_rows_are_merged_only_for_a_day_that_several_micro_batches_had(spark, tmp_path):
+    merged = []
+    rows = lambda *days: spark.createDataFrame([("a", dt.date(2026, 3, day)) for day in days], "name string, day date")
+    history = History(spark, str(tmp_path), "name", lambda new, before, day: new.groupBy("name").count(), rows(1).schema,
+                      lambda logged: merged.append(1) or logged.distinct())
+    for batch, (days, wanted) in enumerate([((1, 2), 0), ((3,), 0), ((3,), 1)]):
+        history.add(rows(*days), batch)
+        assert len(merged) == wanted
+    assert [r["count"] for r in history.tables().collect()] == [1, 1, 1]
